@@ -15,7 +15,7 @@ from marketlens.operators.resample import fill_empty_days, last_non_null
 from marketlens.operators.series import POS
 from marketlens.plans.features import latest_per_series, load_clean_bars, positioned, runs_of
 from marketlens.session import output_path
-from marketlens.sources.bars import MEASURES, SERIES, clean_bars, state_to_bars, upsert_bar_load
+from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, clean_bars, state_to_bars, upsert_bar_load
 from marketlens.sources.tables import read_table
 
 # Minimum series length that yields a training row: 23 warm-up rows, one
@@ -170,3 +170,75 @@ def series_coverage(spark: SparkSession, base: str) -> DataFrame:
         *SERIES, "first_ts", "last_ts", "n_bars", "n_raw_rows", "n_restated", "n_null_price",
         (F.col("n_bars") >= MIN_TRAINABLE_ROWS).alias("trainable"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_CLEAN = f"WITH clean AS ({CLEAN_BARS_SQL})"
+
+MERGE_BAR_LOADS_SQL = f"{_CLEAN} SELECT * FROM clean"
+
+INDEX_SERIES_SQL = f"""{_CLEAN}
+SELECT symbol, currency, ts,
+       row_number() OVER (PARTITION BY symbol, currency ORDER BY ts) - 1 AS pos,
+       count(*) OVER (PARTITION BY symbol, currency) AS n
+FROM clean"""
+
+LATEST_BAR_SQL = f"""{_CLEAN}
+SELECT symbol, currency, ts, price, volume, market_cap, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, currency ORDER BY ts DESC) AS r FROM clean
+) WHERE r = 1"""
+
+MISSING_CELLS_SQL = f"""{_CLEAN}
+SELECT symbol, currency, ts, 'price' AS measure FROM clean WHERE price IS NULL
+UNION ALL SELECT symbol, currency, ts, 'volume' FROM clean WHERE volume IS NULL
+UNION ALL SELECT symbol, currency, ts, 'market_cap' FROM clean WHERE market_cap IS NULL"""
+
+LAST_WEEK_BARS_SQL = f"""{_CLEAN}
+SELECT symbol, currency, ts, pos_from_end, price, volume, market_cap FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol, currency ORDER BY ts DESC) - 1 AS INTEGER) AS pos_from_end
+  FROM clean
+) WHERE pos_from_end < 168"""
+
+SELECT_LOOKBACK_SQL = f"""{_CLEAN}
+SELECT symbol, currency, ts, price, volume, market_cap, loaded_at FROM (
+  SELECT *, max(ts) OVER (PARTITION BY symbol, currency) AS as_of FROM clean WHERE currency = 'usd'
+) WHERE ts >= as_of - INTERVAL 60 DAY AND ts <= as_of"""
+
+DAILY_BARS_SQL = f"""{_CLEAN},
+d AS (
+  SELECT symbol, currency, CAST(timezone('UTC', ts) AS DATE) AS day, avg(price) AS price, coalesce(sum(volume), 0) AS volume,
+         arg_max(market_cap, ts) FILTER (WHERE market_cap IS NOT NULL) AS market_cap, count(*) AS n_bars
+  FROM clean GROUP BY ALL
+),
+span AS (SELECT symbol, currency, min(day) AS lo, max(day) AS hi FROM d GROUP BY ALL),
+cal AS (SELECT symbol, currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT cal.symbol, cal.currency, cal.day, d.price, coalesce(d.volume, 0) AS volume, d.market_cap,
+       coalesce(d.n_bars, 0) AS n_bars
+FROM cal LEFT JOIN d USING (symbol, currency, day)"""
+
+HOURLY_GAP_REPORT_SQL = f"""{_CLEAN}
+SELECT symbol, currency, ts AS gap_after, nxt AS gap_before,
+       CAST(epoch(date_trunc('hour', timezone('UTC', nxt))) - epoch(date_trunc('hour', timezone('UTC', ts))) AS BIGINT) // 3600 - 1 AS missing_hours
+FROM (SELECT symbol, currency, ts, lead(ts) OVER (PARTITION BY symbol, currency ORDER BY ts) AS nxt FROM clean)
+WHERE nxt IS NOT NULL
+  AND CAST(epoch(date_trunc('hour', timezone('UTC', nxt))) - epoch(date_trunc('hour', timezone('UTC', ts))) AS BIGINT) // 3600 - 1 > 0"""
+
+STALE_PRICE_RUNS_SQL = f"""{_CLEAN},
+pos AS (SELECT *, row_number() OVER (PARTITION BY symbol, currency ORDER BY ts) AS p FROM clean),
+isl AS (
+  SELECT *, p - row_number() OVER (PARTITION BY symbol, currency, price ORDER BY p) AS g
+  FROM pos WHERE price IS NOT NULL
+)
+SELECT symbol, currency, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_rows, price
+FROM isl GROUP BY symbol, currency, price, g HAVING count(*) >= 15"""
+
+SERIES_COVERAGE_SQL = f"""{_CLEAN},
+c AS (
+  SELECT symbol, currency, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_bars,
+         count(*) FILTER (WHERE versions > 1) AS n_restated, count(*) FILTER (WHERE price IS NULL) AS n_null_price
+  FROM clean GROUP BY ALL
+),
+r AS (SELECT symbol, currency, count(*) AS n_raw_rows FROM hourly_bars GROUP BY ALL)
+SELECT c.symbol, c.currency, first_ts, last_ts, n_bars, n_raw_rows, n_restated, n_null_price,
+       n_bars >= 192 AS trainable
+FROM c JOIN r USING (symbol, currency)"""

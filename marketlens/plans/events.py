@@ -87,3 +87,16 @@ def events_training_summary(spark: SparkSession, base: str, chunk_rows: int = DE
         *KEYS, "n_bars", F.coalesce(F.col("n_training_rows"), F.lit(0)).alias("n_training_rows"),
         "up_1h", "up_1d", "up_7d",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+EVENTS_HOURLY_BARS_SQL = """
+SELECT CASE WHEN GROUPING(event_type) = 1 THEN 'all' ELSE event_type END AS symbol,
+       CAST(h AS TIMESTAMP) AT TIME ZONE 'UTC' AS ts,
+       CAST(sum(cents) AS DOUBLE) / (100 * count(*)) AS price,
+       CAST(count(*) AS DOUBLE) AS volume,
+       CAST(sum(cents) AS DOUBLE) / 100 AS market_cap
+FROM (SELECT event_type, date_trunc('hour', ts) AS h, CAST(round(value * 100) AS BIGINT) AS cents
+      FROM events WHERE value IS NOT NULL AND ts IS NOT NULL) e
+GROUP BY GROUPING SETS ((event_type, h), (h))
+HAVING GROUPING(event_type) = 1 OR event_type IS NOT NULL"""

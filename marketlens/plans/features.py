@@ -16,7 +16,7 @@ from marketlens.operators.imputation import impute_local_mean, local_mean_fills,
 from marketlens.operators.indicators import add_ema, add_indicators
 from marketlens.operators.series import DEFAULT_CHUNK_ROWS, POS, locate
 from marketlens.session import output_path
-from marketlens.sources.bars import MEASURES, SERIES, clean_bars
+from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, clean_bars
 from marketlens.sources.tables import read_table
 
 FEATURE_COLUMNS = [
@@ -203,3 +203,51 @@ def imputation_error_check(spark: SparkSession, base: str) -> DataFrame:
         F.avg(err).alias("mae"),
         F.avg(F.when(F.col("_true") != 0, err * 100.0 / F.abs(F.col("_true")))).alias("mape"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# window indicators over raw clean bars.
+_SERIES_ROWS = f"""WITH clean AS ({CLEAN_BARS_SQL}),
+s AS (
+  SELECT symbol, currency, ts, price, volume,
+         row_number() OVER (PARTITION BY symbol, currency ORDER BY ts) - 1 AS p
+  FROM clean
+)"""
+
+RSI_14_SQL = f"""{_SERIES_ROWS},
+m AS (SELECT *, price - lag(price) OVER (PARTITION BY symbol, currency ORDER BY ts) AS d FROM s),
+g AS (SELECT *, CASE WHEN d > 0 THEN d ELSE 0 END AS gain, CASE WHEN d < 0 THEN -d ELSE 0 END AS loss FROM m),
+a AS (
+  SELECT *, avg(gain) OVER f AS ag, avg(loss) OVER f AS al FROM g
+  WINDOW f AS (PARTITION BY symbol, currency ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, currency, ts, price, CASE WHEN p >= 13 AND ag + al <> 0 THEN ag * 100 / (ag + al) END AS rsi_14 FROM a"""
+
+PCT_CHANGE_SQL = f"""{_SERIES_ROWS},
+f AS (
+  SELECT *, last_value(price IGNORE NULLS) OVER w AS fp, last_value(volume IGNORE NULLS) OVER w AS fv FROM s
+  WINDOW w AS (PARTITION BY symbol, currency ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+l AS (
+  SELECT *, lag(fp) OVER w AS lp, lag(fv) OVER w AS lv FROM f
+  WINDOW w AS (PARTITION BY symbol, currency ORDER BY ts)
+)
+SELECT symbol, currency, ts,
+  CASE WHEN fp IS NULL OR lp IS NULL THEN NULL
+       WHEN lp = 0 THEN CASE WHEN fp > 0 THEN 'inf'::DOUBLE WHEN fp < 0 THEN '-inf'::DOUBLE END
+       ELSE (fp / lp - 1.0) * 100.0 END AS pct_price,
+  CASE WHEN fv IS NULL OR lv IS NULL THEN NULL
+       WHEN lv = 0 THEN CASE WHEN fv > 0 THEN 'inf'::DOUBLE WHEN fv < 0 THEN '-inf'::DOUBLE END
+       ELSE (fv / lv - 1.0) * 100.0 END AS pct_volume
+FROM l"""
+
+ROLLING_VOLATILITY_SQL = f"""{_SERIES_ROWS},
+v AS (
+  SELECT *, CASE WHEN count(price) OVER w = 24 THEN stddev_samp(price) OVER w END AS volatility FROM s
+  WINDOW w AS (PARTITION BY symbol, currency ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, currency, ts, price, volatility,
+  CASE WHEN volatility IS NULL OR price IS NULL THEN NULL
+       WHEN price = 0 THEN CASE WHEN volatility > 0 THEN 'inf'::DOUBLE END
+       ELSE volatility * 100.0 / price END AS volatility_pct
+FROM v"""

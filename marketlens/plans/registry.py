@@ -84,3 +84,13 @@ def registry_scoring_latest(spark: SparkSession, base: str, chunk_rows: int = DE
     latest = latest_per_series(preds.select(*MODEL_KEY, "ts", "model_id", "score", "probability"), MODEL_KEY)
     return latest.select(*MODEL_KEY, F.col("ts").alias("basis_ts"), "model_id", "score",
                          (F.col("score") > 0).alias("prediction"), "probability")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+LATEST_MODEL_PER_SERIES_SQL = """
+SELECT symbol, currency, horizon, model_id, trained_at, n_versions FROM (
+  SELECT symbol, currency, horizon, model_id, trained_at,
+         row_number() OVER (PARTITION BY symbol, currency, horizon ORDER BY trained_at DESC, model_id DESC) AS r,
+         count(*) OVER (PARTITION BY symbol, currency, horizon) AS n_versions
+  FROM direction_models
+) WHERE r = 1"""

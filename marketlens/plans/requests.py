@@ -138,3 +138,19 @@ def approx_top_requested_symbols(spark: SparkSession, base: str, share: float =
     return counts.withColumn("_n", total).where(F.col("est_requests") >= F.col("_n") * share).select(
         "symbol", "est_requests"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+VALIDATE_FORECAST_REQUESTS_SQL = """
+WITH req AS (SELECT DISTINCT * FROM forecast_requests),
+listed AS (SELECT DISTINCT symbol FROM assets)
+SELECT request_id, route, period, r.symbol, coalesce(currency, 'usd') AS currency, requested_at,
+       reason IS NULL AS valid, reason
+FROM (
+  SELECT r.*, CASE
+      WHEN route IS NULL OR route NOT IN ('chart', 'predict', 'fgindex') THEN 'bad_route'
+      WHEN route = 'predict' AND (period IS NULL OR period NOT IN ('1h', '1d', '7d')) THEN 'bad_period'
+      WHEN l.symbol IS NULL THEN 'unknown_symbol'
+    END AS reason
+  FROM req r LEFT JOIN listed l ON l.symbol = r.symbol
+) r"""

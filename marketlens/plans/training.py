@@ -29,7 +29,7 @@ from marketlens.operators.logistic import (
 )
 from marketlens.operators.series import DEFAULT_CHUNK_ROWS, POS
 from marketlens.plans.features import FEATURE_COLUMNS, feature_rows, load_clean_bars, positioned, write_and_read
-from marketlens.sources.bars import MEASURES, SERIES
+from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES
 
 INDICATORS = ["ema_14", "rsi_14", "pct_price", "pct_volume", "volatility", "volatility_pct", "fg_index"]
 FUTURE = [f"price_{h}" for h in HORIZONS]
@@ -347,3 +347,16 @@ def chart_rows(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_R
     )
     placed = feats.select(*FEATURE_COLUMNS, POS).join(targets, [*SERIES, POS])
     return placed.select(*FEATURE_COLUMNS, F.col("prediction").alias("predicted_trend"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+FUTURE_PRICES_LABELS_SQL = f"""WITH clean AS ({CLEAN_BARS_SQL}),
+f AS (
+  SELECT symbol, currency, ts, price,
+         lead(price, 1) OVER w AS price_1h, lead(price, 24) OVER w AS price_1d, lead(price, 168) OVER w AS price_7d
+  FROM clean WINDOW w AS (PARTITION BY symbol, currency ORDER BY ts)
+)
+SELECT *, CAST(coalesce(price_1h > price, false) AS INTEGER) AS target_1h,
+       CAST(coalesce(price_1d > price, false) AS INTEGER) AS target_1d,
+       CAST(coalesce(price_7d > price, false) AS INTEGER) AS target_7d
+FROM f"""

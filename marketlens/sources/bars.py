@@ -70,3 +70,20 @@ def clean_bars(hourly_bars: DataFrame) -> DataFrame:
         F.col("_w.loaded_at").alias("loaded_at"),
         "versions",
     )
+
+
+# Reference SQL (DuckDB) for the clean bars, used to check the merge.
+CLEAN_BARS_SQL = """
+SELECT symbol, currency, ts,
+       CASE WHEN isnan(w.price) THEN NULL ELSE w.price END AS price,
+       CASE WHEN isnan(w.volume) THEN NULL ELSE w.volume END AS volume,
+       CASE WHEN isnan(w.market_cap) THEN NULL ELSE w.market_cap END AS market_cap,
+       w.loaded_at AS loaded_at, versions
+FROM (
+  SELECT symbol, currency, ts,
+         arg_max({'price': price, 'volume': volume, 'market_cap': market_cap, 'loaded_at': loaded_at},
+                 loaded_at) AS w,
+         CAST(count(DISTINCT loaded_at) AS INTEGER) AS versions
+  FROM hourly_bars GROUP BY symbol, currency, ts
+)
+"""
