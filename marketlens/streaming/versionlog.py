@@ -1,0 +1,61 @@
+"""An append-only log of row versions written by streaming micro-batches.
+
+Each micro-batch writes its rows to its own folder ``batch=<id>``, optionally
+split by further partition columns.  Writing a batch is an overwrite of that
+folder, so a batch replayed after a failure (Structured Streaming replays the
+last uncommitted batch with the same id) replaces its own output and nothing
+is counted twice.  The keyed table is the log reduced to the newest version
+of every key, which is also how a compaction would rewrite it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "batch"
+# Hash buckets that spread series over log partitions so a micro-batch reads
+# back only the partitions of the series it touched.
+BUCKETS = 64
+
+
+def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+class VersionLog:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+
+    def read(self, max_batch: int | None = None) -> DataFrame | None:
+        """All versions written so far (``batch`` column included), or None."""
+        try:
+            df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return None
+        if max_batch is not None:
+            df = df.where(F.col(BATCH) <= max_batch)
+        return df
+
+    def latest(self, keys: Sequence[str], max_batch: int | None = None, where: Column | None = None) -> DataFrame | None:
+        """The newest version (largest batch) of every key."""
+        df = self.read(max_batch)
+        if df is None:
+            return None
+        if where is not None:
+            df = df.where(where)
+        cols = [c for c in df.columns if c not in keys and c != BATCH]
+        return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_v")).select(
+            *keys, *[F.col(f"_v.{c}").alias(c) for c in cols]
+        )
