@@ -1,10 +1,12 @@
 """Technical indicators over row-ordered series.
 
-All indicators are evaluated in one pass over chunked series
-(:mod:`marketlens.operators.series`): the rolling means, deviations, lags and
-leads are native window functions over ``(series, chunk)``; only the
-recursive EMA, which Spark cannot express as a window, runs as a pandas
-function on the same partitioning (no extra shuffle).
+All indicators are evaluated in one pass, in one of two layouts
+(:mod:`marketlens.operators.series`): whole series per partition for bounded
+series such as bars, or chunks with halos for unbounded tick series.  The
+rolling means, deviations, lags and leads are native window functions; only
+the recursive steps (the EMA, and chained gap repair for bars), which Spark
+cannot express as windows, run as a pandas function grouped on the same
+partitioning, so they add no shuffle.
 
 Definitions (``t`` counts rows from 0 within the series):
 
@@ -28,18 +30,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.functions import fear_greed, pct_change_expr, volatility_pct
+from marketlens.operators.imputation import mark_gaps, replay_chains
 from marketlens.operators.series import (
     CHUNK,
     CORE,
-    DEFAULT_CHUNK_ROWS,
     POS,
     chunk_window,
     forward_fill,
+    series_window,
     with_halo,
 )
 
@@ -79,68 +82,135 @@ def ema_by_chunk(ext: DataFrame, keys: Sequence[str], col: str, out: str, span:
     return ext.groupBy(*keys, CHUNK).applyInPandas(run, schema)
 
 
+def _window_columns(w, price: str, horizons: dict[str, int]) -> list:
+    """RSI, percentage changes, volatility and future prices over window ``w``.
+
+    Expects ``_gain``/``_loss`` and the forward-filled ``_f_price``/``_f_volume``.
+    """
+    x = F.col(price)
+    rsi_frame = w.rowsBetween(-(RSI_WINDOW - 1), 0)
+    vol_frame = w.rowsBetween(-(VOL_WINDOW - 1), 0)
+    g = F.avg("_gain").over(rsi_frame)
+    lo = F.avg("_loss").over(rsi_frame)
+    return [
+        F.when((F.col(POS) >= RSI_WINDOW - 1) & (g + lo != 0), g * 100.0 / (g + lo)).alias("rsi_14"),
+        pct_change_expr(F.col("_f_price"), F.lag("_f_price", 1).over(w)).alias("pct_price"),
+        pct_change_expr(F.col("_f_volume"), F.lag("_f_volume", 1).over(w)).alias("pct_volume"),
+        F.when(F.count(x).over(vol_frame) == VOL_WINDOW, F.stddev_samp(x).over(vol_frame)).alias("volatility"),
+        *[F.lead(x, k).over(w).alias(f"price_{h}") for h, k in horizons.items()],
+    ]
+
+
+def _gains(df: DataFrame, w, price: str) -> DataFrame:
+    x = F.col(price)
+    move = x - F.lag(x, 1).over(w)
+    return df.withColumn("_gain", F.when(move > 0, move).otherwise(F.lit(0.0))).withColumn(
+        "_loss", F.when(move < 0, -move).otherwise(F.lit(0.0))
+    )
+
+
+def _finish(df: DataFrame, price: str) -> DataFrame:
+    return df.withColumn("volatility_pct", volatility_pct("volatility", price)).withColumn(
+        "fg_index", fear_greed("pct_price", "pct_volume", "volatility_pct")
+    ).drop("_gain", "_loss", "_f_price", "_f_volume")
+
+
+def series_pass(df: DataFrame, keys: Sequence[str], impute: Sequence[str] = (), ema_of: str | None = None,
+                span: int = EMA_SPAN) -> DataFrame:
+    """One grouped pandas pass per whole series: chained-gap replay and the EMA.
+
+    Grouping by the series key reuses the partitioning of the preceding
+    windows, so this step adds no shuffle.  Only the two recursive steps run
+    here; everything else stays in native expressions.
+    """
+    impute = list(impute)
+    helpers = {f"_{k}_{c}" for c in impute for k in ("fill", "replay")}
+    fields = [f for f in df.schema.fields if f.name not in helpers]
+    if ema_of:
+        fields.append(StructField("ema_14", DoubleType(), True))
+    schema = StructType(fields)
+    names = [f.name for f in fields]
+    alpha = 2.0 / (span + 1.0)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
+        if impute:
+            pdf = replay_chains(pdf, impute)
+        if ema_of:
+            pdf["ema_14"] = pdf[ema_of].astype("float64").ewm(alpha=alpha, adjust=False).mean()
+        return pdf[names]
+
+    return df.groupBy(*keys).applyInPandas(run, schema)
+
+
 def add_indicators(
     df: DataFrame,
     keys: Sequence[str],
     price: str = "price",
     volume: str = "volume",
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
     horizons: dict[str, int] | None = None,
     with_ema: bool = True,
+    impute: Sequence[str] = (),
 ) -> DataFrame:
     """Add the seven indicators (and optionally future prices) to positioned rows.
 
-    ``df`` must carry ``pos``.  With ``horizons`` the price that many rows
-    ahead is added as ``price_<name>``.
+    ``df`` must carry ``pos`` (and ``n`` when imputing).  With ``chunk_rows``
+    None a series is one partition (bounded series); otherwise series are cut
+    into chunks with halos.  ``impute`` names measures to repair first (only
+    in the whole-series layout; chunked callers repair before).  With
+    ``horizons`` the price that many rows ahead is added as ``price_<name>``.
     """
     keys = list(keys)
     horizons = horizons or {}
+    if chunk_rows is None:
+        d = mark_gaps(df, keys, impute) if impute else df
+        if impute or with_ema:
+            d = series_pass(d, keys, impute, price if with_ema else None)
+        w = series_window(keys)
+        running = w.rowsBetween(Window.unboundedPreceding, 0)
+        d = _gains(d, w, price).select(
+            "*",
+            F.last(price, ignorenulls=True).over(running).alias("_f_price"),
+            F.last(volume, ignorenulls=True).over(running).alias("_f_volume"),
+        )
+        return _finish(d.select("*", *_window_columns(w, price, horizons)), price)
+    if impute:
+        raise ValueError("chunked series are repaired before the indicator pass")
     filled = forward_fill(df, keys, {price: "_f_price", volume: "_f_volume"}, chunk_rows)
     ahead = max(horizons.values(), default=0)
     back = EMA_WARMUP if with_ema else VOL_WINDOW
     ext = with_halo(filled, back=back, ahead=ahead, chunk_rows=chunk_rows)
     w = chunk_window(keys)
-    x = F.col(price)
-    move = x - F.lag(x, 1).over(w)
-    ext = ext.withColumn("_gain", F.when(move > 0, move).otherwise(F.lit(0.0))).withColumn(
-        "_loss", F.when(move < 0, -move).otherwise(F.lit(0.0))
-    )
-    rsi_frame = w.rowsBetween(-(RSI_WINDOW - 1), 0)
-    vol_frame = w.rowsBetween(-(VOL_WINDOW - 1), 0)
-    g = F.avg("_gain").over(rsi_frame)
-    lo = F.avg("_loss").over(rsi_frame)
-    ext = ext.select(
-        "*",
-        F.when((F.col(POS) >= RSI_WINDOW - 1) & (g + lo != 0), g * 100.0 / (g + lo)).alias("rsi_14"),
-        pct_change_expr(F.col("_f_price"), F.lag("_f_price", 1).over(w)).alias("pct_price"),
-        pct_change_expr(F.col("_f_volume"), F.lag("_f_volume", 1).over(w)).alias("pct_volume"),
-        F.when(F.count(x).over(vol_frame) == VOL_WINDOW, F.stddev_samp(x).over(vol_frame)).alias("volatility"),
-        *[F.lead(x, k).over(w).alias(f"price_{h}") for h, k in horizons.items()],
-    )
-    ext = ext.withColumn("volatility_pct", volatility_pct("volatility", price)).withColumn(
-        "fg_index", fear_greed("pct_price", "pct_volume", "volatility_pct")
-    ).drop("_gain", "_loss", "_f_price", "_f_volume")
+    ext = _gains(ext, w, price)
+    ext = _finish(ext.select("*", *_window_columns(w, price, horizons)), price)
     if with_ema:
         return ema_by_chunk(ext, keys, price, "ema_14")
     return ext.where(F.col(CORE)).drop(CHUNK, CORE)
 
 
 def add_ema(df: DataFrame, keys: Sequence[str], col: str = "price", out: str = "ema_14",
-            span: int = EMA_SPAN, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+            span: int = EMA_SPAN, chunk_rows: int | None = None) -> DataFrame:
     """Only the recursive EMA of ``col`` on positioned rows."""
+    if chunk_rows is None:
+        return series_pass(df, keys, (), col, span).withColumnRenamed("ema_14", out)
     ext = with_halo(df, back=EMA_WARMUP, ahead=0, chunk_rows=chunk_rows)
     return ema_by_chunk(ext, keys, col, out, span)
 
 
 def add_future_prices(df: DataFrame, keys: Sequence[str], price: str = "price",
                       horizons: dict[str, int] | None = None,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int | None = None) -> DataFrame:
     """Price ``k`` rows ahead for each horizon and the strict up/down label.
 
     ``target_<h>`` is 1 when the future price is strictly above the current
     one, else 0 (a tie or a NULL on either side gives 0).
     """
     horizons = horizons or HORIZONS
+    if chunk_rows is None:
+        w = series_window(keys)
+        return add_targets(df.select("*", *[F.lead(price, k).over(w).alias(f"price_{h}")
+                                            for h, k in horizons.items()]), price, horizons)
     ext = with_halo(df, back=0, ahead=max(horizons.values()), chunk_rows=chunk_rows)
     w = chunk_window(keys)
     ext = ext.select("*", *[F.lead(price, k).over(w).alias(f"price_{h}") for h, k in horizons.items()])

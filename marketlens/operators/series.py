@@ -113,3 +113,21 @@ def forward_fill(df: DataFrame, keys: Sequence[str], cols: dict[str, str],
     for s, target in cols.items():
         out = out.withColumn(target, F.coalesce(F.last(s, ignorenulls=True).over(running), F.col(f"_carry_{s}")))
     return out.drop(CHUNK, *[f"_carry_{s}" for s in cols])
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``pos`` and ``n`` with one window per series (the series layout).
+
+    For series whose length is bounded (bars on a fixed calendar), the whole
+    series fits one task; hash-partitioning once by the series key lets every
+    later window, aggregate and grouped step reuse that partitioning.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(POS, (F.row_number().over(w) - 1).cast("long")).withColumn(
+        "n", F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long")
+    )
+
+
+def series_window(keys: Sequence[str]) -> Window:
+    """Window over one whole series in row order (the series layout)."""
+    return Window.partitionBy(*keys).orderBy(POS)

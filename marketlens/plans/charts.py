@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import round_half_even
-from marketlens.operators.series import DEFAULT_CHUNK_ROWS
 from marketlens.plans.bars import daily_rows
 from marketlens.plans.training import chart_rows
 from marketlens.session import output_path
@@ -45,14 +44,14 @@ def write_feature_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFr
 
 
 def export_feature_csv(spark: SparkSession, base: str, path: str | None = None,
-                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                       chunk_rows: int | None = None) -> DataFrame:
     """Export the recent hourly feature rows with their predicted 7d trend."""
     target = path or output_path(spark, "feature_csv")
     return write_feature_csv(spark, chart_rows(spark, base, chunk_rows), target)
 
 
 def daily_chart(spark: SparkSession, base: str, csv_path: str | None = None,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int | None = None) -> DataFrame:
     """Daily chart per series; also writes the hourly rows behind it as CSV."""
     hourly = export_feature_csv(spark, base, csv_path, chunk_rows).withColumnRenamed("timestamp", "ts")
     daily = daily_rows(hourly, SERIES, extra_means=("fg_index",), extra_last=("predicted_trend",))

@@ -50,7 +50,7 @@ def events_hourly_bars(spark: SparkSession, base: str) -> DataFrame:
     return hourly_event_bars(read_table(spark, base, "events"))
 
 
-def events_current_fear_greed(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def events_current_fear_greed(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Current fear/greed index of each stand-in series."""
     bars = hourly_event_bars(read_table(spark, base, "events"))
     return current_fear_greed_from(feature_rows(bars, KEYS, chunk_rows=chunk_rows), KEYS)
@@ -74,7 +74,7 @@ def events_tick_indicators(spark: SparkSession, base: str, chunk_rows: int = DEF
                       "volatility_pct", "fg_index")
 
 
-def events_training_summary(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def events_training_summary(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Training rows and label balance each stand-in series yields."""
     bars = hourly_event_bars(read_table(spark, base, "events"))
     kept = kept_rows(features_with_future(bars, KEYS, chunk_rows))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_of, finite, iso_text
-from marketlens.operators.imputation import impute_local_mean, local_mean_fills, mask_values
-from marketlens.operators.indicators import add_ema, add_indicators
-from marketlens.operators.series import DEFAULT_CHUNK_ROWS, POS, locate
+from marketlens.operators.imputation import impute_local_mean, local_mean_fills, mark_gaps, mask_values
+from marketlens.operators.indicators import add_ema, add_indicators, series_pass
+from marketlens.operators.series import POS, locate, number_rows
 from marketlens.session import output_path
 from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, clean_bars
 from marketlens.sources.tables import read_table
@@ -25,20 +25,36 @@ FEATURE_COLUMNS = [
 ]
 
 
-def positioned(bars: DataFrame, keys=SERIES) -> DataFrame:
-    """Clean bars with ``pos`` and ``n`` per series (ordered by ``ts``)."""
+def positioned(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> DataFrame:
+    """Clean bars with ``pos`` and ``n`` per series (ordered by ``ts``).
+
+    Bar series are bounded by their calendar (one bar per hour of a fixed
+    window), so by default a series is numbered within its own partition.
+    With ``chunk_rows`` positions come from per-day counts instead, the
+    layout for series too long for one task.
+    """
+    if chunk_rows is None:
+        return number_rows(bars, keys, ["ts"])
     return locate(bars, keys, ["ts"], day_of("ts"))
 
 
-def feature_rows(bars: DataFrame, keys=SERIES, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+def feature_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None,
                  horizons: dict[str, int] | None = None) -> DataFrame:
     """Repair the three measures and add the indicators; keeps ``pos`` and ``n``."""
-    filled = impute_local_mean(positioned(bars, keys), keys, MEASURES)
+    if chunk_rows is None:
+        return add_indicators(positioned(bars, keys), keys, horizons=horizons, impute=MEASURES)
+    filled = impute_local_mean(positioned(bars, keys, chunk_rows), keys, MEASURES)
     return add_indicators(filled, keys, chunk_rows=chunk_rows, horizons=horizons)
 
 
 def load_clean_bars(spark: SparkSession, base: str) -> DataFrame:
-    return clean_bars(read_table(spark, base, "hourly_bars"))
+    """Clean bars, hash-partitioned by series.
+
+    Partitioning the raw loads by ``(symbol, currency)`` before the merge lets
+    the merge, the series windows, the grouped pandas pass and per-series
+    aggregates all run on one shuffle.
+    """
+    return clean_bars(read_table(spark, base, "hourly_bars").repartition(*SERIES))
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -55,7 +71,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by:
     return spark.read.parquet(path)
 
 
-def build_feature_table(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def build_feature_table(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Write and return the feature table of every clean bar."""
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*FEATURE_COLUMNS)
     return write_and_read(spark, feats, "feature_table")
@@ -78,15 +94,19 @@ def current_fear_greed_from(features: DataFrame, keys=SERIES) -> DataFrame:
     return latest.select(*keys, F.col("fg_index").alias("current_fg_index"), iso_text("ts").alias("timestamp"))
 
 
-def current_fear_greed(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def current_fear_greed(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Each series' newest fear/greed index (unrounded) and its ISO time."""
     return current_fear_greed_from(feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows))
 
 
-def impute_measures(spark: SparkSession, base: str) -> DataFrame:
+def impute_measures(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Clean bars with every missing measure repaired by chained local means."""
-    bars = positioned(load_clean_bars(spark, base))
-    out = impute_local_mean(bars, SERIES, MEASURES, flags=True)
+    bars = positioned(load_clean_bars(spark, base), chunk_rows=chunk_rows)
+    flagged = bars.select("*", *[F.col(m).isNull().alias(f"{m}_was_missing") for m in MEASURES])
+    if chunk_rows is None:
+        out = series_pass(mark_gaps(flagged, SERIES, MEASURES), SERIES, MEASURES)
+    else:
+        out = impute_local_mean(flagged, SERIES, MEASURES)
     return out.select("symbol", "currency", "ts", *MEASURES, *[f"{m}_was_missing" for m in MEASURES])
 
 
@@ -97,33 +117,33 @@ def mask_measures(spark: SparkSession, base: str, prob: float = 0.005, seed: int
     return out.select("symbol", "currency", "ts", *MEASURES, *[f"masked_{m}" for m in MEASURES])
 
 
-def ema_14(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def ema_14(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """EMA (span 14) of the raw clean price, NULL prices keeping the last value."""
-    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts", "price"))
+    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts", "price"), chunk_rows=chunk_rows)
     return add_ema(bars, SERIES, chunk_rows=chunk_rows).select(*SERIES, "ts", "price", "ema_14")
 
 
-def _raw_indicators(spark: SparkSession, base: str, chunk_rows: int) -> DataFrame:
-    bars = positioned(load_clean_bars(spark, base))
+def _raw_indicators(spark: SparkSession, base: str, chunk_rows: int | None) -> DataFrame:
+    bars = positioned(load_clean_bars(spark, base), chunk_rows=chunk_rows)
     return add_indicators(bars, SERIES, chunk_rows=chunk_rows, with_ema=False)
 
 
-def rsi_14(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def rsi_14(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Fourteen-row RSI of the raw clean price."""
     return _raw_indicators(spark, base, chunk_rows).select(*SERIES, "ts", "price", "rsi_14")
 
 
-def pct_change(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def pct_change(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """One-row percentage change of the forward-filled price and volume."""
     return _raw_indicators(spark, base, chunk_rows).select(*SERIES, "ts", "pct_price", "pct_volume")
 
 
-def rolling_volatility(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def rolling_volatility(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Trailing 24-row sample deviation of the price and it as a share of price."""
     return _raw_indicators(spark, base, chunk_rows).select(*SERIES, "ts", "price", "volatility", "volatility_pct")
 
 
-def rsi_zone_episodes(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def rsi_zone_episodes(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Maximal runs of overbought (RSI > 70) or oversold (RSI < 30) rows."""
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)
     zone = F.when(F.col("rsi_14") > 70, "overbought").when(F.col("rsi_14") < 30, "oversold")
@@ -154,7 +174,7 @@ def runs_of(df: DataFrame, keys, label: str) -> DataFrame:
     return labelled.withColumn("_run", F.col(POS) - rank)
 
 
-def daily_fear_greed_by_category(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def daily_fear_greed_by_category(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Daily mood per asset category and quote currency."""
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).where(F.col("fg_index").isNotNull())
     assets = read_table(spark, base, "assets").select("symbol", "category").dropDuplicates(["symbol"])
@@ -168,7 +188,7 @@ def daily_fear_greed_by_category(spark: SparkSession, base: str, chunk_rows: int
 
 
 def approx_volatility_median_by_day(spark: SparkSession, base: str, accuracy: int = 10_000,
-                                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                                    chunk_rows: int | None = None) -> DataFrame:
     """Approximate daily cross-market median of relative volatility.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per day, so one

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import finite
 from marketlens.operators.logistic import FEATURES
-from marketlens.operators.series import DEFAULT_CHUNK_ROWS
 from marketlens.plans.features import feature_rows, latest_per_series, load_clean_bars
 from marketlens.sources.bars import SERIES
 from marketlens.sources.tables import read_table
@@ -71,14 +70,14 @@ def predictions(feats: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def predict_with_registry(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def predict_with_registry(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Every complete feature row scored by its series' current model per horizon."""
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)
     models = latest_models(read_table(spark, base, "direction_models"))
     return predictions(feats, models)
 
 
-def registry_scoring_latest(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def registry_scoring_latest(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Current call per series and horizon from the newest complete feature row."""
     preds = predict_with_registry(spark, base, chunk_rows)
     latest = latest_per_series(preds.select(*MODEL_KEY, "ts", "model_id", "score", "probability"), MODEL_KEY)

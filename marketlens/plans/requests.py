@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from marketlens.functions import day_of, iso_text
 from marketlens.operators.asof import asof_latest
 from marketlens.operators.logistic import FEATURES
-from marketlens.operators.series import DEFAULT_CHUNK_ROWS
 from marketlens.plans.features import feature_rows, load_clean_bars
 from marketlens.plans.registry import registry_score, scorable
 from marketlens.sources.bars import SERIES
@@ -55,7 +54,7 @@ def _valid(spark: SparkSession, base: str, route: str) -> DataFrame:
     return v.where(F.col("valid") & (F.col("route") == route))
 
 
-def answer_fgindex_requests(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def answer_fgindex_requests(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Each index request answered with the newest feature row at or before it."""
     req = _valid(spark, base, "fgindex").select("request_id", *SERIES, "requested_at")
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*SERIES, "ts", "fg_index")
@@ -64,7 +63,7 @@ def answer_fgindex_requests(spark: SparkSession, base: str, chunk_rows: int = DE
                     iso_text(F.col("match.ts")).alias("timestamp"))
 
 
-def answer_forecast_requests(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def answer_forecast_requests(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Each forecast request answered with the model and feature row known at its time."""
     req = _valid(spark, base, "predict").select("request_id", *SERIES, "period", "requested_at")
     models = read_table(spark, base, "direction_models").withColumnRenamed("horizon", "period")
@@ -89,7 +88,7 @@ CHART_DAYS = 60
 
 
 def answer_chart_requests(spark: SparkSession, base: str, days: int = CHART_DAYS,
-                          chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                          chunk_rows: int | None = None) -> DataFrame:
     """Each chart request answered with the daily chart as known at its time.
 
     Per valid chart request and each day of the ``days`` before it (the

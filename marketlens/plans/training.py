@@ -27,7 +27,7 @@ from marketlens.operators.logistic import (
     grouped_model_fitter,
     score_expr,
 )
-from marketlens.operators.series import DEFAULT_CHUNK_ROWS, POS
+from marketlens.operators.series import POS
 from marketlens.plans.features import FEATURE_COLUMNS, feature_rows, load_clean_bars, positioned, write_and_read
 from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES
 
@@ -37,7 +37,7 @@ TARGETS = [f"target_{h}" for h in HORIZONS]
 FOLD_SEED = 42
 
 
-def features_with_future(bars: DataFrame, keys=SERIES, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def features_with_future(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> DataFrame:
     """Feature rows with future prices and labels (one pass over the windows)."""
     return add_targets(feature_rows(bars, keys, chunk_rows=chunk_rows, horizons=HORIZONS))
 
@@ -68,7 +68,7 @@ def standardise(kept: DataFrame, stats: DataFrame, keys=SERIES) -> DataFrame:
     return joined
 
 
-def training_rows(bars: DataFrame, keys=SERIES, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def training_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> DataFrame:
     """Kept rows with future prices, labels, ``z_`` features and the scaling columns."""
     kept = kept_rows(features_with_future(bars, keys, chunk_rows))
     return standardise(kept, scaling(kept, keys), keys)
@@ -77,20 +77,20 @@ def training_rows(bars: DataFrame, keys=SERIES, chunk_rows: int = DEFAULT_CHUNK_
 TRAINING_COLUMNS = ["symbol", "currency", "ts", *FUTURE, *TARGETS, *Z_FEATURES]
 
 
-def build_training_set(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def build_training_set(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Write and return the standardised training table."""
     rows = training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*TRAINING_COLUMNS)
     return write_and_read(spark, rows, "training_set")
 
 
-def future_prices_labels(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def future_prices_labels(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Every clean bar with the raw price 1, 24 and 168 rows ahead and the labels."""
-    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts", "price"))
+    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts", "price"), chunk_rows=chunk_rows)
     out = add_future_prices(bars, SERIES, chunk_rows=chunk_rows)
     return out.select(*SERIES, "ts", "price", *FUTURE, *TARGETS)
 
 
-def standardize_features(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def standardize_features(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Long table of the per-series mean and scale of each model feature."""
     kept = kept_rows(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
     stats = scaling(kept)
@@ -122,7 +122,7 @@ def with_folds(rows: DataFrame, keys=SERIES, seed: int = FOLD_SEED, k: int = N_F
     return rows.withColumn("_rank", rank).withColumn("fold", fold.cast("int")).drop("_rank")
 
 
-def assign_folds(spark: SparkSession, base: str, seed: int = FOLD_SEED, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def assign_folds(spark: SparkSession, base: str, seed: int = FOLD_SEED, chunk_rows: int | None = None) -> DataFrame:
     """The fold of every training row (shared by all horizons)."""
     rows = training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)
     return with_folds(rows, seed=seed).select(*SERIES, "ts", "fold")
@@ -155,13 +155,13 @@ def _long_training(spark: SparkSession, base: str, folds: bool, chunk_rows: int)
     return by_horizon(rows)
 
 
-def fit_direction_model(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def fit_direction_model(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Per series and horizon: coefficients, intercept, status and row count."""
     models = fit_models(_long_training(spark, base, False, chunk_rows))
     return models.select(*SERIES, "horizon", "n_rows", "status", "coefficients", "intercept")
 
 
-def pooled_direction_model(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def pooled_direction_model(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """One classifier per horizon over the training rows of every series."""
     path_rows = write_and_read(
         spark, training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*Z_FEATURES, *TARGETS),
@@ -176,11 +176,11 @@ def pooled_direction_model(spark: SparkSession, base: str, chunk_rows: int = DEF
     )
 
 
-def cv_scores(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def cv_scores(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     return fit_models(_long_training(spark, base, True, chunk_rows), fit=False, cross_validate=True)
 
 
-def cross_validate_horizons(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def cross_validate_horizons(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Five-fold held-out accuracy per series and horizon with both classes."""
     cv = cv_scores(spark, base, chunk_rows).where(F.col("status") == "ok")
     return cv.select(*SERIES, "horizon", "n_rows", "cv_score", "cv_std",
@@ -201,7 +201,7 @@ def model_table(rows_with_folds_long: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def train_horizons(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def train_horizons(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Cross-validate and fit every horizon's classifier; write the model table."""
     kept = kept_rows(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
     stats = scaling(kept)
@@ -217,7 +217,7 @@ def in_sample(long_rows: DataFrame, models: DataFrame) -> DataFrame:
                          F.when(F.col("score") > 0, 1).otherwise(0).cast("int").alias("prediction"), "score")
 
 
-def in_sample_predictions(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def in_sample_predictions(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Every training row scored by its series' fitted model, per horizon."""
     long_rows = write_and_read(spark, _long_training(spark, base, False, chunk_rows), "training_long")
     return in_sample(long_rows, fit_models(long_rows))
@@ -238,7 +238,7 @@ def rolling_hits(preds: DataFrame, window: int = ACCURACY_WINDOW) -> DataFrame:
     )
 
 
-def in_sample_rolling_accuracy(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def in_sample_rolling_accuracy(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Trailing 24-row hit rate of the in-sample predictions."""
     return rolling_hits(in_sample_predictions(spark, base, chunk_rows))
 
@@ -261,13 +261,13 @@ def panels_from(rows: DataFrame) -> DataFrame:
     return long.withColumn("zone", zone)
 
 
-def indicator_panels(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def indicator_panels(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Price, fear/greed, RSI and relative volatility over the training rows, with zones."""
     kept = kept_rows(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
     return panels_from(kept)
 
 
-def evaluation_report(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def evaluation_report(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Per series and horizon: CV accuracy, its spread and in-sample confusion counts.
 
     Side outputs written under the shared root: the in-sample rolling
@@ -297,7 +297,7 @@ def evaluation_report(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_
 FORECAST_MODEL = "7d"
 
 
-def forecast_direction(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def forecast_direction(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """The forecast entry point for every series and period.
 
     Every period's call comes from the series' 7d model applied to its last
@@ -322,7 +322,7 @@ def forecast_direction(spark: SparkSession, base: str, chunk_rows: int = DEFAULT
                                             iso_text("ts").alias("timestamp"))
 
 
-def chart_rows(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def chart_rows(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """The last ``m`` feature rows per series with the 7d model's calls placed on them.
 
     The ``m`` in-sample 7d predictions, in time order, go onto the series'

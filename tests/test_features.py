@@ -47,10 +47,11 @@ def raw_bars(spark, base):
     return brute.clean_bars(pdf)
 
 
+@pytest.mark.parametrize("chunk_rows", [None, 1 << 20])
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
-def test_feature_table_matches_rules(spark, name):
+def test_feature_table_matches_rules(spark, name, chunk_rows):
     base = data_dir(name)
-    got = P.feature_rows(P.load_clean_bars(spark, base)).select(*P.FEATURE_COLUMNS).toPandas()
+    got = P.feature_rows(P.load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*P.FEATURE_COLUMNS).toPandas()
     want = brute.all_features(raw_bars(spark, base))
     compare(got, want, ["symbol", "currency", "ts"], COLS)
 
@@ -63,15 +64,16 @@ def test_chunked_features_equal_whole_series(spark, chunk_rows):
     compare(got, want, ["symbol", "currency", "ts"], COLS + ["price_1h", "price_1d", "price_7d", "target_1d"])
 
 
+@pytest.mark.parametrize("chunk_rows", [None, 400])
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_raw_indicators_match_rules(spark, name):
+def test_raw_indicators_match_rules(spark, name, chunk_rows):
     base = data_dir(name)
     bars = raw_bars(spark, base)
     want = brute.all_features(bars, fill=False)
-    got_rsi = P.rsi_14(spark, base).toPandas()
-    got_pct = P.pct_change(spark, base).toPandas()
-    got_vol = P.rolling_volatility(spark, base).toPandas()
-    got_ema = P.ema_14(spark, base).toPandas()
+    got_rsi = P.rsi_14(spark, base, chunk_rows).toPandas()
+    got_pct = P.pct_change(spark, base, chunk_rows).toPandas()
+    got_vol = P.rolling_volatility(spark, base, chunk_rows).toPandas()
+    got_ema = P.ema_14(spark, base, chunk_rows).toPandas()
     keys = ["symbol", "currency", "ts"]
     compare(got_rsi, want[keys + ["price", "rsi_14"]], keys, ["rsi_14"])
     compare(got_pct, want[keys + ["pct_price", "pct_volume"]], keys, ["pct_price", "pct_volume"])
@@ -79,6 +81,27 @@ def test_raw_indicators_match_rules(spark, name):
     compare(got_ema, want[keys + ["ema_14"]], keys, ["ema_14"])
 
 
+@pytest.mark.parametrize("chunk_rows", [None, 500])
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_imputation_job_matches_rules(spark, name, chunk_rows):
+    base = data_dir(name)
+    bars = raw_bars(spark, base)
+    got = P.impute_measures(spark, base, chunk_rows).toPandas()
+    parts = []
+    for _, g in bars.groupby(["symbol", "currency"], sort=True):
+        g = g.sort_values("ts").copy()
+        for m in ("price", "volume", "market_cap"):
+            g[f"{m}_was_missing"] = g[m].isna()
+            g[m] = brute.impute([None if pd.isna(v) else float(v) for v in g[m]])
+        parts.append(g)
+    want = pd.concat(parts, ignore_index=True)
+    keys = ["symbol", "currency", "ts"]
+    compare(got, want, keys, ["price", "volume", "market_cap"])
+    merged = got.merge(want, on=keys)
+    for m in ("price", "volume", "market_cap"):
+        assert (merged[f"{m}_was_missing_x"] == merged[f"{m}_was_missing_y"]).all()
+
+
 def test_training_rows_keep_complete_rows(spark):
     base = data_dir("sf0.01")
     got = T.build_training_set(spark, base).toPandas()
