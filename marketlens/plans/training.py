@@ -59,18 +59,49 @@ def scaling(kept: DataFrame, keys=SERIES) -> DataFrame:
     )
 
 
-def standardise(kept: DataFrame, stats: DataFrame, keys=SERIES) -> DataFrame:
-    """Add ``z_<feature>`` columns; a zero deviation gives 0."""
-    joined = kept.join(stats, list(keys))
+def _z_columns(df: DataFrame) -> DataFrame:
     for f in FEATURES:
         m, s = F.col(f"_mean_{f}"), F.col(f"_scale_{f}")
-        joined = joined.withColumn(f"z_{f}", F.when(s == 0, F.lit(0.0)).otherwise((F.col(f) - m) / s))
-    return joined
+        df = df.withColumn(f"z_{f}", F.when(s == 0, F.lit(0.0)).otherwise((F.col(f) - m) / s))
+    return df
+
+
+def standardise(kept: DataFrame, stats: DataFrame, keys=SERIES) -> DataFrame:
+    """Add ``z_<feature>`` columns from a per-series scaling table; a zero deviation gives 0.
+
+    The scaling table is small (one row per series), so the join is a cheap
+    broadcast or a shuffle of that table only.
+    """
+    return _z_columns(kept.join(stats, list(keys)))
+
+
+def standardise_in_place(kept: DataFrame, keys=SERIES) -> DataFrame:
+    """Scaling columns and ``z_`` features as whole-series window aggregates.
+
+    For series held whole in one partition this needs no join, so the
+    feature pipeline upstream is computed once.
+    """
+    whole = Window.partitionBy(*keys)
+    scaled = kept.select(
+        "*",
+        F.count(F.lit(1)).over(whole).alias("n_rows"),
+        *[F.avg(f).over(whole).alias(f"_mean_{f}") for f in FEATURES],
+        *[F.stddev_pop(f).over(whole).alias(f"_scale_{f}") for f in FEATURES],
+    )
+    return _z_columns(scaled)
+
+
+def scaling_of(rows: DataFrame, keys=SERIES) -> DataFrame:
+    """The per-series scaling table carried by standardised rows."""
+    cols = ["n_rows", *[f"_mean_{f}" for f in FEATURES], *[f"_scale_{f}" for f in FEATURES]]
+    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in cols])
 
 
 def training_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> DataFrame:
     """Kept rows with future prices, labels, ``z_`` features and the scaling columns."""
     kept = kept_rows(features_with_future(bars, keys, chunk_rows))
+    if chunk_rows is None:
+        return standardise_in_place(kept, keys)
     return standardise(kept, scaling(kept, keys), keys)
 
 
@@ -203,10 +234,9 @@ def model_table(rows_with_folds_long: DataFrame, stats: DataFrame) -> DataFrame:
 
 def train_horizons(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Cross-validate and fit every horizon's classifier; write the model table."""
-    kept = kept_rows(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
-    stats = scaling(kept)
-    long_rows = by_horizon(with_folds(standardise(kept, stats)))
-    return write_and_read(spark, model_table(long_rows, stats), "model_table")
+    rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
+                          "model_rows")
+    return write_and_read(spark, model_table(by_horizon(rows), scaling_of(rows)), "model_table")
 
 
 def in_sample(long_rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -273,9 +303,8 @@ def evaluation_report(spark: SparkSession, base: str, chunk_rows: int | None = N
     Side outputs written under the shared root: the in-sample rolling
     accuracy and the indicator panels.
     """
-    kept = kept_rows(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
-    stats = scaling(kept)
-    rows = write_and_read(spark, with_folds(standardise(kept, stats)), "evaluation_rows")
+    rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
+                          "evaluation_rows")
     long_rows = by_horizon(rows)
     models = write_and_read(spark, fit_models(long_rows, fit=True, cross_validate=True), "evaluation_models")
     preds = in_sample(long_rows, models)
@@ -305,9 +334,8 @@ def forecast_direction(spark: SparkSession, base: str, chunk_rows: int | None =
     """
     from marketlens.functions import iso_text
 
-    kept = kept_rows(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
-    stats = scaling(kept)
-    rows = write_and_read(spark, with_folds(standardise(kept, stats)), "forecast_rows")
+    rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
+                          "forecast_rows")
     models = write_and_read(spark, fit_models(by_horizon(rows), fit=True, cross_validate=True), "forecast_models")
     last = rows.groupBy(*SERIES).agg(F.max_by(F.struct("ts", *Z_FEATURES), F.col("ts")).alias("_r")).select(
         *SERIES, *[F.col(f"_r.{c}").alias(c) for c in ["ts", *Z_FEATURES]]
@@ -333,8 +361,7 @@ def chart_rows(spark: SparkSession, base: str, chunk_rows: int | None = None) ->
         spark, features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows), "chart_features"
     )
     kept = kept_rows(feats)
-    stats = scaling(kept)
-    rows = standardise(kept, stats)
+    rows = standardise_in_place(kept) if chunk_rows is None else standardise(kept, scaling(kept))
     long7 = by_horizon(rows).where(F.col("horizon") == FORECAST_MODEL)
     models = fit_models(long7)
     preds = in_sample(long7, models)
