@@ -138,10 +138,9 @@ def impute_local_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str] =
         *[F.max(F.when(F.col("measure") == c, F.col("fill"))).alias(f"_fill_{c}") for c in cols]
     )
     out = df.join(wide, [*keys, POS], "left")
-    for c in cols:
-        if flags:
-            out = out.withColumn(f"{c}_was_missing", F.col(c).isNull())
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}")))
+    if flags:
+        out = out.withColumns({f"{c}_was_missing": F.col(c).isNull() for c in cols})
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in cols})
     return out.drop(*[f"_fill_{c}" for c in cols])
 
 
@@ -165,11 +164,9 @@ def mask_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = ("pric
     ``masked_<col>`` marks the blanked cells.  The draw for a cell depends
     only on ``seed``, the row key, ``ts`` and the column name.
     """
-    out = df
-    for c in cols:
-        hit = F.col(c).isNotNull() & (uniform_draw(seed, keys, ts, c) < F.lit(prob))
-        out = out.withColumn(f"masked_{c}", hit).withColumn(c, F.when(~F.col(f"masked_{c}"), F.col(c)))
-    return out
+    hits = {c: F.col(c).isNotNull() & (uniform_draw(seed, keys, ts, c) < F.lit(prob)) for c in cols}
+    out = df.withColumns({f"masked_{c}": hit for c, hit in hits.items()})
+    return out.withColumns({c: F.when(~F.col(f"masked_{c}"), F.col(c)) for c in cols})
 
 
 def mark_gaps(df: DataFrame, keys: Sequence[str], cols: Sequence[str], width: int = FRAME_WIDTH) -> DataFrame:
@@ -199,6 +196,7 @@ def mark_gaps(df: DataFrame, keys: Sequence[str], cols: Sequence[str], width: in
             F.avg(F.when(pos >= n - width, F.col(c))).over(whole).alias(f"_tail_{c}"),
         ]
     out = df.select("*", *terms)
+    flags = {}
     for c in cols:
         miss = F.col(c).isNull()
         prev_gap, next_gap = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
@@ -207,8 +205,9 @@ def mark_gaps(df: DataFrame, keys: Sequence[str], cols: Sequence[str], width: in
         fill = F.when(lo == pos - half, F.col(f"_mid_{c}")).when(lo == 0, F.col(f"_head_{c}")).otherwise(
             F.col(f"_tail_{c}")
         )
-        out = out.withColumn(f"_replay_{c}", miss & chained).withColumn(f"_fill_{c}", F.when(miss & ~chained, fill))
-    return out.drop(*[f"_{k}_{c}" for c in cols for k in ("prev", "next", "mid", "head", "tail")])
+        flags[f"_replay_{c}"] = miss & chained
+        flags[f"_fill_{c}"] = F.when(miss & ~chained, fill)
+    return out.withColumns(flags).drop(*[f"_{k}_{c}" for c in cols for k in ("prev", "next", "mid", "head", "tail")])
 
 
 def replay_chains(pdf: pd.DataFrame, cols: Sequence[str], width: int = FRAME_WIDTH) -> pd.DataFrame:

@@ -104,15 +104,17 @@ def _window_columns(w, price: str, horizons: dict[str, int]) -> list:
 def _gains(df: DataFrame, w, price: str) -> DataFrame:
     x = F.col(price)
     move = x - F.lag(x, 1).over(w)
-    return df.withColumn("_gain", F.when(move > 0, move).otherwise(F.lit(0.0))).withColumn(
-        "_loss", F.when(move < 0, -move).otherwise(F.lit(0.0))
-    )
+    return df.withColumns({
+        "_gain": F.when(move > 0, move).otherwise(F.lit(0.0)),
+        "_loss": F.when(move < 0, -move).otherwise(F.lit(0.0)),
+    })
 
 
 def _finish(df: DataFrame, price: str) -> DataFrame:
-    return df.withColumn("volatility_pct", volatility_pct("volatility", price)).withColumn(
-        "fg_index", fear_greed("pct_price", "pct_volume", "volatility_pct")
-    ).drop("_gain", "_loss", "_f_price", "_f_volume")
+    vp = volatility_pct("volatility", price)
+    return df.withColumns({
+        "volatility_pct": vp, "fg_index": fear_greed("pct_price", "pct_volume", vp),
+    }).drop("_gain", "_loss", "_f_price", "_f_volume")
 
 
 def series_pass(df: DataFrame, keys: Sequence[str], impute: Sequence[str] = (), ema_of: str | None = None,

@@ -48,12 +48,10 @@ def locate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bu
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
     rank = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    return (
-        b.join(offsets, [*keys, "_bucket"])
-        .withColumn(POS, (F.col("_offset") + rank - 1).cast("long"))
-        .withColumn("n", F.col("n").cast("long"))
-        .drop("_offset", "_bucket")
-    )
+    joined = b.join(offsets, [*keys, "_bucket"])
+    return joined.withColumns(
+        {POS: (F.col("_offset") + rank - 1).cast("long"), "n": F.col("n").cast("long")}
+    ).drop("_offset", "_bucket")
 
 
 def chunk_of(chunk_rows: int) -> Column:
@@ -78,12 +76,8 @@ def with_halo(df: DataFrame, back: int, ahead: int, chunk_rows: int = DEFAULT_CH
             F.when((off < ahead) & (c > 0), F.struct((c - 1).alias("c"), F.lit(False).alias("k"))),
         )
     )
-    return (
-        df.withColumn("_copy", F.explode(copies))
-        .withColumn(CHUNK, F.col("_copy.c"))
-        .withColumn(CORE, F.col("_copy.k"))
-        .drop("_copy")
-    )
+    exploded = df.select("*", F.explode(copies).alias("_copy"))
+    return exploded.withColumns({CHUNK: F.col("_copy.c"), CORE: F.col("_copy.k")}).drop("_copy")
 
 
 def chunk_window(keys: Sequence[str]) -> Window:
@@ -109,9 +103,10 @@ def forward_fill(df: DataFrame, keys: Sequence[str], cols: dict[str, str],
         *keys, CHUNK, *[F.last(f"_last_{s}", ignorenulls=True).over(earlier).alias(f"_carry_{s}") for s in cols]
     )
     running = Window.partitionBy(*keys, CHUNK).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
-    out = d.join(carry, [*keys, CHUNK])
-    for s, target in cols.items():
-        out = out.withColumn(target, F.coalesce(F.last(s, ignorenulls=True).over(running), F.col(f"_carry_{s}")))
+    out = d.join(carry, [*keys, CHUNK]).withColumns({
+        target: F.coalesce(F.last(s, ignorenulls=True).over(running), F.col(f"_carry_{s}"))
+        for s, target in cols.items()
+    })
     return out.drop(CHUNK, *[f"_carry_{s}" for s in cols])
 
 
@@ -123,9 +118,10 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     later window, aggregate and grouped step reuse that partitioning.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(POS, (F.row_number().over(w) - 1).cast("long")).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long")
-    )
+    return df.withColumns({
+        POS: (F.row_number().over(w) - 1).cast("long"),
+        "n": F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long"),
+    })
 
 
 def series_window(keys: Sequence[str]) -> Window:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import day_of, iso_text
 from marketlens.operators.asof import asof_latest
 from marketlens.operators.logistic import FEATURES
-from marketlens.plans.features import feature_rows, load_clean_bars
+from marketlens.plans.features import feature_rows, load_clean_bars, write_and_read
 from marketlens.plans.registry import registry_score, scorable
 from marketlens.sources.bars import SERIES
 from marketlens.sources.tables import read_table
@@ -57,7 +57,12 @@ def _valid(spark: SparkSession, base: str, route: str) -> DataFrame:
 def answer_fgindex_requests(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Each index request answered with the newest feature row at or before it."""
     req = _valid(spark, base, "fgindex").select("request_id", *SERIES, "requested_at")
-    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*SERIES, "ts", "fg_index")
+    # The as-of lookup reads the feature rows twice; writing them once keeps
+    # the feature pass from running twice.
+    feats = write_and_read(
+        spark, feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*SERIES, "ts", "fg_index"),
+        "fgindex_features",
+    )
     m = asof_latest(req, feats, SERIES, "requested_at", "ts", ["fg_index"])
     return m.select("request_id", *SERIES, "requested_at", F.col("match.fg_index").alias("current_fg_index"),
                     iso_text(F.col("match.ts")).alias("timestamp"))
@@ -72,7 +77,10 @@ def answer_forecast_requests(spark: SparkSession, base: str, chunk_rows: int | N
         ["feature_names", "feature_means", "feature_scales", "coefficients", "intercept"],
         tiebreak=["model_id"], out="model",
     )
-    feats = scorable(feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)).select(*SERIES, "ts", *FEATURES)
+    feats = write_and_read(
+        spark, scorable(feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)).select(*SERIES, "ts", *FEATURES),
+        "forecast_request_features",
+    )
     with_basis = asof_latest(with_model, feats, SERIES, "requested_at", "ts", FEATURES, out="basis")
     flat = with_basis.select("*", *[F.col(f"basis.{f}").alias(f) for f in FEATURES])
     score = F.when(F.col("model").isNotNull() & F.col("basis").isNotNull(), registry_score("model"))
@@ -99,9 +107,9 @@ def answer_chart_requests(spark: SparkSession, base: str, days: int = CHART_DAYS
     to the request time.
     """
     req = _valid(spark, base, "chart").select("request_id", *SERIES, "requested_at")
-    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(
-        *SERIES, "ts", "price", "volume", "market_cap", "fg_index"
-    ).withColumn("day", day_of("ts"))
+    feats = write_and_read(spark, feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(
+        *SERIES, "ts", "price", "volume", "market_cap", "fg_index", day_of("ts").alias("day")
+    ), "chart_request_features")
 
     def aggs():
         return [

@@ -60,10 +60,12 @@ def scaling(kept: DataFrame, keys=SERIES) -> DataFrame:
 
 
 def _z_columns(df: DataFrame) -> DataFrame:
-    for f in FEATURES:
-        m, s = F.col(f"_mean_{f}"), F.col(f"_scale_{f}")
-        df = df.withColumn(f"z_{f}", F.when(s == 0, F.lit(0.0)).otherwise((F.col(f) - m) / s))
-    return df
+    return df.withColumns({
+        f"z_{f}": F.when(F.col(f"_scale_{f}") == 0, F.lit(0.0)).otherwise(
+            (F.col(f) - F.col(f"_mean_{f}")) / F.col(f"_scale_{f}")
+        )
+        for f in FEATURES
+    })
 
 
 def standardise(kept: DataFrame, stats: DataFrame, keys=SERIES) -> DataFrame:

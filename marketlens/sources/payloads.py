@@ -36,8 +36,8 @@ def status_expr(payload: Column, parsed: Column) -> Column:
 def parse(payloads: DataFrame) -> DataFrame:
     """Distinct payload rows with the parsed struct ``_p`` and ``status``."""
     rows = payloads.dropDuplicates(["payload_id"])
-    parsed = rows.withColumn("_p", F.from_json("payload", PAYLOAD_SCHEMA))
-    return parsed.withColumn("status", status_expr(F.col("payload"), F.col("_p")))
+    parsed = rows.select("*", F.from_json("payload", PAYLOAD_SCHEMA).alias("_p"))
+    return parsed.select("*", status_expr(F.col("payload"), F.col("_p")).alias("status"))
 
 
 def _pair_struct(metric: str):
