@@ -68,7 +68,8 @@ def event_ticks(events: DataFrame) -> DataFrame:
 def events_tick_indicators(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The seven indicators over stand-in ticks (ties in time broken by event id)."""
     ticks = event_ticks(read_table(spark, base, "events"))
-    located = locate(ticks, KEYS, ["ts", "event_id"], hour_of("ts"))
+    # Time, then event id; the remaining columns only order repeated ids.
+    located = locate(ticks, KEYS, ["ts", "event_id", "price", "volume"], hour_of("ts"))
     out = add_indicators(located, KEYS, chunk_rows=chunk_rows)
     return out.select("event_id", "symbol", "ts", "ema_14", "rsi_14", "pct_price", "pct_volume", "volatility",
                       "volatility_pct", "fg_index")
