@@ -112,8 +112,12 @@ def local_mean_fills(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
         .withColumnRenamed("chain", POS)
     )
 
+    # Only the chain's own gaps are replayed; gaps of a later chain that fall
+    # inside this chain's frame stay missing here and are filled by their own
+    # chain.
     multi = frames.where(F.col("n_gaps") > 1).join(
-        gaps.select(*keys, "measure", POS, F.lit(True).alias("is_gap")), [*keys, "measure", POS], "left"
+        gaps.select(*keys, "measure", "chain", POS, F.lit(True).alias("is_gap")),
+        [*keys, "measure", "chain", POS], "left",
     ).select(*keys, "measure", "chain", POS, "n", "value",
              F.coalesce(F.col("is_gap"), F.lit(False)).alias("is_gap"))
     out_schema = ", ".join(

@@ -48,13 +48,15 @@ def feature_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None,
 
 
 def load_clean_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Clean bars, hash-partitioned by series.
+    """Clean bars: the latest load of every bar.
 
-    Partitioning the raw loads by ``(symbol, currency)`` before the merge lets
-    the merge, the series windows, the grouped pandas pass and per-series
-    aggregates all run on one shuffle.
+    The merge aggregates by bar key with a map-side partial aggregate, so
+    repeated and restated rows collapse before any shuffle, however many
+    versions one series carries.  The series windows then shuffle the clean
+    rows once by ``(symbol, currency)``, and every later window, grouped
+    pandas step and per-series aggregate reuses that partitioning.
     """
-    return clean_bars(read_table(spark, base, "hourly_bars").repartition(*SERIES))
+    return clean_bars(read_table(spark, base, "hourly_bars"))
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

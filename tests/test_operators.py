@@ -13,7 +13,7 @@ from marketlens.functions import clip, fear_greed, iso_text, round_half_even
 from marketlens.operators.imputation import impute_local_mean, mask_values
 from marketlens.operators.indicators import add_ema, add_future_prices, add_indicators
 from marketlens.operators.logistic import fit_logistic
-from marketlens.operators.series import locate
+from marketlens.operators.series import locate, number_rows
 from marketlens.functions import day_of
 from marketlens.plans.bars import daily_rows
 
@@ -77,6 +77,23 @@ def test_chained_imputation_matches_loop(spark):
     assert approx(got, want, 1e-9)
 
 
+@pytest.mark.parametrize("chunk_rows", [None, 320])
+def test_chain_frame_holding_a_later_chain(spark, chunk_rows):
+    # Gaps 2-4 form a chain whose frame (rows 0..19) also holds gaps 17-18,
+    # which start a second chain running to the tail.
+    holes = {2, 3, 4, 17, 18, 20, 21, 22, 23, 28, 31}
+    vals = [None if i in holes else float((i * 37) % 11 + 1) for i in range(33)]
+    import brute
+    from marketlens.operators.imputation import local_mean_fills
+
+    df = series(spark, vals)
+    located_df = located(df) if chunk_rows else number_rows(df, KEYS, ["ts"])
+    fills = local_mean_fills(located_df, KEYS, ["price"]).collect()
+    assert sorted(r.pos for r in fills) == sorted(holes)
+    want = brute.impute(vals)
+    assert approx([r.fill for r in sorted(fills, key=lambda r: r.pos)], [want[p] for p in sorted(holes)], 1e-9)
+
+
 def test_ema_rsi_pct_volatility_examples(spark):
     assert approx(ordered(add_ema(located(series(spark, [10.0, 25.0, 10.0])), KEYS), "ema_14"), [10, 12, 11.733333])
     alt = [100.0]
