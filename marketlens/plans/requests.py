@@ -93,25 +93,41 @@ def answer_forecast_requests(spark: SparkSession, base: str, chunk_rows: int | N
 
 
 CHART_DAYS = 60
+TREND_HORIZON = "7d"
 
 
 def answer_chart_requests(spark: SparkSession, base: str, days: int = CHART_DAYS,
                           chunk_rows: int | None = None) -> DataFrame:
     """Each chart request answered with the daily chart as known at its time.
 
-    Per valid chart request and each day of the ``days`` before it (the
-    request's own day included): mean price and fear/greed index, summed
-    volume and the last market cap, over the feature rows stamped at or
-    before the request.  Past whole days come from a daily table joined on
-    ``(series, day)``; the request's own day is aggregated from its rows up
-    to the request time.
+    Per valid chart request and each of the ``days`` days before it plus its
+    own day: mean price and fear/greed index, summed volume, the last market
+    cap, and the predicted 7d trend, over feature rows stamped at or before
+    the request.  The trend is the call of the registry's 7d model that was
+    current at the request time (latest ``trained_at`` at or before it) on
+    each complete feature row, the day's last call.
+
+    Past whole days come from daily tables joined on ``(series, day)``; the
+    request's own day is aggregated from its rows up to the request time.
+    Each ``(series, model)`` pair in use scores the feature rows once, so the
+    scoring work follows the number of models, not of requests.
     """
     req = _valid(spark, base, "chart").select("request_id", *SERIES, "requested_at")
     feats = write_and_read(spark, feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(
-        *SERIES, "ts", "price", "volume", "market_cap", "fg_index", day_of("ts").alias("day")
+        *SERIES, "ts", *FEATURES, day_of("ts").alias("day")
     ), "chart_request_features")
+    registry = read_table(spark, base, "direction_models").where(F.col("horizon") == TREND_HORIZON)
+    with_model = asof_latest(req, registry.select(*SERIES, "trained_at", "model_id"), SERIES, "requested_at",
+                             "trained_at", [], tiebreak=["model_id"], out="_m").select(
+        "request_id", *SERIES, "requested_at", F.col("_m.model_id").alias("model_id"),
+        day_of("requested_at").alias("_today"),
+    )
+    pairs = with_model.where(F.col("model_id").isNotNull()).select(*SERIES, "model_id").distinct()
+    calls = scorable(feats).join(pairs, SERIES).join(registry.drop(*SERIES, "horizon", "trained_at"), "model_id")
+    calls = calls.select(*SERIES, "model_id", "day", "ts",
+                         F.when(registry_score() > 0, 1).otherwise(0).cast("int").alias("trend"))
 
-    def aggs():
+    def measures():
         return [
             F.avg("price").alias("price"),
             F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
@@ -120,17 +136,24 @@ def answer_chart_requests(spark: SparkSession, base: str, days: int = CHART_DAYS
             F.count(F.lit(1)).alias("n_bars"),
         ]
 
-    daily = feats.groupBy(*SERIES, "day").agg(*aggs())
-    req_day = req.withColumn("_today", day_of("requested_at"))
-    past = req_day.select(
-        "request_id", *SERIES, F.explode(F.sequence(F.date_sub("_today", days), F.date_sub("_today", 1))).alias("day")
-    ).join(daily, [*SERIES, "day"])
-    today = req_day.withColumnRenamed("_today", "day").join(feats, [*SERIES, "day"]).where(
-        F.col("ts") <= F.col("requested_at")
+    past_days = with_model.select(
+        "request_id", *SERIES, "model_id",
+        F.explode(F.sequence(F.date_sub("_today", days), F.date_sub("_today", 1))).alias("day"),
     )
-    today = today.groupBy("request_id", *SERIES, "day").agg(*aggs())
-    return past.unionByName(today).select("request_id", *SERIES, "day", "price", "volume", "market_cap",
-                                          "fg_index", "n_bars")
+    daily = feats.groupBy(*SERIES, "day").agg(*measures())
+    daily_trend = calls.groupBy(*SERIES, "model_id", "day").agg(F.max_by("trend", "ts").alias("predicted_trend"))
+    past = past_days.join(daily, [*SERIES, "day"]).join(daily_trend, [*SERIES, "model_id", "day"], "left")
+
+    today_req = with_model.select("request_id", *SERIES, "model_id", "requested_at", F.col("_today").alias("day"))
+    today = today_req.join(feats, [*SERIES, "day"]).where(F.col("ts") <= F.col("requested_at")).groupBy(
+        "request_id", *SERIES, "model_id", "day"
+    ).agg(*measures())
+    today_trend = today_req.join(calls, [*SERIES, "model_id", "day"]).where(
+        F.col("ts") <= F.col("requested_at")
+    ).groupBy("request_id").agg(F.max_by("trend", "ts").alias("predicted_trend"))
+    today = today.join(today_trend, "request_id", "left")
+    cols = ["request_id", *SERIES, "day", "price", "volume", "market_cap", "fg_index", "predicted_trend", "n_bars"]
+    return past.select(*cols).unionByName(today.select(*cols))
 
 
 def approx_top_requested_symbols(spark: SparkSession, base: str, share: float = HEAVY_SHARE) -> DataFrame:

@@ -170,3 +170,43 @@ def test_approximate_summaries_within_bounds(spark):
     for r in top.itertuples():
         assert counts[r.symbol] >= 0.009 * len(valid)
         assert abs(r.est_requests - counts[r.symbol]) <= 0.001 * len(valid)
+
+
+def test_chart_answers_are_point_in_time(spark):
+    from marketlens.operators.logistic import FEATURES
+
+    base = data_dir("sf0.01")
+    got = requests.answer_chart_requests(spark, base).toPandas()
+    feats = features.feature_rows(features.load_clean_bars(spark, base)).toPandas()
+    feats["day"] = feats.ts.dt.date
+    models = read_table(spark, base, "direction_models").toPandas()
+    models = models[models.horizon == "7d"]
+    valid = requests.validate_forecast_requests(spark, base).toPandas()
+    valid = valid[valid.valid & (valid.route == "chart")]
+    by_series = {k: g for k, g in feats.groupby(KEYS)}
+    checked = 0
+    for r in valid.head(40).itertuples():
+        mine = got[got.request_id == r.request_id].set_index("day")
+        g = by_series.get((r.symbol, r.currency))
+        if g is None:
+            assert mine.empty
+            continue
+        seen = g[(g.ts <= r.requested_at) & (g.day >= (r.requested_at - pd.Timedelta(days=60)).date())]
+        cand = models[(models.symbol == r.symbol) & (models.currency == r.currency) & (models.trained_at <= r.requested_at)]
+        model = cand.sort_values(["trained_at", "model_id"]).iloc[-1] if len(cand) else None
+        assert sorted(mine.index) == sorted(seen.day.unique())
+        for day, d in seen.groupby("day"):
+            row = mine.loc[day]
+            assert row.n_bars == len(d)
+            assert abs(row.price - d.price.mean()) < 1e-9 * max(1, abs(row.price))
+            ok = d[FEATURES].apply(lambda x: np.isfinite(x.astype(float)).all(), axis=1)
+            if model is None or not ok.any():
+                assert pd.isna(row.predicted_trend)
+                continue
+            last = d[ok].sort_values("ts").iloc[-1]
+            idx = {f: i for i, f in enumerate(model.feature_names)}
+            z = [(last[f] - model.feature_means[idx[f]]) / model.feature_scales[idx[f]] for f in FEATURES]
+            score = model.intercept + sum(model.coefficients[idx[f]] * z[k] for k, f in enumerate(FEATURES))
+            assert row.predicted_trend == int(score > 0)
+            checked += 1
+    assert checked > 0
