@@ -209,15 +209,22 @@ HOLDOUT_EVERY = 97
 HOLDOUT_AT = 50
 
 
-def imputation_error_check(spark: SparkSession, base: str) -> DataFrame:
-    """Hide observed prices at positions ``p % 97 == 50``, refill them, measure the error."""
-    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts", "price"))
+def imputation_error_check(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
+    """Hide observed prices at positions ``p % 97 == 50``, refill them, measure the error.
+
+    The series' own gaps are refilled in the same ascending pass.
+    """
+    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts", "price"), chunk_rows=chunk_rows)
     held = (F.col(POS) % HOLDOUT_EVERY == HOLDOUT_AT) & F.col("price").isNotNull()
-    hidden = bars.withColumn("_held", held).withColumn("_true", F.when(held, F.col("price"))).withColumn(
-        "price", F.when(~held, F.col("price"))
+    hidden = bars.withColumns({"_held": held, "_true": F.when(held, F.col("price"))}).withColumn(
+        "price", F.when(~F.col("_held"), F.col("price"))
     )
-    fills = local_mean_fills(hidden, SERIES, ["price"])
-    scored = hidden.where("_held").join(fills.select(*SERIES, POS, "fill"), [*SERIES, POS], "left")
+    if chunk_rows is None:
+        refilled = series_pass(mark_gaps(hidden, SERIES, ["price"]), SERIES, ["price"])
+        scored = refilled.where("_held").withColumnRenamed("price", "fill")
+    else:
+        fills = local_mean_fills(hidden, SERIES, ["price"])
+        scored = hidden.where("_held").join(fills.select(*SERIES, POS, "fill"), [*SERIES, POS], "left")
     err = F.abs(F.col("fill") - F.col("_true"))
     return scored.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n_held"),

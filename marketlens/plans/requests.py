@@ -9,7 +9,7 @@ with the bucketed as-of lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_of, iso_text
@@ -164,10 +164,8 @@ def approx_top_requested_symbols(spark: SparkSession, base: str, share: float =
     """
     valid = validate_forecast_requests(spark, base).where("valid")
     counts = valid.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_requests"))
-    total = F.sum("est_requests").over(Window.partitionBy())
-    return counts.withColumn("_n", total).where(F.col("est_requests") >= F.col("_n") * share).select(
-        "symbol", "est_requests"
-    )
+    total = counts.select(F.sum("est_requests")).scalar()
+    return counts.where(F.col("est_requests") >= total * share).select("symbol", "est_requests")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

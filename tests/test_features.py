@@ -119,3 +119,24 @@ def test_training_rows_keep_complete_rows(spark):
             z = (x - x.mean()) / sd if sd > 0 else x * 0
             assert max(abs(a - b) for a, b in zip(z, mine[f"z_{f}"])) < 1e-9
         assert list(mine["target_7d"]) == list(g.sort_values("ts")["target_7d"])
+
+
+@pytest.mark.parametrize("chunk_rows", [None, 400])
+def test_imputation_error_check_matches_rules(spark, chunk_rows):
+    base = data_dir("sf0.01")
+    got = P.imputation_error_check(spark, base, chunk_rows).toPandas().set_index(["symbol", "currency"])
+    bars = raw_bars(spark, base)
+    for (sym, cur), g in bars.groupby(["symbol", "currency"]):
+        g = g.sort_values("ts").reset_index(drop=True)
+        price = [None if pd.isna(v) else float(v) for v in g.price]
+        held = [p for p in range(len(price)) if p % 97 == 50 and price[p] is not None]
+        if not held:
+            assert (sym, cur) not in got.index
+            continue
+        hidden = [None if p in held else v for p, v in enumerate(price)]
+        filled = brute.impute(hidden)
+        errs = [abs(filled[p] - price[p]) for p in held if filled[p] is not None]
+        row = got.loc[(sym, cur)]
+        assert row.n_held == len(held)
+        assert row.n_unfilled == len(held) - len(errs)
+        assert abs(row.mae - sum(errs) / len(errs)) < 1e-9 * max(1.0, row.mae)
