@@ -44,16 +44,19 @@ def write_feature_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFr
 
 
 def export_feature_csv(spark: SparkSession, base: str, path: str | None = None,
-                       chunk_rows: int | None = None) -> DataFrame:
-    """Export the recent hourly feature rows with their predicted 7d trend."""
+                       chunk_rows: int | None = None, align: str = "tail") -> DataFrame:
+    """Export the recent hourly feature rows with their predicted 7d trend.
+
+    ``align`` chooses where each call is placed (see ``chart_rows``).
+    """
     target = path or output_path(spark, "feature_csv")
-    return write_feature_csv(spark, chart_rows(spark, base, chunk_rows), target)
+    return write_feature_csv(spark, chart_rows(spark, base, chunk_rows, align), target)
 
 
 def daily_chart(spark: SparkSession, base: str, csv_path: str | None = None,
-                chunk_rows: int | None = None) -> DataFrame:
+                chunk_rows: int | None = None, align: str = "tail") -> DataFrame:
     """Daily chart per series; also writes the hourly rows behind it as CSV."""
-    hourly = export_feature_csv(spark, base, csv_path, chunk_rows).withColumnRenamed("timestamp", "ts")
+    hourly = export_feature_csv(spark, base, csv_path, chunk_rows, align).withColumnRenamed("timestamp", "ts")
     daily = daily_rows(hourly, SERIES, extra_means=("fg_index",), extra_last=("predicted_trend",))
     return daily.select(
         *SERIES, "day",

@@ -328,36 +328,68 @@ def evaluation_report(spark: SparkSession, base: str, chunk_rows: int | None = N
 FORECAST_MODEL = "7d"
 
 
-def forecast_direction(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
+def _latest_complete_rows(feats: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each series' newest feature row with all nine features finite, standardised
+    with the series' training scaling (rows that are not training rows included)."""
+    cond = F.lit(True)
+    for f in FEATURES:
+        cond = cond & finite(F.col(f))
+    newest = feats.where(cond).groupBy(*SERIES).agg(
+        F.max_by(F.struct("ts", *FEATURES), F.col("ts")).alias("_r")
+    ).select(*SERIES, *[F.col(f"_r.{c}").alias(c) for c in ["ts", *FEATURES]])
+    return _z_columns(newest.join(scaling_of(rows), SERIES))
+
+
+def forecast_direction(spark: SparkSession, base: str, chunk_rows: int | None = None,
+                       model_horizon: str | None = FORECAST_MODEL, score_at: str = "last_training_row") -> DataFrame:
     """The forecast entry point for every series and period.
 
-    Every period's call comes from the series' 7d model applied to its last
-    training row; the confidence is that period's rounded CV accuracy.
+    By default every period's call comes from the series' 7d model applied to
+    its last training row, and the confidence is that period's rounded CV
+    accuracy (mean fold accuracy, not a probability).  ``model_horizon=None``
+    answers each period with its own model.  ``score_at="latest_complete"``
+    scores the newest feature row whose nine features are present instead of
+    the last training row, which is 168 rows older than the newest bar.
     """
     from marketlens.functions import iso_text
 
-    rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
-                          "forecast_rows")
-    models = write_and_read(spark, fit_models(by_horizon(rows), fit=True, cross_validate=True), "forecast_models")
-    last = rows.groupBy(*SERIES).agg(F.max_by(F.struct("ts", *Z_FEATURES), F.col("ts")).alias("_r")).select(
-        *SERIES, *[F.col(f"_r.{c}").alias(c) for c in ["ts", *Z_FEATURES]]
-    )
-    m7 = models.where((F.col("horizon") == FORECAST_MODEL) & (F.col("status") == "ok")).select(
-        *SERIES, "coefficients", "intercept"
+    feats = write_and_read(
+        spark, features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows), "forecast_features"
     )
-    calls = last.join(m7, SERIES).select(*SERIES, "ts", (score_expr() > 0).alias("prediction"))
-    conf = models.select(*SERIES, F.col("horizon").alias("period"),
-                         round_half_even("cv_score", 4).alias("confidence"))
-    return calls.join(conf, SERIES).select(*SERIES, "period", "prediction", "confidence",
-                                            iso_text("ts").alias("timestamp"))
-
-
-def chart_rows(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
-    """The last ``m`` feature rows per series with the 7d model's calls placed on them.
-
-    The ``m`` in-sample 7d predictions, in time order, go onto the series'
+    kept = kept_rows(feats)
+    rows = with_folds(standardise_in_place(kept) if chunk_rows is None else standardise(kept, scaling(kept)))
+    rows = write_and_read(spark, rows, "forecast_rows")
+    models = write_and_read(spark, fit_models(by_horizon(rows), fit=True, cross_validate=True), "forecast_models")
+    if score_at == "last_training_row":
+        basis = rows.groupBy(*SERIES).agg(F.max_by(F.struct("ts", *Z_FEATURES), F.col("ts")).alias("_r")).select(
+            *SERIES, *[F.col(f"_r.{c}").alias(c) for c in ["ts", *Z_FEATURES]]
+        )
+    elif score_at == "latest_complete":
+        basis = _latest_complete_rows(feats, rows)
+    else:
+        raise ValueError(f"unknown score_at: {score_at}")
+    ok = models.where(F.col("status") == "ok")
+    periods = models.select(*SERIES, F.col("horizon").alias("period"),
+                            round_half_even("cv_score", 4).alias("confidence"))
+    if model_horizon is None:
+        chosen = ok.select(*SERIES, F.col("horizon").alias("period"), "coefficients", "intercept")
+        calls = basis.join(chosen, SERIES)
+        calls = calls.select(*SERIES, "period", "ts", (score_expr() > 0).alias("prediction"))
+        out = calls.join(periods, [*SERIES, "period"])
+    else:
+        chosen = ok.where(F.col("horizon") == model_horizon).select(*SERIES, "coefficients", "intercept")
+        calls = basis.join(chosen, SERIES).select(*SERIES, "ts", (score_expr() > 0).alias("prediction"))
+        out = calls.join(periods, SERIES)
+    return out.select(*SERIES, "period", "prediction", "confidence", iso_text("ts").alias("timestamp"))
+
+
+def chart_rows(spark: SparkSession, base: str, chunk_rows: int | None = None, align: str = "tail") -> DataFrame:
+    """Feature rows carrying the 7d model's in-sample calls as ``predicted_trend``.
+
+    With ``align="tail"`` the ``m`` calls, in time order, go onto the series'
     last ``m`` feature rows whatever their timestamps (a positional join on
-    ``n - m + rank``).
+    ``n - m + rank``), which stamps a call at the time its horizon ends.
+    With ``align="origin"`` each call stays on the row it was made from.
     """
     feats = write_and_read(
         spark, features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows), "chart_features"
@@ -367,6 +399,11 @@ def chart_rows(spark: SparkSession, base: str, chunk_rows: int | None = None) ->
     long7 = by_horizon(rows).where(F.col("horizon") == FORECAST_MODEL)
     models = fit_models(long7)
     preds = in_sample(long7, models)
+    if align == "origin":
+        placed = feats.select(*FEATURE_COLUMNS).join(preds.select(*SERIES, "ts", "prediction"), [*SERIES, "ts"])
+        return placed.select(*FEATURE_COLUMNS, F.col("prediction").alias("predicted_trend"))
+    if align != "tail":
+        raise ValueError(f"unknown align: {align}")
     ranked = positioned(preds.select(*SERIES, "ts", "prediction")).select(
         *SERIES, F.col(POS).alias("_j"), F.col("n").alias("_m"), "prediction"
     )
