@@ -21,9 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per (series, chunk) window task.  Series shorter than this are
-# evaluated whole, so the halo machinery costs nothing for them.
-DEFAULT_CHUNK_ROWS = 1 << 20
+# Rows per (series, chunk) window group.  Small enough that one long series
+# spreads over many tasks, large enough that the halo (at most 320 rows of
+# history) adds only a few percent; shorter series are one chunk.
+DEFAULT_CHUNK_ROWS = 1 << 13
 
 POS = "pos"
 CHUNK = "_chunk"
