@@ -93,3 +93,34 @@ SELECT symbol, currency, horizon, model_id, trained_at, n_versions FROM (
          count(*) OVER (PARTITION BY symbol, currency, horizon) AS n_versions
   FROM direction_models
 ) WHERE r = 1"""
+
+
+def registry_backtest(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
+    """Hit rate of every registry model on the feature rows after it was trained.
+
+    Each model scores every complete feature row of its series stamped after
+    its ``trained_at`` whose future price at the model's horizon is known;
+    the row's realised direction is the up/down label of that horizon.  This
+    measures a stored model on all later bars, where the served-forecast
+    accuracy only sees the bars forecasts were issued for.  The join pairs a
+    series' rows with that series' few model versions only.
+    """
+    from marketlens.operators.indicators import HORIZONS
+    from marketlens.plans.training import features_with_future
+
+    feats = scorable(features_with_future(load_clean_bars(spark, base), chunk_rows=chunk_rows))
+    label = F.lit(None).cast("int")
+    known = F.lit(False)
+    for h in HORIZONS:
+        label = F.when(F.col("horizon") == h, F.col(f"target_{h}")).otherwise(label)
+        known = F.when(F.col("horizon") == h, F.col(f"price_{h}").isNotNull()).otherwise(known)
+    models = read_table(spark, base, "direction_models")
+    scored = feats.join(models, SERIES).where((F.col("ts") > F.col("trained_at")) & known)
+    scored = scored.select("model_id", *MODEL_KEY, "trained_at", "ts", label.alias("label"),
+                           F.when(registry_score() > 0, 1).otherwise(0).alias("prediction"))
+    return scored.groupBy("model_id", *MODEL_KEY, "trained_at").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("n_hits"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    ).withColumn("accuracy", F.col("n_hits") / F.col("n_scored"))
