@@ -5,12 +5,17 @@ split by further partition columns.  Writing a batch is an overwrite of that
 folder, so a batch replayed after a failure (Structured Streaming replays the
 last uncommitted batch with the same id) replaces its own output and nothing
 is counted twice.  The keyed table is the log reduced to the newest version
-of every key, which is also how a compaction would rewrite it.
+of every key.
+
+Every ``compact_every`` batches the reduced table is written as a snapshot
+(``_snapshot/batch=<id>``, hidden from the batch listing).  Reads then take
+the newest snapshot plus the batch folders after it, found by partition
+pruning, so the work of a read stays bounded as the stream runs on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,33 +25,93 @@ BATCH = "batch"
 # Hash buckets that spread series over log partitions so a micro-batch reads
 # back only the partitions of the series it touched.
 BUCKETS = 64
+COMPACT_EVERY = 16
 
 
 def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def newest_by_batch(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reducer keeping the version from the latest batch of every key."""
+
+    def reduce(df: DataFrame) -> DataFrame:
+        cols = [c for c in df.columns if c not in keys and c != BATCH]
+        return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_v")).select(
+            *keys, *[F.col(f"_v.{c}").alias(c) for c in cols]
+        )
+
+    return reduce
+
+
 class VersionLog:
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (),
+                 reducer: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.reducer = reducer
+        self.compact_every = compact_every
+
+    def _try_read(self, path: str, base: str | None = None) -> DataFrame | None:
+        try:
+            reader = self.spark.read
+            if base:
+                reader = reader.option("basePath", base)
+            return reader.parquet(path)
+        except AnalysisException:
+            return None
+
+    def _snapshot_id(self, max_batch: int | None) -> int | None:
+        ids = self._try_read(f"{self.path}/_snapshot_ids")
+        if ids is None:
+            return None
+        if max_batch is not None:
+            ids = ids.where(F.col(BATCH) <= max_batch)
+        return ids.agg(F.max(BATCH)).first()[0]
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        if self.reducer is not None and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(int(batch_id))
+
+    def compact(self, batch_id: int) -> None:
+        """Write the reduced table as of ``batch_id`` as a snapshot (idempotent)."""
+        current = self.read(batch_id)
+        if current is None:
+            return
+        reduced = self.reducer(current)
+        writer = reduced.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/_snapshot/{BATCH}={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], f"{BATCH} bigint").write.mode("append").parquet(
+            f"{self.path}/_snapshot_ids"
+        )
 
     def read(self, max_batch: int | None = None) -> DataFrame | None:
-        """All versions written so far (``batch`` column included), or None."""
-        try:
-            df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return None
-        if max_batch is not None:
-            df = df.where(F.col(BATCH) <= max_batch)
-        return df
+        """Versions as of ``max_batch`` (``batch`` column included), or None.
+
+        The newest snapshot stands for every batch up to it.
+        """
+        batches = self._try_read(self.path, self.path)
+        snap_id = self._snapshot_id(max_batch)
+        snap = None
+        if snap_id is not None:
+            snap = self._try_read(f"{self.path}/_snapshot/{BATCH}={snap_id}")
+            if snap is not None:
+                snap = snap.withColumn(BATCH, F.lit(snap_id).cast("int"))
+        if batches is not None:
+            if max_batch is not None:
+                batches = batches.where(F.col(BATCH) <= max_batch)
+            if snap is not None:
+                batches = batches.where(F.col(BATCH) > snap_id)
+                return batches.unionByName(snap.select(*batches.columns))
+            return batches
+        return snap
 
     def latest(self, keys: Sequence[str], max_batch: int | None = None, where: Column | None = None) -> DataFrame | None:
         """The newest version (largest batch) of every key."""
@@ -55,7 +120,4 @@ class VersionLog:
             return None
         if where is not None:
             df = df.where(where)
-        cols = [c for c in df.columns if c not in keys and c != BATCH]
-        return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_v")).select(
-            *keys, *[F.col(f"_v.{c}").alias(c) for c in cols]
-        )
+        return newest_by_batch(keys)(df)
