@@ -12,15 +12,25 @@ holds an earlier gap depends on that gap's fill.  Because ``lo`` never
 decreases, gaps split into independent *chains*: a new chain starts when the
 previous gap lies before the current gap's ``lo``.
 
-Execution:
+Execution, whole-series layout (bounded series such as bars,
+:func:`mark_gaps` and :func:`replay_chains`):
+
+* window terms over the 19 rows on either side tell whether a gap chains to
+  a neighbour; a gap that forms a chain on its own, the usual case, takes
+  the native window average over its frame;
+* gaps of longer chains are replayed in order inside the grouped pandas
+  pass that also computes the EMA, on the same partitioning.
+
+Execution, chunked layout (:func:`local_mean_fills`, series too long for one
+task):
 
 * gaps of all measures are stacked into one long table and numbered into
   chains per ``(series, measure)``;
 * each chain's frame ``lo(first gap)..hi(last gap)`` is joined to the rows
   by position (an equi-join, so no series lands in one task);
-* a one-gap chain, the usual case, is an ordinary average over its frame;
-* a longer chain is replayed in order by a small pandas function grouped by
-  chain, so group size follows the chain, not the series.
+* one-gap chains are averaged over their frame; longer chains are replayed
+  by a small pandas function grouped by chain, so group size follows the
+  chain, not the series.
 """
 
 from __future__ import annotations

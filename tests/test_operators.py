@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions import clip, fear_greed, iso_text, round_half_even
 from marketlens.operators.imputation import impute_local_mean, mask_values
