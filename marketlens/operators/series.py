@@ -1,17 +1,23 @@
-"""Positions and chunked row-count windows for long series.
+"""Positions and row-count windows, in two layouts.
 
 Every indicator in this package counts rows, not time: "the last 24 rows",
-"168 rows ahead".  A plain ``Window.partitionBy(series)`` puts a whole series
-into one task, which does not survive one very busy series.  The helpers
-here split a series into chunks of ``chunk_rows`` consecutive rows and copy a
-halo of neighbouring rows into each chunk, so a window that looks ``back``
-rows behind and ``ahead`` rows in front can be evaluated per
-``(series, chunk)`` and then filtered to the chunk's own rows.
-
-Positions themselves are derived without a per-series sort: rows are counted
-per ``(series, bucket)`` for a coarse time bucket, a running sum over that
-small table gives each bucket's offset, and rows are ranked within their
-bucket only.
+"168 rows ahead".
+
+*Whole-series layout* (:func:`number_rows`, :func:`series_window`): for
+series whose length is bounded, such as bars on a fixed hourly calendar, a
+series is one window partition; hashing once by the series key serves every
+later window, aggregate and grouped step.
+
+*Chunked layout* (:func:`locate`, :func:`with_halo`, :func:`chunk_window`,
+:func:`forward_fill`): a plain ``Window.partitionBy(series)`` puts a whole
+series into one task, which does not survive one very busy tick series.
+Positions are derived without a per-series sort (rows are counted per
+``(series, bucket)`` for a coarse time bucket, a running sum over that small
+table gives each bucket's offset, and rows are ranked within their bucket
+only); the series is then cut into chunks of ``chunk_rows`` rows, and a halo
+of neighbouring rows is copied into each chunk, so a window that looks
+``back`` rows behind and ``ahead`` rows in front can be evaluated per
+``(series, chunk)`` and filtered to the chunk's own rows.
 """
 
 from __future__ import annotations

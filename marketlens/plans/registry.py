@@ -58,9 +58,38 @@ def scorable(feats: DataFrame) -> DataFrame:
     return feats.where(cond)
 
 
+def in_feature_order(models: DataFrame) -> DataFrame:
+    """Registry rows with means, scales and coefficients reordered to ``FEATURES``.
+
+    The lookup by feature name runs once per model on the small registry, so
+    scoring a feature row needs only fixed array positions.
+    """
+    def ordered(col: str):
+        return F.array(*[
+            F.element_at(F.col(col), F.array_position(F.col("feature_names"), F.lit(f)).cast("int"))
+            for f in FEATURES
+        ])
+
+    return models.withColumns({
+        "feature_means": ordered("feature_means"),
+        "feature_scales": ordered("feature_scales"),
+        "coefficients": ordered("coefficients"),
+        "feature_names": F.array(*[F.lit(f) for f in FEATURES]),
+    })
+
+
+def ordered_score() -> Column:
+    """Score of a feature row under a registry row already in ``FEATURES`` order."""
+    total = F.col("intercept")
+    for i, f in enumerate(FEATURES, start=1):
+        z = (F.col(f) - F.element_at("feature_means", i)) / F.element_at("feature_scales", i)
+        total = total + F.element_at("coefficients", i) * z
+    return total
+
+
 def predictions(feats: DataFrame, models: DataFrame) -> DataFrame:
-    joined = scorable(feats).join(models, SERIES)
-    score = registry_score()
+    joined = scorable(feats).join(in_feature_order(models), SERIES)
+    score = ordered_score()
     return joined.select(
         *SERIES, "ts", "horizon", "model_id", score.alias("score"),
     ).select(

@@ -1,0 +1 @@
+"""Incremental versions of the ingest and scoring jobs on Structured Streaming."""
