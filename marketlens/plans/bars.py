@@ -7,7 +7,7 @@ hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_of, hour_of, round_half_even
@@ -80,8 +80,7 @@ def select_lookback(spark: SparkSession, base: str, symbols: list[str] | None =
     bars = clean_bars(raw).drop("versions")
     window = F.expr(f"make_dt_interval({int(days)})")
     if as_of is None:
-        latest = bars.groupBy(*SERIES).agg(F.max("ts").alias("_as_of"))
-        bars = bars.join(latest, SERIES)
+        bars = bars.withColumn("_as_of", F.max("ts").over(Window.partitionBy(*SERIES)))
         upper = F.col("_as_of")
     else:
         upper = F.lit(as_of).cast("timestamp")
