@@ -140,3 +140,32 @@ def test_imputation_error_check_matches_rules(spark, chunk_rows):
         assert row.n_held == len(held)
         assert row.n_unfilled == len(held) - len(errs)
         assert abs(row.mae - sum(errs) / len(errs)) < 1e-9 * max(1.0, row.mae)
+
+
+def test_features_do_not_depend_on_partitioning_or_order(spark):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.01")
+    bars = P.load_clean_bars(spark, base)
+    a = P.feature_rows(bars).select(*P.FEATURE_COLUMNS).toPandas()
+    shuffled = bars.repartition(13).orderBy(F.rand(5))
+    b = P.feature_rows(shuffled).select(*P.FEATURE_COLUMNS).toPandas()
+    compare(a, b, ["symbol", "currency", "ts"], COLS)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_mask_share_within_tolerance(spark, name):
+    import math
+
+    got = P.mask_measures(spark, data_dir(name), prob=0.005, seed=11).toPandas()
+    bars = raw_bars(spark, data_dir(name))
+    merged = got.merge(bars, on=["symbol", "currency", "ts"], suffixes=("", "_in"))
+    for m in ("price", "volume", "market_cap"):
+        present = merged[f"{m}_in"].notna()
+        n = int(present.sum())
+        share = merged.loc[present, f"masked_{m}"].mean()
+        assert abs(share - 0.005) <= 4 * math.sqrt(0.005 * 0.995 / n)
+        assert not merged.loc[~present, f"masked_{m}"].any()
+        assert merged.loc[merged[f"masked_{m}"], m].isna().all()
+        kept = present & ~merged[f"masked_{m}"]
+        assert (merged.loc[kept, m] == merged.loc[kept, f"{m}_in"]).all()
