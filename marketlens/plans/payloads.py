@@ -31,9 +31,9 @@ def payload_validation_report(spark: SparkSession, base: str) -> DataFrame:
         return F.when(F.col("status").isin("ok", "missing_series") & F.col(c).isNotNull(), F.size(c)).cast("int")
 
     nulls = sum(
-        (F.size(F.filter(F.col(f"_p.{k}"), lambda p: p[1].isNull())) for k in SERIES_KEYS), F.lit(0)
+        (F.size(F.filter(F.col(f"_p.{k}"), lambda p: F.get(p, 1).isNull())) for k in SERIES_KEYS), F.lit(0)
     )
-    stamp_sets = [F.array_distinct(F.transform(F.col(f"_p.{k}"), lambda p: p[0])) for k in SERIES_KEYS]
+    stamp_sets = [F.array_distinct(F.transform(F.col(f"_p.{k}"), lambda p: F.get(p, 0))) for k in SERIES_KEYS]
     common = F.size(F.array_intersect(F.array_intersect(stamp_sets[0], stamp_sets[1]), stamp_sets[2]))
     report = parsed.select(
         "payload_id", "symbol", "status",

@@ -44,9 +44,10 @@ def registry_score(model: str | None = None) -> Column:
 
     total = m("intercept")
     for f in FEATURES:
-        idx = F.array_position(m("feature_names"), F.lit(f)).cast("int")
-        z = (F.col(f) - F.element_at(m("feature_means"), idx)) / F.element_at(m("feature_scales"), idx)
-        total = total + F.element_at(m("coefficients"), idx) * z
+        # 0-based position of the feature; -1 (absent) reads as NULL.
+        idx = F.array_position(m("feature_names"), F.lit(f)).cast("int") - 1
+        z = (F.col(f) - F.get(m("feature_means"), idx)) / F.get(m("feature_scales"), idx)
+        total = total + F.get(m("coefficients"), idx) * z
     return total
 
 
@@ -66,7 +67,7 @@ def in_feature_order(models: DataFrame) -> DataFrame:
     """
     def ordered(col: str):
         return F.array(*[
-            F.element_at(F.col(col), F.array_position(F.col("feature_names"), F.lit(f)).cast("int"))
+            F.get(F.col(col), F.array_position(F.col("feature_names"), F.lit(f)).cast("int") - 1)
             for f in FEATURES
         ])
 

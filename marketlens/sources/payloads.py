@@ -42,7 +42,10 @@ def parse(payloads: DataFrame) -> DataFrame:
 
 def _pair_struct(metric: str):
     def build(p: Column, i: Column) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), i.alias("pos"), p[0].alias("t"), p[1].alias("value"))
+        # get() returns NULL for a pair shorter than two elements instead of
+        # failing the job under ANSI mode.
+        return F.struct(F.lit(metric).alias("metric"), i.alias("pos"), F.get(p, 0).alias("t"),
+                        F.get(p, 1).alias("value"))
 
     return build
 

@@ -210,3 +210,15 @@ def test_chart_answers_are_point_in_time(spark):
             assert row.predicted_trend == int(score > 0)
             checked += 1
     assert checked > 0
+
+
+def test_short_pairs_do_not_fail_parsing(spark):
+    from marketlens.sources.payloads import pairs, parse
+
+    # Made-up payloads for the test: one pair lacks its value, one is empty.
+    rows = [(1, 1, "abc", "usd", 60, None,
+             '{"prices": [[1000], [2000, 2.5], []], "total_volumes": [[2000, 1.0]], "market_caps": [[2000, 9.0]]}')]
+    raw = spark.createDataFrame(rows, "payload_id bigint, asset_id bigint, symbol string, currency string, days int, "
+                                      "fetched_at timestamp, payload string")
+    got = sorted((r.metric, r.pos, r.epoch_ms, r.value) for r in pairs(parse(raw), ["payload_id"]).collect())
+    assert ("price", 0, 1000, None) in got and ("price", 1, 2000, 2.5) in got and ("price", 2, None, None) in got
