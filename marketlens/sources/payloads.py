@@ -63,7 +63,7 @@ def pairs(parsed: DataFrame, cols: list[str]) -> DataFrame:
         for k, m in SERIES_KEYS.items()
     ]))
     return parsed.select(*cols, F.explode(tagged).alias("_e")).select(
-        *cols, "_e.metric", "_e.pos", F.col("_e.t").cast("long").alias("epoch_ms"), "_e.value"
+        *cols, "_e.metric", "_e.pos", F.col("_e.t").try_cast("long").alias("epoch_ms"), "_e.value"
     )
 
 
