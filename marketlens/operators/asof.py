@@ -41,6 +41,9 @@ def asof_latest(
     The match is the right row with equal ``keys`` and the largest
     ``(right_time, *tiebreak)`` such that ``right_time <= left_time``.  The
     struct has ``right_time``, the ``tiebreak`` columns and ``right_cols``.
+
+    ``right`` is read twice (bucket tails and the per-bucket scan); pass a
+    table or a cheap plan rather than an expensive derived one.
     """
     keys = list(keys)
     fields = [right_time, *tiebreak, *[c for c in right_cols if c != right_time and c not in tiebreak]]
