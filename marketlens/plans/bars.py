@@ -36,7 +36,7 @@ def merge_bar_loads(spark: SparkSession, base: str, target: str | None = None) -
     state = spark.read.parquet(target) if target else None
     merged = upsert_bar_load(state, load)
     path = output_path(spark, "clean_bar_state")
-    merged.write.mode("overwrite").parquet(path)
+    merged.sortWithinPartitions(*SERIES, "ts").write.mode("overwrite").parquet(path)
     return state_to_bars(spark.read.parquet(path))
 
 

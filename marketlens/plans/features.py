@@ -59,13 +59,18 @@ def load_clean_bars(spark: SparkSession, base: str) -> DataFrame:
     return clean_bars(read_table(spark, base, "hourly_bars"))
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                   sort_by: list[str] | None = None) -> DataFrame:
     """Write a result table under the shared root and return it read back.
 
     Reading back cuts the lineage, so later actions on the result reuse the
-    written files instead of recomputing the plan.
+    written files instead of recomputing the plan.  ``sort_by`` sorts rows
+    within each task's output (no shuffle), so Parquet min/max statistics let
+    readers that filter on those columns skip row groups.
     """
     path = output_path(spark, name)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -76,7 +81,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by:
 def build_feature_table(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Write and return the feature table of every clean bar."""
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*FEATURE_COLUMNS)
-    return write_and_read(spark, feats, "feature_table")
+    return write_and_read(spark, feats, "feature_table", sort_by=[*SERIES, "ts"])
 
 
 def latest_per_series(df: DataFrame, keys=SERIES, order: str = "ts") -> DataFrame:

@@ -113,7 +113,7 @@ TRAINING_COLUMNS = ["symbol", "currency", "ts", *FUTURE, *TARGETS, *Z_FEATURES]
 def build_training_set(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Write and return the standardised training table."""
     rows = training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*TRAINING_COLUMNS)
-    return write_and_read(spark, rows, "training_set")
+    return write_and_read(spark, rows, "training_set", sort_by=[*SERIES, "ts"])
 
 
 def future_prices_labels(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
@@ -238,7 +238,8 @@ def train_horizons(spark: SparkSession, base: str, chunk_rows: int | None = None
     """Cross-validate and fit every horizon's classifier; write the model table."""
     rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
                           "model_rows")
-    return write_and_read(spark, model_table(by_horizon(rows), scaling_of(rows)), "model_table")
+    return write_and_read(spark, model_table(by_horizon(rows), scaling_of(rows)), "model_table",
+                          sort_by=[*SERIES, "horizon"])
 
 
 def in_sample(long_rows: DataFrame, models: DataFrame) -> DataFrame:
