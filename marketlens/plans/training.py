@@ -161,9 +161,8 @@ def assign_folds(spark: SparkSession, base: str, seed: int = FOLD_SEED, chunk_ro
     return with_folds(rows, seed=seed).select(*SERIES, "ts", "fold")
 
 
-def by_horizon(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def by_horizon(rows: DataFrame) -> DataFrame:
     """Unpivot the three labels to ``(horizon, label)`` rows."""
-    extra = extra or []
     keep = [c for c in rows.columns if c not in TARGETS and c not in FUTURE]
     return rows.select(
         *keep,
