@@ -142,3 +142,18 @@ def test_registry_scoring(spark, feats):
         last = latest[(latest.symbol == m.symbol) & (latest.currency == m.currency) & (latest.horizon == m.horizon)]
         assert last.basis_ts.iloc[0] == g.ts.iloc[-1] and bool(last.prediction.iloc[0]) == bool(score[-1] > 0)
     assert len(got) == n_expected > 0
+
+
+def test_pack_series_lists_daily_values(spark):
+    from marketlens.plans import bars
+
+    base = data_dir("odd")
+    daily = bars.daily_bars(spark, base).toPandas()
+    got = bars.pack_series(spark, base).toPandas().set_index(KEYS)
+    assert len(got) == daily.groupby(KEYS).ngroups
+    for key, g in daily.groupby(KEYS):
+        g = g.sort_values("day")
+        row = got.loc[key]
+        assert list(row.days) == list(g.day) and row.n_days == len(g)
+        for col, src in (("prices", "price"), ("volumes", "volume"), ("market_caps", "market_cap")):
+            assert [None if pd.isna(v) else v for v in row[col]] == [round2(v) for v in g[src]]
