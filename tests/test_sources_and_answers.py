@@ -222,3 +222,35 @@ def test_short_pairs_do_not_fail_parsing(spark):
                                       "fetched_at timestamp, payload string")
     got = sorted((r.metric, r.pos, r.epoch_ms, r.value) for r in pairs(parse(raw), ["payload_id"]).collect())
     assert ("price", 0, 1000, None) in got and ("price", 1, 2000, 2.5) in got and ("price", 2, None, None) in got
+
+
+def test_forecast_answers_match_point_in_time_scan(spark):
+    from marketlens.operators.logistic import FEATURES
+
+    base = data_dir("sf0.01")
+    got = requests.answer_forecast_requests(spark, base).toPandas().set_index("request_id")
+    feats = features.feature_rows(features.load_clean_bars(spark, base)).toPandas()
+    ok = feats[FEATURES].apply(lambda x: np.isfinite(x.astype(float)).all(), axis=1)
+    feats = feats[ok]
+    models = read_table(spark, base, "direction_models").toPandas()
+    valid = requests.validate_forecast_requests(spark, base).toPandas()
+    valid = valid[valid.valid & (valid.route == "predict")]
+    assert len(got) == len(valid)
+    answered = 0
+    for r in valid.itertuples():
+        row = got.loc[r.request_id]
+        cand = models[(models.symbol == r.symbol) & (models.currency == r.currency) & (models.horizon == r.period)
+                      & (models.trained_at <= r.requested_at)]
+        rows = feats[(feats.symbol == r.symbol) & (feats.currency == r.currency) & (feats.ts <= r.requested_at)]
+        if cand.empty or rows.empty:
+            assert pd.isna(row.model_id) and pd.isna(row.basis_ts) and pd.isna(row.score)
+            continue
+        m = cand.sort_values(["trained_at", "model_id"]).iloc[-1]
+        b = rows.sort_values("ts").iloc[-1]
+        idx = {f: i for i, f in enumerate(m.feature_names)}
+        score = m.intercept + sum(m.coefficients[idx[f]] * (b[f] - m.feature_means[idx[f]]) / m.feature_scales[idx[f]]
+                                  for f in FEATURES)
+        assert row.model_id == m.model_id and row.basis_ts == b.ts
+        assert abs(row.score - score) <= 1e-9 * max(1.0, abs(score)) and row.prediction == (score > 0)
+        answered += 1
+    assert answered > 0
