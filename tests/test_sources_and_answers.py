@@ -254,3 +254,44 @@ def test_forecast_answers_match_point_in_time_scan(spark):
         assert abs(row.score - score) <= 1e-9 * max(1.0, abs(score)) and row.prediction == (score > 0)
         answered += 1
     assert answered > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parsed_pairs_match_json(spark, folder):
+    base = data_dir(folder)
+    raw = read_table(spark, base, "market_payloads").toPandas().drop_duplicates("payload_id")
+    got = payloads.parse_market_payloads(spark, base).toPandas()
+    want = []
+    names = {"prices": "price", "total_volumes": "volume", "market_caps": "market_cap"}
+    for r in raw.itertuples():
+        try:
+            obj = json.loads(r.payload) if r.payload is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+        for k, metric in names.items():
+            if isinstance(obj.get(k), list):
+                for i, p in enumerate(obj[k]):
+                    want.append((r.payload_id, metric, i, int(p[0]), None if p[1] is None else float(p[1])))
+    mine = sorted((r.payload_id, r.metric, r.pos, r.epoch_ms, None if pd.isna(r.value) else r.value)
+                  for r in got.itertuples())
+    assert mine == sorted(want)
+
+
+def test_event_training_summary(spark):
+    base = data_dir("sf0.01")
+    got = events.events_training_summary(spark, base).toPandas().set_index("symbol")
+    bars = events.events_hourly_bars(spark, base).toPandas()
+    cols = ["price", "volume", "market_cap", "ema_14", "rsi_14", "pct_price", "pct_volume", "volatility",
+            "volatility_pct", "fg_index", "price_1h", "price_1d", "price_7d"]
+    for sym, g in bars.groupby("symbol"):
+        f = brute.features(g.sort_values("ts"))
+        keep = f[cols].apply(lambda x: all(v is not None and np.isfinite(float(v)) for v in x), axis=1)
+        kept = f[keep]
+        row = got.loc[sym]
+        assert row.n_bars == len(g) and row.n_training_rows == len(kept)
+        if len(kept):
+            assert abs(row.up_7d - kept.target_7d.mean()) < 1e-12
+        else:
+            assert pd.isna(row.up_7d)
