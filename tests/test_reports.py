@@ -157,3 +157,17 @@ def test_pack_series_lists_daily_values(spark):
         assert list(row.days) == list(g.day) and row.n_days == len(g)
         for col, src in (("prices", "price"), ("volumes", "volume"), ("market_caps", "market_cap")):
             assert [None if pd.isna(v) else v for v in row[col]] == [round2(v) for v in g[src]]
+
+
+def test_volatility_median_within_rank_tolerance(spark, feats):
+    import math
+
+    got = features.approx_volatility_median_by_day(spark, data_dir("sf0.01")).toPandas()
+    vals = feats[np.isfinite(feats.volatility_pct.astype(float))]
+    groups = {d: np.sort(g.volatility_pct.to_numpy(float)) for d, g in vals.groupby("day")}
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        v = groups[r.day]
+        assert r.n == len(v)
+        ranks = np.flatnonzero(v == r.median_vol) + 1
+        assert ranks.size and np.min(np.abs(ranks - math.ceil(0.5 * len(v)))) <= 0.01 * len(v) + 1e-9
