@@ -93,7 +93,9 @@ def _window_columns(w, price: str, horizons: dict[str, int]) -> list:
     g = F.avg("_gain").over(rsi_frame)
     lo = F.avg("_loss").over(rsi_frame)
     return [
-        F.when((F.col(POS) >= RSI_WINDOW - 1) & (g + lo != 0), g * 100.0 / (g + lo)).alias("rsi_14"),
+        # G / (G + L) is at most 1 in floating point, so the index stays
+        # within 0..100 exactly.
+        F.when((F.col(POS) >= RSI_WINDOW - 1) & (g + lo != 0), F.lit(100.0) * (g / (g + lo))).alias("rsi_14"),
         pct_change_expr(F.col("_f_price"), F.lag("_f_price", 1).over(w)).alias("pct_price"),
         pct_change_expr(F.col("_f_volume"), F.lag("_f_volume", 1).over(w)).alias("pct_volume"),
         F.when(F.count(x).over(vol_frame) == VOL_WINDOW, F.stddev_samp(x).over(vol_frame)).alias("volatility"),

@@ -255,7 +255,7 @@ a AS (
   SELECT *, avg(gain) OVER f AS ag, avg(loss) OVER f AS al FROM g
   WINDOW f AS (PARTITION BY symbol, currency ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
 )
-SELECT symbol, currency, ts, price, CASE WHEN p >= 13 AND ag + al <> 0 THEN ag * 100 / (ag + al) END AS rsi_14 FROM a"""
+SELECT symbol, currency, ts, price, CASE WHEN p >= 13 AND ag + al <> 0 THEN 100.0 * (ag / (ag + al)) END AS rsi_14 FROM a"""
 
 PCT_CHANGE_SQL = f"""{_SERIES_ROWS},
 f AS (

@@ -69,7 +69,7 @@ def rsi(x: list[float | None]) -> list[float | None]:
             continue
         g = sum(gain[t - 13 : t + 1]) / 14
         lo = sum(loss[t - 13 : t + 1]) / 14
-        out.append(None if g + lo == 0 else 100 * g / (g + lo))
+        out.append(None if g + lo == 0 else 100 * (g / (g + lo)))
     return out
 
 
