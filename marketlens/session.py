@@ -3,11 +3,13 @@
 All calendar logic (hour and day buckets, ISO text) is defined in UTC, so
 jobs pin the session time zone to UTC.  Tables a job must write go under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), which every
-executor can reach; the library never falls back to a machine-local folder.
+executor can reach.  Only a local master, which has a single machine, gets a
+scratch folder when none is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
