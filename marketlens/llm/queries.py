@@ -35,8 +35,11 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Per document the secrets found: counts and a digest of the strong ones, and where all of them stand."""
     found = credentials.credential_spans(read_table(spark, tables, "documents"))
     strong = F.filter("spans", lambda s: s["strong"])
-    counts = [F.size(F.filter(strong, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in credentials.STRONG]
-    return found.select("doc_id", *counts, _sha256(credentials.span_text(strong)).alias("base_sha256"), credentials.span_text(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(strong, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, credentials.STRONG), _sha256(credentials.span_text(strong)).alias("base_sha256"), credentials.span_text(F.col("spans")).alias("spans"))
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
