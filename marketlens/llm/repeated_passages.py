@@ -59,29 +59,37 @@ def _contexts(words: Words) -> tuple[np.ndarray, ...]:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, words in slices(batches):
-        text, key, _, first, _ = _contexts(words)
+        text, key, _, first, count = _contexts(words)
         yield pa.record_batch({
-            "key": pa.array(key.view(np.int64)), "place": pa.array((first - words.first[text]).astype(np.int32)),
-            "row": part.column("row").take(pa.array(text)),
+            "key": pa.array(key.view(np.int64)),
+            "whole": pa.array(words.window_hashes(first, count + WINDOW_WORDS - 1).view(np.int64)),
+            "place": pa.array((first - words.first[text]).astype(np.int32)),
+            "doc": part.column("doc").take(pa.array(text)),
         })
 
 
+def _listed(part: pa.RecordBatch, words: Words, column: str) -> np.ndarray:
+    """The word numbers that the lists of places in ``column`` name."""
+    places = part.column(column)
+    of_text = np.repeat(np.arange(part.num_rows), np.diff(places.offsets.to_numpy()))
+    return places.flatten().to_numpy() + words.first[of_text]
+
+
 def _repeated_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, words in slices(batches):
         text, key, _, first, count = _contexts(words)
-        places = part.column("places").combine_chunks() if isinstance(part.column("places"), pa.ChunkedArray) else part.column("places")
-        of_text = np.repeat(np.arange(part.num_rows), np.diff(places.offsets.to_numpy()))
-        wanted = np.isin(first, places.flatten().to_numpy() + words.first[of_text])
+        wanted = np.isin(first, _listed(part, words, "places"))
         text, key, first, count = text[wanted], key[wanted], first[wanted], count[wanted]
-        each = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        singles = np.where(np.isin(first, _listed(part, words, "varied")), count, 0)
+        each = np.repeat(first - (np.cumsum(singles) - singles), singles) + np.arange(singles.sum())
         rows = pa.array(text)
         yield pa.record_batch({
             "key": pa.array(key.view(np.int64)),
             "whole": pa.array(words.window_hashes(first, count + WINDOW_WORDS - 1).view(np.int64)),
             "doc": part.column("doc").take(rows), "node": part.column("node").take(rows),
-            "start": pa.array((first - words.first[text]).astype(np.int32)),
+            "start": pa.array((first - words.first[text]).astype(np.int32)), "count": pa.array(count.astype(np.int32)),
             "windows": pa.ListArray.from_arrays(
-                np.append(0, np.cumsum(count)).astype(np.int32),
+                np.append(0, np.cumsum(singles)).astype(np.int32),
                 pa.array(words.window_hashes(each, WINDOW_WORDS).view(np.int64))),
         })
 
@@ -106,8 +114,38 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` also occur at an earlier ``at``, and the first place of every key."""
-    firsts = rows.groupBy(*keys).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows"))
-    return rows.join(firsts.filter("rows > 1"), keys).filter("at <> first"), firsts
+    firsts = stored(rows.groupBy(*keys).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows")), "passage_firsts")
+    return stored(rows.join(firsts.filter("rows > 1"), keys).filter("at <> first").select("at.*", "count"), "passage_copies"), firsts
+
+
+def _places(keyed: DataFrame) -> DataFrame:
+    """Where each document has contexts whose key sequence is repeated, and which of these have several contexts."""
+    keys = stored(keyed.select("text", "doc").mapInArrow(_keys, "key long, whole long, place int, doc long"), "passage_keys")
+    repeated = (
+        keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        .filter("rows > 1").select("key", (F.col("low") != F.col("high")).alias("several")))
+    return keys.select("key", "place", "doc").join(repeated, "key").groupBy("doc").agg(
+        F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("several"), F.col("place"))).alias("varied"))
+
+
+def _repeated_windows(keyed: DataFrame) -> DataFrame:
+    """For each document the windows that also start earlier: ``starts`` and ``counts`` of consecutive ones."""
+    contexts = stored(
+        keyed.join(stored(_places(keyed), "passage_places"), "doc").select("doc", "node", "text", "places", "varied")
+        .mapInArrow(_repeated_contexts, "key long, whole long, doc long, node int, start int, count int, windows array<long>"),
+        "passage_contexts")
+    at = F.struct("doc", "node", "start").alias("at")
+    copies, firsts = _later(contexts.select("key", "whole", at, "count"), ["key", "whole"])
+    single = stored(
+        contexts.filter("size(windows) > 0").select("key", "whole", at, "windows").join(firsts, ["key", "whole"])
+        .filter("at = first").select("key", "at", F.posexplode("windows").alias("i", "window")).distinct()
+        .select("key", "window", F.struct("at.doc", "at.node", (F.col("at.start") + F.col("i")).alias("start")).alias("at"), F.lit(1).alias("count")),
+        "passage_windows")
+    windows, _ = _later(single, ["key", "window"])
+    return (
+        copies.unionByName(windows)
+        .groupBy("doc", "node").agg(F.collect_list(F.struct("start", "count")).alias("gone"))
+        .select("doc", "node", F.col("gone.start").alias("starts"), F.col("gone.count").alias("counts")))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -117,34 +155,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     that repeat both ``doc_id`` and text are one document, written as often as
     it was read; rows that share only the ``doc_id`` are ordered by a hash of
     the text.  Other columns are ignored.
+
+    Each step is written before the next one starts, so the disk holds the
+    shuffle files of one step at a time.
     """
     keyed = docs.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64("text").alias("node"))
-    row = F.xxhash64("doc", "node")
-
-    keys = stored(
-        keyed.select("text", row.alias("row")).mapInArrow(_keys, "key long, place int, row long"), "passage_keys")
-    repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("key")
-    places = keys.join(repeated, "key").groupBy("row").agg(F.collect_set("place").alias("places"))
-    contexts = stored(
-        keyed.withColumn("row", row).join(places, "row").select("doc", "node", "text", "places")
-        .mapInArrow(_repeated_contexts, "key long, whole long, doc long, node long, start int, windows array<long>")
-        , "passage_contexts")
-
-    at = F.struct("doc", "node", "start").alias("at")
-    copies, firsts = _later(contexts.select("key", "whole", at, F.size("windows").alias("count")), ["key", "whole"])
-    varied = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1").select("key")
-    single = (
-        firsts.join(varied, "key").select("key", "whole", "first.*").distinct()
-        .join(contexts, ["key", "whole", "doc", "node", "start"])
-        .select("key", "doc", "node", "start", F.posexplode("windows").alias("i", "window"))
-        .select("key", "window", F.struct("doc", "node", (F.col("start") + F.col("i")).alias("start")).alias("at"))
-    )
-    windows, _ = _later(single, ["key", "window"])
-    gone = (
-        copies.select("at.*", "count").unionByName(windows.select("at.*", F.lit(1).alias("count")))
-        .groupBy("doc", "node").agg(F.collect_list(F.struct("start", "count")).alias("gone"))
-        .select("doc", "node", F.col("gone.start").alias("starts"), F.col("gone.count").alias("counts")))
+        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.hash("text").alias("node"))
+    gone = stored(_repeated_windows(keyed), "passages")
     return keyed.join(gone, ["doc", "node"], "left").select("doc_id", "text", "starts", "counts").mapInArrow(
         _without, "doc_id long, text string, n_words long, n_removed long")

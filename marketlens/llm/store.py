@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = output_path(df.sparkSession, name)
     df.write.parquet(path)
+    # Spark deletes the shuffle files of earlier steps once the driver has collected their plans.
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
