@@ -1,0 +1,194 @@
+"""The text operators against plain row-by-row versions, on small made-up texts."""
+
+from __future__ import annotations
+
+import os
+import random
+import re
+from itertools import combinations
+
+import pytest
+from pyspark.sql import functions as F
+
+from marketlens.llm.contamination import benchmark_overlaps, drop_contaminated
+from marketlens.llm.credentials import credential_spans, span_text
+from marketlens.llm.mixing import taken_words
+from marketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from marketlens.llm.quality import judge_quality, quality_measures
+from marketlens.llm.repeated_lines import remove_repeated_lines
+from marketlens.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages
+from marketlens.llm.surrogates import replace_personal_data
+from marketlens.llm.token_counts import TokenCounter, token_counts
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
+
+
+
+@pytest.fixture()
+def table(spark):
+    """Makes documents from (doc_id, text) pairs, with a column whose name the operators use themselves."""
+
+    def make(rows):
+        return spark.createDataFrame([(i, t, "x", None) for i, t in rows], "doc_id long, text string, node string, source string").repartition(3)
+
+    return make
+
+
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def texts(seed: int = 1) -> list[tuple[int | None, str | None]]:
+    """Invented texts with copies, edited copies, shared passages, an overlong text and odd rows."""
+    draw = random.Random(seed)
+
+    def words(n):
+        return [f"w{draw.randrange(4000)}" for _ in range(n)]
+
+    shared, base, rows = words(30), words(120), []
+    for i in range(40):
+        own = words(draw.randrange(5, 90))
+        if i % 4 == 0:
+            own[3:3] = shared
+        if i % 5 == 0:
+            own = [*base]
+            for _ in range(i // 10):
+                own[draw.randrange(120)] = "edited"
+        rows.append((i, " ".join(own)))
+    long = " ".join(words(30_000) + shared)
+    return [*rows, (50, rows[1][1]), (50, rows[1][1]), (51, None), (52, ""), (53, " \n "), (54, long), (None, rows[2][1]), (55, "a " * 60)]
+
+
+def test_near_duplicates_match_all_pairs(table):
+    rows = texts()
+    sets = {}
+    for _, text in rows:
+        w = re.findall(WORD, text or "")
+        sets[text or ""] = {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))}
+    links = {t: set() for t in sets}
+    for a, b in combinations(sets, 2):
+        if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            links[a].add(b)
+            links[b].add(a)
+
+    def component(text):
+        seen, todo = {text}, [text]
+        while todo:
+            for other in links[todo.pop()] - seen:
+                seen.add(other)
+                todo.append(other)
+        return seen
+
+    for block_rows in (2048, 3):  # blocks don't change the result
+        found = near_duplicate_classes(table(rows), block_rows=block_rows).collect()
+        assert len(found) == len(rows)
+        text_of = {i: t or "" for i, t in rows if i is not None}
+        for r in found:
+            text = rows[2][1] if r.doc_id is None else text_of[r.doc_id]
+            same = [i for i, t in rows if i is not None and (t or "") in component(text)]
+            assert (r.class_id, r.n_links) == (min(same), len(links[text]))
+    kept = drop_near_duplicates(table(rows))
+    assert kept.columns == ["doc_id", "text", "node", "source"]
+    assert {r.doc_id for r in kept.collect()} == {r.class_id for r in found}
+
+
+def test_repeated_passages_match_a_scan(table):
+    rows = texts()
+    seen, wanted = {}, []
+    for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
+        w = re.findall(WORD, text or "")
+        gone = set()
+        for s in range(len(w) - WINDOW_WORDS + 1):
+            if seen.setdefault(tuple(w[s : s + WINDOW_WORDS]), (i, s)) != (i, s):
+                gone.update(range(s, s + WINDOW_WORDS))
+        wanted += [(i, " ".join(x for k, x in enumerate(w) if k not in gone), len(w), len(gone))] * rows.count((i, text))
+    assert sorted(map(str, (tuple(r) for r in remove_repeated_passages(table(rows)).collect()))) == sorted(map(str, wanted))
+
+
+def test_repeated_lines(table):
+    rows = [(1, "a\nb\nc\nd"), (2, "x\na\n\nb\nc\nd\ny"), (3, "a\n\nb\nc\nd"), (4, "a\nb"), (5, None), (6, ""), (7, "q\nq\nq\nq\nr"), (2, "x\na\n\nb\nc\nd\ny"), (None, "b\nc\nd\nz")]
+    found = remove_repeated_lines(table(rows))
+    assert found.columns == ["doc_id", "text", "node", "source", "n_removed_lines"]
+    assert {(r.doc_id, r.text, r.n_removed_lines) for r in found.collect()} == {
+        (1, "a\nb\nc\nd", 0), (2, "x\na\n\ny", 3), (3, "", 4), (4, "a\nb", 0), (5, None, 0), (6, "", 0),
+        (7, "q\nr", 3), (None, "z", 3)}
+
+
+def test_credentials_are_linked_only_when_near(table):
+    # Made-up credentials.
+    near = "user=bob42 at postgres://db.example.com/x with AbCdEfGhIjKlMnOpQrStUvWxYz0123456789/+ab"
+    rows = [(1, near + " pad" * 300 + " user=alone"), (2, "é token: 'abcdefgh12' secret=short AKIA" + "Q" * 16), (3, None), (4, "deadbeef" * 5), (4, "deadbeef" * 5)]
+    found = {r.doc_id: r.s for r in credential_spans(table(rows)).select("doc_id", span_text(F.col("spans")).alias("s")).collect()}
+    assert found == {1: "account:0:10,endpoint:14:41,mixed:47:87", 2: "assign:2:20,access:35:55", 3: "", 4: "hex:0:40"}
+
+
+def test_quality_measures_and_verdicts(spark):
+    clean = [(i, " ".join(f"v{i}x{k}" for k in range(60)), "en", "s") for i in range(40)]
+    odd = [(90, "### " * 60, "en", "s"), (91, " ".join(f"k{k}#%#%" for k in range(60)), "en", "s"), (92, None, None, None), (93, "b c\nb c\n\n", "en", None)]
+    docs = spark.createDataFrame(clean + odd, "doc_id long, text string, lang string, source string")
+    rows = {r.doc_id: r for r in judge_quality(docs, least_documents=10).collect()}
+    assert len(rows) == 44 and all(rows[i].kept for i in range(40))
+    assert not any(rows[i].kept for i in (90, 91, 92, 93))
+    assert (rows[90].base_failed, rows[91].base_failed) == (True, False)
+    one = quality_measures(docs.filter("doc_id = 93")).first()
+    assert (one.n_words, one.word_chars, one.n_dup_lines, one.n_repeat_words) == (4, 4, 1, 0)
+    assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_mix_meets_targets(spark):
+    rows = [(i, "w " * (i % 37), f"s{i % 4}" if i % 9 else None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = taken_words(docs, block_words=16).toPandas()
+    assert len(mixed) == 400 and (mixed["taken"] <= 2 * mixed["size"]).all()
+    for _, group in mixed.groupby("source_no"):
+        assert abs(group["taken"].sum() - group["target"].iloc[0]) <= 1
+    assert mixed.drop_duplicates("source_no")["target"].sum() == pytest.approx(1.5 * mixed["size"].sum())
+    again = taken_words(docs.repartition(5), block_words=16).toPandas()
+    assert mixed.set_index("doc_id")["taken"].sort_index().equals(again.set_index("doc_id")["taken"].sort_index())
+    assert taken_words(docs.limit(0)).count() == 0
+
+
+def test_surrogates_are_consistent_and_distinct(table):
+    # Made-up people and numbers.
+    mails = [(i, f"write to u{i}@corp.example.com.") for i in range(300)]
+    rows = mails + [(900, "U7@CORP.EXAMPLE.COM or +1 (499) 555-6503"), (901, "+1 499 555 6503"), (902, "Mrs. Petrova, Mrs Anna Petrova"), (903, None), (904, "plain 12.5 text")]
+    found = {r.doc_id: r.text for r in replace_personal_data(table(rows), "k").collect()}
+    new = [found[i].split()[-1].rstrip(".") for i in range(300)]
+    assert len(set(new)) == 300 and not set(new) & {f"u{i}@corp.example.com" for i in range(300)}
+    assert found[900].split()[0] == new[7].upper()
+    assert re.sub(r"\D", "", found[900].split(" or ")[1]) == re.sub(r"\D", "", found[901]) != "14995556503"
+    first, second = found[902].split(", ")
+    assert first.split()[-1] == second.split()[-1] != "Petrova" and first.endswith("a")
+    assert (found[903], found[904]) == (None, "plain 12.5 text")
+
+
+def test_benchmark_passages_with_replaced_words(spark, table):
+    item = [f"q{k}" for k in range(30)]
+    changed = [w if k % 9 != 4 else "other" for k, w in enumerate(item)]
+    pad = [f"p{k}" for k in range(50)]
+    rows = [(1, " ".join(pad + item)), (2, " ".join(pad + changed + pad).upper()), (3, " ".join(pad + item[:8])), (4, None), (5, ""), (1, " ".join(pad + item))]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
+    for block_words in (1_000_000, 1):
+        found = benchmark_overlaps(table(rows), benchmark, block_words=block_words).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
+    assert {r.doc_id for r in drop_contaminated(table(rows), benchmark).collect()} == {3, 4, 5}
+
+
+def test_token_counts_equal_the_library(table):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counter = TokenCounter(path, chunk_chars=200, overlap_chars=20)
+    odd = ["", " ", " a", "a  b   c\n\n d", "x<|endoftext|> y " * 40, "a" * 1500, ("ab " * 30 + "z" * 700 + "  \n q") * 3, "it's  we'll\t\tgo é ü 12 x " * 50, " \n" * 400]
+    whole = [len(counter.tokenizer.encode(t, add_special_tokens=False)) for t in odd]
+    assert [counter(t) for t in odd] == whole
+    found = {r.doc_id: r.n_tokens for r in token_counts(table([*enumerate(odd), (99, None)])).collect()}
+    assert found == dict(enumerate(whole)) | {99: 0}
+
+
+def test_toxicity_on_held_out_texts(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join([f"m{draw.randrange(500)}" for _ in range(30)] + ["vilewort" + "abcde"[i % 5]] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels.filter("doc_id < 400"))).collect()}
+    assert len(scores) == 602 and scores[900] == scores[901]
+    assert sum((scores[i] >= 0.7) == bool(t) for i, _, t in rows if i >= 400) >= 195
+    none = fit_toxicity(docs, labels.limit(0))
+    assert {r.score for r in score_toxicity(docs.limit(3), none).collect()} == {0.5}
