@@ -55,7 +55,12 @@ def locate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bu
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
     rank = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    joined = b.join(offsets, [*keys, "_bucket"])
+    # Rows without an ordering time share the NULL bucket, which sorts first.
+    held = offsets.withColumnRenamed("_bucket", "_of").withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = F.col("_bucket").eqNullSafe(F.col("_of"))
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    joined = b.join(held, same).drop("_of", *[f"_of_{k}" for k in keys])
     return joined.withColumns(
         {POS: (F.col("_offset") + rank - 1).cast("long"), "n": F.col("n").cast("long")}
     ).drop("_offset", "_bucket")

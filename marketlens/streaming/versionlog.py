@@ -59,8 +59,11 @@ class VersionLog:
             if base:
                 reader = reader.option("basePath", base)
             return reader.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # Only a path that isn't there yet, or holds no files, means that there are no rows.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def _snapshot_id(self, max_batch: int | None) -> int | None:
         ids = self._try_read(f"{self.path}/_snapshot_ids")
