@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.store import stored
 
-SIZES = (3, 4, 5)
+SIZES = (4, 5, 6)
 #: N-grams are hashed to so many bits.
 HASH_BITS = 22
 #: The model is fitted on about so many labelled rows at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-#: The n-grams that tell most about the label are kept.
-FEATURES = 8192
+#: The n-grams that tell most about the label are kept; many more would let the model learn its texts by heart.
+FEATURES = 1024
 LEAST_TEXTS = 3
 SMOOTHING = 0.5
 PENALTY = 0.0005
@@ -132,9 +132,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
             yield pa.record_batch({"label": part.column("toxic").cast(pa.float64()), "there": pa.array([np.flatnonzero(x) for x in there], pa.list_(pa.int64()))})
 
     vector = F.udf(lambda there: SparseVector(features, there, ratios[there]), VectorUDT())
-    examples = rows.mapInArrow(scaled, "label double, there array<long>").select("label", vector("there").alias("features")).cache()
+    # The rarer label weighs more, so that its scores don't shrink towards its share.
+    weight = F.when(F.col("label") == 1, float(np.sqrt(zeros / ones))).otherwise(1.0)
+    examples = rows.mapInArrow(scaled, "label double, there array<long>").select(
+        "label", vector("there").alias("features"), weight.alias("weight")).cache()
     try:
-        model = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60).fit(examples)
+        model = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60, weightCol="weight").fit(examples)
     finally:
         examples.unpersist()
     return ToxicityModel(slots, model.coefficients.toArray() * ratios, float(model.intercept))
