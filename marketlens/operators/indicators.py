@@ -5,8 +5,8 @@ All indicators are evaluated in one pass, in one of two layouts
 series such as bars, or chunks with halos for unbounded tick series.  The
 rolling means, deviations, lags and leads are native window functions; only
 the recursive steps (the EMA, and chained gap repair for bars), which Spark
-cannot express as windows, run as a pandas function grouped on the same
-partitioning, so they add no shuffle.
+cannot express as windows, run as a pandas function grouped by the same
+keys; Spark shuffles its output once more for the windows after it.
 
 Definitions (``t`` counts rows from 0 within the series):
 
@@ -124,8 +124,8 @@ def series_pass(df: DataFrame, keys: Sequence[str], impute: Sequence[str] = (),
     """One grouped pandas pass per whole series: chained-gap replay and the EMA.
 
     Grouping by the series key reuses the partitioning of the preceding
-    windows, so this step adds no shuffle.  Only the two recursive steps run
-    here; everything else stays in native expressions.
+    windows; the windows after it shuffle its output once.  Only the two
+    recursive steps run here; everything else stays in native expressions.
     """
     impute = list(impute)
     helpers = {f"_{k}_{c}" for c in impute for k in ("fill", "replay")}

@@ -136,9 +136,8 @@ def pack_series(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_gap_report(spark: SparkSession, base: str) -> DataFrame:
     """Every hole of more than one hour between consecutive bars of a series."""
-    bars = positioned(load_clean_bars(spark, base).select(*SERIES, "ts"))
-    nxt = bars.select(*SERIES, (F.col(POS) - 1).alias(POS), F.col("ts").alias("gap_before"))
-    pairs = bars.select(*SERIES, POS, F.col("ts").alias("gap_after")).join(nxt, [*SERIES, POS])
+    following = F.lead("ts").over(Window.partitionBy(*SERIES).orderBy("ts"))
+    pairs = load_clean_bars(spark, base).select(*SERIES, F.col("ts").alias("gap_after"), following.alias("gap_before"))
     hours = (F.unix_micros(hour_of("gap_before")) - F.unix_micros(hour_of("gap_after"))) / F.lit(3_600_000_000)
     return pairs.select(*SERIES, "gap_after", "gap_before", (hours.cast("long") - 1).alias("missing_hours")).where(
         F.col("missing_hours") > 0

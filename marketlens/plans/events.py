@@ -53,7 +53,7 @@ def events_hourly_bars(spark: SparkSession, base: str) -> DataFrame:
 def events_current_fear_greed(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Current fear/greed index of each stand-in series."""
     bars = hourly_event_bars(read_table(spark, base, "events"))
-    return current_fear_greed_from(feature_rows(bars, KEYS, chunk_rows=chunk_rows), KEYS)
+    return current_fear_greed_from(feature_rows(bars, KEYS, chunk_rows=chunk_rows, with_ema=False), KEYS)
 
 
 def event_ticks(events: DataFrame) -> DataFrame:

@@ -39,12 +39,18 @@ def positioned(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> D
 
 
 def feature_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None,
-                 horizons: dict[str, int] | None = None) -> DataFrame:
-    """Repair the three measures and add the indicators; keeps ``pos`` and ``n``."""
+                 horizons: dict[str, int] | None = None, with_ema: bool = True) -> DataFrame:
+    """Repair the three measures and add the indicators; keeps ``pos`` and ``n``.
+
+    Only the keys, the time and the measures are read, so columns such as the
+    count of a bar's versions are neither computed nor sent to Python.  Jobs
+    that don't need ``ema_14`` leave it out.
+    """
+    bars = bars.select(*keys, "ts", *MEASURES)
     if chunk_rows is None:
-        return add_indicators(positioned(bars, keys), keys, horizons=horizons, impute=MEASURES)
+        return add_indicators(positioned(bars, keys), keys, horizons=horizons, with_ema=with_ema, impute=MEASURES)
     filled = impute_local_mean(positioned(bars, keys, chunk_rows), keys, MEASURES)
-    return add_indicators(filled, keys, chunk_rows=chunk_rows, horizons=horizons)
+    return add_indicators(filled, keys, chunk_rows=chunk_rows, horizons=horizons, with_ema=with_ema)
 
 
 def load_clean_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +109,7 @@ def current_fear_greed_from(features: DataFrame, keys=SERIES) -> DataFrame:
 
 def current_fear_greed(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Each series' newest fear/greed index (unrounded) and its ISO time."""
-    return current_fear_greed_from(feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows))
+    return current_fear_greed_from(feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows, with_ema=False))
 
 
 def impute_measures(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
@@ -152,7 +158,7 @@ def rolling_volatility(spark: SparkSession, base: str, chunk_rows: int | None =
 
 def rsi_zone_episodes(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Maximal runs of overbought (RSI > 70) or oversold (RSI < 30) rows."""
-    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)
+    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows, with_ema=False)
     zone = F.when(F.col("rsi_14") > 70, "overbought").when(F.col("rsi_14") < 30, "oversold")
     return runs_of(feats.select(*SERIES, "ts", POS, "rsi_14", zone.alias("zone")), SERIES, "zone").groupBy(
         *SERIES, "_run", "zone"
@@ -183,7 +189,7 @@ def runs_of(df: DataFrame, keys, label: str) -> DataFrame:
 
 def daily_fear_greed_by_category(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Daily mood per asset category and quote currency."""
-    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).where(F.col("fg_index").isNotNull())
+    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows, with_ema=False).where(F.col("fg_index").isNotNull())
     assets = read_table(spark, base, "assets").select("symbol", "category").dropDuplicates(["symbol"])
     rows = feats.select("symbol", "currency", day_of("ts").alias("day"), "fg_index").join(assets, "symbol", "left")
     return rows.groupBy("category", "currency", "day").agg(
@@ -202,7 +208,7 @@ def approx_volatility_median_by_day(spark: SparkSession, base: str, accuracy: in
     busy day does not gather its values into one task; with ``accuracy``
     10,000 the rank error is at most n/10,000.
     """
-    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)
+    feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows, with_ema=False)
     vals = feats.where(finite(F.col("volatility_pct"))).select(day_of("ts").alias("day"), "volatility_pct")
     return vals.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),

@@ -60,7 +60,7 @@ def answer_fgindex_requests(spark: SparkSession, base: str, chunk_rows: int | No
     # The as-of lookup reads the feature rows twice; writing them once keeps
     # the feature pass from running twice.
     feats = write_and_read(
-        spark, feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*SERIES, "ts", "fg_index"),
+        spark, feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows, with_ema=False).select(*SERIES, "ts", "fg_index"),
         "fgindex_features",
     )
     m = asof_latest(req, feats, SERIES, "requested_at", "ts", ["fg_index"])

@@ -51,3 +51,9 @@ def test_plan_has_no_forbidden_operators(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not [k for k in FORBIDDEN if k in plan]
     assert not single_partition_rows(plan)
+
+
+def test_index_reads_only_what_it_needs(spark):
+    plan = features.current_fear_greed(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    optimized = plan.split("== Optimized Logical Plan ==")[1]
+    assert "ema_14" not in optimized and "count(distinct" not in optimized.lower() and "versions" not in optimized
