@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about so many bytes, which bounds a task's memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
