@@ -12,8 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,9 @@ FEATURES = 1024
 LEAST_TEXTS = 3
 SMOOTHING = 0.5
 PENALTY = 0.0005
-SLICE_CHARS = 1_000_000
+SLICE_BYTES = 250_000
+ROWS_AT_ONCE = 50_000
+EXAMPLES_AT_ONCE = 500
 
 
 @dataclass
@@ -42,16 +43,16 @@ class ToxicityModel:
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of about ``SLICE_BYTES`` with their lower-case texts; only one part's texts are Python strings at a time."""
     for batch in batches:
-        texts = [(text or "").lower() for text in batch.column("text").to_pylist()]
-        start = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > SLICE_CHARS:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, held = i, 0
-            held += len(text)
-        if texts:
-            yield batch.slice(start), texts[start:]
+        texts = batch.column("text")
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), start + 1)
+            yield batch.slice(start, stop - start), [(x or "").lower() for x in texts.slice(start, stop - start).to_pylist()]
+            start = stop
 
 
 def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -76,14 +77,18 @@ def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other texts of a partition hold each n-gram."""
+    counts = np.zeros(2 << HASH_BITS, dtype=np.int32)
     for part, texts in _text_slices(batches):
-        toxic = part.column("toxic").to_numpy()
+        toxic = (part.column("toxic").to_numpy() == 1).astype(np.uint64) << np.uint64(HASH_BITS)
         for hashes, text in _ngrams(texts):
             once = np.unique((text.astype(np.uint64) << np.uint64(HASH_BITS)) | hashes)
-            gram, label = (once & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64), toxic[(once >> np.uint64(HASH_BITS)).astype(np.int64)]
-            found, number = np.unique(gram, return_inverse=True)
-            ones = np.bincount(number, weights=label).astype(np.int64)
-            yield pa.record_batch({"gram": pa.array(found), "ones": pa.array(ones), "zeros": pa.array(np.bincount(number) - ones)})
+            gram = once & np.uint64((1 << HASH_BITS) - 1)
+            np.add.at(counts, (toxic[(once >> np.uint64(HASH_BITS)).astype(np.int64)] | gram).astype(np.int64), 1)
+    zeros, ones = counts[: 1 << HASH_BITS], counts[1 << HASH_BITS :]
+    found = np.flatnonzero(zeros | ones)
+    for gram in np.split(found, range(ROWS_AT_ONCE, len(found), ROWS_AT_ONCE)):
+        yield pa.record_batch({"gram": pa.array(gram), "ones": pa.array(ones[gram].astype(np.int64)), "zeros": pa.array(zeros[gram].astype(np.int64))})
 
 
 def _present(texts: list[str], slots: np.ndarray, features: int) -> np.ndarray:
@@ -99,9 +104,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     """A model of ``labels(doc_id, toxic)``, fitted on a bounded sample of the labelled documents.
 
     Rows with a null id or label are left out; of several labels of one id the
-    largest counts.  Without both kinds of rows the model knows no n-grams and
-    gives every text the share of toxic rows, or 0.5 where there are none.
+    largest counts.  Without both kinds of rows, or without an n-gram that
+    ``LEAST_TEXTS`` of them hold, the model knows no n-grams and gives every
+    text the share of toxic rows, or 0.5 where there are none.
     """
+    # Imported here, because Python workers load this module and would hold the ML package in memory.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     n = max(known.count(), 1)
     share = int(min(1.0, training_rows / n) * (1 << 30))
@@ -111,9 +121,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     total = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     zeros, ones = total.get(0, 0), total.get(1, 0)
     slots = np.full(1 << HASH_BITS, -1, dtype=np.int16)
+    rate = min(max((ones + 0.5) / (ones + zeros + 1), 0.001), 0.999)
+    without_ngrams = ToxicityModel(slots, np.zeros(1), float(np.log(rate / (1 - rate))))
     if not zeros or not ones:
-        rate = min(max((ones + 0.5) / (ones + zeros + 1), 0.001), 0.999)
-        return ToxicityModel(slots, np.zeros(1), float(np.log(rate / (1 - rate))))
+        return without_ngrams
 
     rate_1, rate_0 = (F.col("ones") + SMOOTHING) / (ones + 2 * SMOOTHING), (F.col("zeros") + SMOOTHING) / (zeros + 2 * SMOOTHING)
     ratio = F.log(rate_1 / rate_0)
@@ -122,20 +133,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         .agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
         .filter(F.col("ones") + F.col("zeros") >= LEAST_TEXTS).select("gram", ratio.alias("ratio"), (F.abs(ratio) * F.abs(rate_1 - rate_0)).alias("told"))
         .orderBy(F.desc("told"), "gram").limit(FEATURES).collect())
+    if not best:
+        return without_ngrams
     ratios = np.array([r["ratio"] for r in best])
     slots[[r["gram"] for r in best]] = np.arange(len(best))
     features = len(best)
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _text_slices(batches):
-            there = _present(texts, slots, features)
-            yield pa.record_batch({"label": part.column("toxic").cast(pa.float64()), "there": pa.array([np.flatnonzero(x) for x in there], pa.list_(pa.int64()))})
+            for start in range(0, len(texts), EXAMPLES_AT_ONCE):
+                values = _present(texts[start : start + EXAMPLES_AT_ONCE], slots, features) * ratios
+                ends = np.arange(0, values.size + 1, features, dtype=np.int32)
+                yield pa.record_batch({
+                    "label": part.column("toxic").slice(start, len(values)).cast(pa.float64()),
+                    "scaled": pa.ListArray.from_arrays(ends, pa.array(values.ravel()))})
 
-    vector = F.udf(lambda there: SparseVector(features, there, ratios[there]), VectorUDT())
     # The rarer label weighs more, so that its scores don't shrink towards its share.
     weight = F.when(F.col("label") == 1, float(np.sqrt(zeros / ones))).otherwise(1.0)
-    examples = rows.mapInArrow(scaled, "label double, there array<long>").select(
-        "label", vector("there").alias("features"), weight.alias("weight")).cache()
+    examples = rows.mapInArrow(scaled, "label double, scaled array<double>").select(
+        "label", array_to_vector("scaled").alias("features"), weight.alias("weight")).cache()
     try:
         model = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60, weightCol="weight").fit(examples)
     finally:
@@ -156,8 +172,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for part, texts in _text_slices(batches):
-            sums = _present(texts, known.slots, len(known.weights)).astype(np.float32) @ known.weights.astype(np.float32) + known.intercept
-            scores = 1 / (1 + np.exp(-np.clip(sums.astype(np.float64), -30, 30)))
+            text, slot = np.nonzero(_present(texts, known.slots, len(known.weights)))
+            sums = np.bincount(text, weights=known.weights[slot], minlength=len(texts)) + known.intercept
+            scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "score"])
 
     return docs.select(*columns).mapInArrow(score, schema)

@@ -192,3 +192,6 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((scores[i] >= 0.7) == bool(t) for i, _, t in rows if i >= 400) >= 195
     none = fit_toxicity(docs, labels.limit(0))
     assert {r.score for r in score_toxicity(docs.limit(3), none).collect()} == {0.5}
+
+    few = fit_toxicity(docs, labels.filter("doc_id < 2").withColumn("toxic", F.col("doc_id").cast("int")))
+    assert {r.score for r in score_toxicity(docs.limit(3), few).collect()} == {0.5}
