@@ -254,7 +254,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
     buckets = in_blocks(sketches.select("node", F.explode("bands").alias("band")), "band", block_rows)
     candidates = (
         buckets.join(sketches.select("node", "sketch"), "node")
-        .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+        # With rows in the order of their nodes, most bands link a text to the same root, and those links are one.
+        .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "node")
         .mapInArrow(_prune(threshold, tolerance), "node long, root long")
     )
     families = connected_components(candidates).withColumnRenamed("label", "family")
