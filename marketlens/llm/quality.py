@@ -3,7 +3,8 @@
 Per-document measures are summarised in mergeable quantile sketches, one for
 each language and source.  The sketches of small groups are replaced by the
 merged sketch of their language, or of everything.  A document fails when a
-measure lies far above the upper quartile of its group.
+measure lies above an upper quantile of its group: in most texts the measures
+are 0, so only the tail tells what is usual for a source.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from marketlens.llm.store import stored
 WINDOW_WORDS = 8
 #: A group needs so many documents for thresholds of its own.
 LEAST_DOCUMENTS = 200
-#: Interquartile ranges above the upper quartile.
-RANGES = 3.0
-#: Share of a document by which a measure must exceed the upper quartile at least.
-LEAST_EXCESS = {"symbol_share": 0.05, "line_share": 0.34, "repeat_share": 0.25}
+#: The quantile of a group that is its threshold, for each measure.
+QUANTILES = {"symbol_share": 0.9, "line_share": 0.99, "repeat_share": 0.99}
+#: So small a share never fails, where hardly a text of the group has any.
+TOLERANCE = 0.02
+#: Size of the sketches; ranks are off by about 0.1 %, little enough for the 0.99 quantile.
+SKETCH_SIZE = 4096
 _BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -60,8 +63,7 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
 
 def _upper_fence(sketch: Column, measure: str) -> Column:
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return high + F.greatest(RANGES * (high - low), F.lit(LEAST_EXCESS[measure]))
+    return F.greatest(F.kll_sketch_get_quantile_double(sketch, F.lit(QUANTILES[measure])), F.lit(TOLERANCE))
 
 
 def judge_quality(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -80,17 +82,17 @@ def judge_quality(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Da
         .withColumn("symbol_share", F.col("n_symbols") / F.greatest("word_chars", F.lit(1)))
         .withColumn("line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))
         .withColumn("repeat_share", F.col("n_repeat_words") / words))
-    merged = [F.kll_merge_agg_double(c).alias(c) for c in LEAST_EXCESS]
+    merged = [F.kll_merge_agg_double(c, SKETCH_SIZE).alias(c) for c in QUANTILES]
     documents = F.sum("documents").alias("documents")
     groups = stored(
         rated.filter("not base_failed").groupBy("lang", "source")
-        .agg(F.count(F.lit(1)).alias("documents"), *(F.kll_sketch_agg_double(c).alias(c) for c in LEAST_EXCESS)),
+        .agg(F.count(F.lit(1)).alias("documents"), *(F.kll_sketch_agg_double(c, SKETCH_SIZE).alias(c) for c in QUANTILES)),
         "quality_sketches")
     languages = groups.groupBy("lang").agg(documents, *merged)
     overall = languages.agg(documents, *merged).withColumn("any", F.lit(0))
 
     def level(sketches: DataFrame, name: str, *keys: str) -> DataFrame:
-        fences = F.struct(*(_upper_fence(F.col(c), c).alias(c) for c in LEAST_EXCESS))
+        fences = F.struct(*(_upper_fence(F.col(c), c).alias(c) for c in QUANTILES))
         enough = F.lit(True) if name == "overall" else F.col("documents") >= least_documents
         return sketches.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), F.when(enough, fences).alias(name))
 
@@ -101,7 +103,7 @@ def judge_quality(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Da
         .join(by_all, F.lit(0) == F.col("overall_any"), "left")
         .select("own_lang", "own_source", F.coalesce("own", "language", "overall").alias("fence")))
     judged = rated.join(fences, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
-    within = [F.col(c) <= F.col("fence")[c] for c in LEAST_EXCESS]
+    within = [F.col(c) <= F.col("fence")[c] for c in QUANTILES]
     kept = ~F.col("base_failed")
     for measure in within:
         kept = kept & measure

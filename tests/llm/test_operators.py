@@ -133,6 +133,21 @@ def test_quality_measures_and_verdicts(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_thresholds_follow_the_tail_of_a_source(spark):
+    def text(i, symbols=0, repeated=0):
+        lines = [" ".join(f"v{i}x{k}x{j}" for j in range(6)) for k in range(20)]
+        return "\n".join([*lines, *lines[:repeated]]) + "".join(f" #{i}y{k}" for k in range(symbols))
+
+    # One text in five of "tables" has many symbols, and one in twenty of "lists" repeated lines.
+    rows = [(i, text(i, symbols=90 * (i % 5 == 0)), "en", "tables") for i in range(1000, 1200)]
+    rows += [(i, text(i, repeated=3 * (i % 20 == 0)), "en", "lists") for i in range(1200, 1400)]
+    rows += [(i, text(i), "en", "prose") for i in range(1400, 1600)]
+    odd = [(1900 + 2 * k + j, text(1900 + 2 * k + j, **more), "en", source) for k, source in enumerate(("tables", "lists", "prose")) for j, more in enumerate(({"symbols": 60}, {"repeated": 2}))]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in judge_quality(docs).filter("kept").collect()}
+    assert kept == {*range(1000, 1600), 1900, 1903}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 37), f"s{i % 4}" if i % 9 else None) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
