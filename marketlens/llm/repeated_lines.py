@@ -1,6 +1,7 @@
 """Removal of runs of lines that occur again, found by overlapping three-line windows.
 
-Every three consecutive lines are hashed.  The first occurrence of a window in
+Every three consecutive lines are hashed, without the blank lines between and
+after them.  The first occurrence of a window in
 the corpus stays; the lines that a later occurrence covers go.  Overlapping
 windows merge, so a run of any length from three lines on is removed whole.
 """
@@ -25,7 +26,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     """``docs`` with repeated runs of lines cut from ``text``, and ``n_removed_lines``.
 
     Order is by ``doc_id`` (null last), then by place in the text.  A blank
-    line belongs to the line before it and starts no window.  A text with
+    line goes or stays with the line before it and doesn't count as a line, so
+    runs that differ only in blank lines are equal.  A text with
     fewer lines than a window, empty or null, is unchanged.  Rows that repeat
     ``doc_id`` and text are one document and keep the same lines; rows that
     share only the ``doc_id`` are ordered by a hash of the text.  All other
@@ -38,9 +40,11 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     split = rows.select("doc", "node", _lines("text").alias("lines")).filter(F.size("lines") >= window_lines)
     count = F.size("lines") - (window_lines - 1)
     shifted = F.arrays_zip(*(F.slice("lines", k + 1, count).alias(f"line{k}") for k in range(window_lines)))
-    parts = [F.col(f"window.line{k}") for k in range(window_lines)]
+    # What follows the first line break of a line are its blank lines.
+    parts = [F.substring_index(f"window.line{k}", "\n", 1) for k in range(window_lines)]
     windows = stored(
         split.select("doc", "node", F.posexplode(shifted).alias("line", "window"))
+        .filter(F.col("window.line0").rlike(r"\S"))  # only blank lines at the start of a text have no line before them
         .select(F.xxhash64(*parts).alias("key"), F.xxhash64(F.lit(1), *reversed(parts)).alias("check"), "doc", "node", "line"),
         "line_windows")
     at = F.struct("doc", "node", "line")

@@ -108,10 +108,16 @@ def test_repeated_lines(table):
     found = remove_repeated_lines(table(rows))
     assert found.columns == ["doc_id", "text", "node", "source", "n_removed_lines"]
     assert {(r.doc_id, r.text, r.n_removed_lines) for r in found.collect()} == {
-        (1, "a\nb\nc\nd", 0), (2, "x\na\n\ny", 3), (3, "", 4), (4, "a\nb", 0), (5, None, 0), (6, "", 0),
+        (1, "a\nb\nc\nd", 0), (2, "x\ny", 4), (3, "", 4), (4, "a\nb", 0), (5, None, 0), (6, "", 0),
         (7, "q\nr", 3), (None, "z", 3)}
 
 
+def test_blank_lines_do_not_hide_repeated_lines(table):
+    rows = [(1, "x\na\nb\nc\n"), (2, "a\nb\nc\ny"), (3, "z\na\n \nb\n\n\nc\n\nend"), (4, "\nq\nr\n\ns"), (5, "\nq\nr\nt")]
+    found = {r.doc_id: (r.text, r.n_removed_lines) for r in remove_repeated_lines(table(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("y", 3), 3: ("z\nend", 3), 4: (rows[3][1], 0), 5: (rows[4][1], 0)}
+
+
 def test_credentials_are_linked_only_when_near(table):
     # Made-up credentials.
     near = "user=bob42 at postgres://db.example.com/x with AbCdEfGhIjKlMnOpQrStUvWxYz0123456789/+ab"
