@@ -4,7 +4,9 @@ A seed is a fixed mask over consecutive words that ignores some positions, so
 a passage is still found where a few of its words were replaced.  Hashes of the
 masked words of test items and documents are joined; around each hit the item
 is laid over the document, and the stretch where most words agree is counted.
-Case and punctuation don't matter.
+An item also counts as found where enough of all its words agree.  Masks can
+miss short items, which therefore have seeds of consecutive words as well, so
+short that one of them is always left whole.  Case and punctuation don't matter.
 
 Test items are sent to the executors in blocks of at most ``BLOCK_WORDS``
 words; documents are read once for each block and never shuffled.
@@ -27,7 +29,11 @@ MASKS = ("11101011011", "110110010111", "1110010100111")
 LEAST_WORDS = 12
 #: Share of agreeing words in the overlap.
 LEAST_AGREEMENT = 0.8
+#: Items of up to so many words have seeds of consecutive words; the masks practically never miss longer ones.
+SHORT_ITEM = 50
 BLOCK_WORDS = 1_000_000
+#: Seeds that meet are compared in groups of this size, which bounds the memory.
+_MATCHES = 1 << 15
 _FILTER_BITS = 24
 
 
@@ -44,26 +50,44 @@ def _seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return mix(hashes), starts, text
 
 
+def _needed(sizes: np.ndarray, least_agreement: float) -> np.ndarray:
+    """Words that must agree in whole items of these sizes."""
+    return np.ceil(least_agreement * sizes - 1e-9).astype(np.int64)
+
+
+def _whole_run(sizes: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Consecutive words that agree somewhere in each item, however the ``needed`` agreeing words are spread."""
+    return -(-needed // (sizes - needed + 1))
+
+
 class _Items:
     """A block of test items: word hashes and sorted seeds."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], least_agreement: float):
         batch = pa.record_batch({"text": pa.array(texts, pa.string())})
         hashes, first, sizes, seeds, places, items = [], [], [], [], [], []
         words_before = items_before = 0
+        self.runs = set()
         for part, words in slices([batch]):
             hashes.append(words.hashes)
             first.append(words.first + words_before)
-            sizes.append(words.last - words.first)
-            for mask in MASKS:
+            size = words.last - words.first
+            sizes.append(size)
+            runs = np.where(size <= SHORT_ITEM, _whole_run(size, _needed(size, least_agreement)), 0)
+            self.runs |= {"1" * n for n in runs.tolist() if n}
+            for mask in (*MASKS, *("1" * n for n in np.unique(runs[runs > 0]).tolist())):
                 seed, start, item = _seeds(words, mask)
+                if mask not in MASKS:
+                    own = runs[item] == len(mask)
+                    seed, start, item = seed[own], start[own], item[own]
                 seeds.append(seed)
                 places.append(start + words_before)
                 items.append(item + items_before)
             words_before += len(words.hashes)
             items_before += part.num_rows
-        self.ids = ids
+        self.ids, self.least_agreement = ids, least_agreement
         self.hashes, self.first, self.sizes = map(np.concatenate, (hashes, first, sizes))
+        self.needed = _needed(self.sizes, least_agreement)
         seeds = np.concatenate(seeds)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.places, self.items = seeds[order], np.concatenate(places)[order], np.concatenate(items)[order]
@@ -72,19 +96,37 @@ class _Items:
 
     def hits(self, words: Words) -> np.ndarray:
         """Distinct rows of (text, item, shift) where a seed of a text meets one of an item."""
-        found = []
-        for mask in MASKS:
+        found = [np.empty((0, 3), dtype=np.int64)]
+        for mask in (*MASKS, *sorted(self.runs)):
             seed, start, text = _seeds(words, mask)
             maybe = np.flatnonzero(self.filter[seed >> np.uint64(64 - _FILTER_BITS)])
             seed, start, text = seed[maybe], start[maybe], text[maybe]
             low, high = np.searchsorted(self.seeds, seed), np.searchsorted(self.seeds, seed, side="right")
-            count = high - low
-            match = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            found.append(np.stack([np.repeat(text, count), self.items[match], np.repeat(start, count) - self.places[match]], axis=1))
+            ends = np.cumsum(high - low)
+            total = int(ends[-1]) if len(ends) else 0
+            for begin in range(0, total, _MATCHES):
+                k = np.arange(begin, min(begin + _MATCHES, total))
+                row = np.searchsorted(ends, k, side="right")
+                match = high[row] - (ends[row] - k)
+                met = np.unique(np.stack([text[row], self.items[match], start[row] - self.places[match]], axis=1), axis=0)
+                found.append(met if mask in MASKS else met[self._agree(words, *met.T)])
         return np.unique(np.concatenate(found), axis=0)
 
-    def overlap(self, words: Words, text: int, item: int, shift: int) -> tuple[int, int, int]:
-        """Agreeing words, length and first word of the best stretch of the item laid over the text."""
+    def _agree(self, words: Words, text: np.ndarray, item: np.ndarray, shift: np.ndarray) -> np.ndarray:
+        """Whether enough words of each short item agree where it is laid over the text."""
+        same = np.zeros(len(text), dtype=np.int64)
+        for offset in range(int(self.sizes[item].max(initial=0))):
+            place = self.first[item] + offset
+            at = place + shift
+            inside = (offset < self.sizes[item]) & (at >= words.first[text]) & (at < words.last[text])
+            same[inside] += self.hashes[place[inside]] == words.hashes[at[inside]]
+        return same >= self.needed[item]
+
+    def overlap(self, words: Words, text: int, item: int, shift: int, least_words: int) -> tuple[int, int, int] | None:
+        """Agreeing words, length and first word of the best stretch of the item laid over the text.
+
+        Where that stretch is too short, but enough words of the whole item agree, it is the whole item; else None.
+        """
         low = max(self.first[item], words.first[text] - shift)
         high = min(self.first[item] + self.sizes[item], words.last[text] - shift)
         same = self.hashes[low:high] == words.hashes[low + shift : high + shift]
@@ -92,18 +134,22 @@ class _Items:
         begin = np.minimum.accumulate(score)
         end = int(np.argmax(score - begin))
         start = int(np.flatnonzero(score[: end + 1] == begin[end])[-1])
-        return int(same[start:end].sum()), end - start, int(low + shift + start - words.first[text])
+        agreeing = int(same[start:end].sum())
+        if agreeing >= min(least_words, self.sizes[item]) and agreeing >= self.least_agreement * (end - start):
+            return agreeing, end - start, int(low + shift + start - words.first[text])
+        if same.sum() >= self.needed[item]:
+            return int(same.sum()), int(high - low), int(low + shift - words.first[text])
+        return None
 
 
-def _finder(shared, least_words: int, least_agreement: float):
+def _finder(shared, least_words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for part, words in slices(batches):
             rows = []
             for text, item, shift in items.hits(words).tolist():
-                same, length, start = items.overlap(words, text, item, shift)
-                if same >= min(least_words, items.sizes[item]) and same >= least_agreement * length:
-                    rows.append((text, items.ids[item], same, length, start))
+                if found := items.overlap(words, text, item, shift, least_words):
+                    rows.append((text, items.ids[item], *found))
             text, ids, same, length, start = zip(*rows) if rows else ((),) * 5
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").take(pa.array(text, pa.int64())), "node": part.column("node").take(pa.array(text, pa.int64())),
@@ -113,18 +159,18 @@ def _finder(shared, least_words: int, least_agreement: float):
     return find
 
 
-def _item_blocks(benchmark: DataFrame, block_words: int) -> Iterator[_Items]:
+def _item_blocks(benchmark: DataFrame, block_words: int, least_agreement: float) -> Iterator[_Items]:
     ids, texts, held = [], [], 0
     for item_id, text in benchmark.select("item_id", _plain("text")).toLocalIterator():
         size = len(text.split())
         if held and held + size > block_words:
-            yield _Items(ids, texts)
+            yield _Items(ids, texts, least_agreement)
             ids, texts, held = [], [], 0
         ids.append(item_id)
         texts.append(text)
         held += size
     if held:
-        yield _Items(ids, texts)
+        yield _Items(ids, texts, least_agreement)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS,
@@ -134,16 +180,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     Returns ``doc_id``, ``node`` (hash of the document's text), ``item_id``,
     ``n_same`` (agreeing words), ``n_overlap`` (words of the stretch) and
     ``first_word`` (its place in the document).  Null and empty texts overlap
-    with nothing, nor do items shorter than the shortest mask.  Repeated rows
+    with nothing.  An item of one to four words is found wherever exactly these
+    words stand, so leave out items that are everyday phrases.  Repeated rows
     are one document.  Other columns are ignored.
     """
     spark = docs.sparkSession
     plain = docs.select("doc_id", F.xxhash64("text").alias("node"), _plain("text").alias("text"))
     schema = "doc_id long, node long, item_id long, n_same long, n_overlap long, first_word long"
     found = spark.createDataFrame([], schema)
-    for items in _item_blocks(benchmark, block_words):
+    for items in _item_blocks(benchmark, block_words, least_agreement):
         shared = spark.sparkContext.broadcast(items)
-        found = found.unionByName(plain.mapInArrow(_finder(shared, least_words, least_agreement), schema))
+        found = found.unionByName(plain.mapInArrow(_finder(shared, least_words), schema))
     best = F.max(F.struct("n_same", "n_overlap", (-F.col("first_word")).alias("before"))).alias("best")
     return found.groupBy("doc_id", "node", "item_id").agg(best).select(
         "doc_id", "node", "item_id", "best.n_same", "best.n_overlap", (-F.col("best.before")).alias("first_word"))

@@ -193,6 +193,23 @@ def test_benchmark_passages_with_replaced_words(spark, table):
     assert {r.doc_id for r in drop_contaminated(table(rows), benchmark).collect()} == {3, 4, 5}
 
 
+def test_short_benchmark_items_with_replaced_words(spark, table):
+    draw = random.Random(5)
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (1, 3, 5, 8, 10, 11, 15, 20, 25, 30)}
+    rows, wanted = [], set()
+    for n, item in items.items():
+        for more in (0, 0, 0, 0, 1):
+            for replaced in {n // 5, n // 10}:
+                gone = draw.sample(range(n), replaced + more)
+                doc = len(rows)
+                rows.append((doc, " ".join(["pad", *("other" if k in gone else w for k, w in enumerate(item)), "pad"])))
+                if len(gone) <= n // 5:
+                    wanted.add((doc, n))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(table(rows), benchmark).collect()}
+    assert wanted <= found and all(n > 15 for _, n in found - wanted)
+
+
 def test_token_counts_equal_the_library(table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counter = TokenCounter(path, chunk_chars=200, overlap_chars=20)
