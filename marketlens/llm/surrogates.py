@@ -3,8 +3,12 @@
 Emails, phone numbers, card numbers, IP addresses and names are found in whole
 texts.  Each entity gets one replacement, drawn from a keyed hash: the same
 everywhere (coreference) and unlike that of any other entity (distinctness).
-It keeps the type, script, case and punctuation of each mention.  Names keep
-their last letter, which tells the gender in many languages.
+It keeps the type, script, case and punctuation of each mention.
+
+Names are found after a title.  Their words are then replaced in the whole
+document, with or without a title.  New names come from lists for each script
+and gender, which the title tells, or else the last letter; where a list runs
+out, letters are replaced.
 
 Surrogates are checked: one that is also an original of its kind, or that
 another entity drew first, is drawn again.
@@ -12,23 +16,54 @@ another entity drew first, is drawn again.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.store import stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_FEMALE, _MALE = "Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", "Mr|Herr|Sr|Г-н"
+_TITLES = rf"(?:(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? )+"
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
+#: Initials and particles between the words of a name.
+_SMALL = r"(?:\p{Lu}\. ?|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|el|ter|zu) )*"
 #: Kinds of mentions in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)",
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\w)\(\d{3}\) ?|(?<![\w-])\d{3}[.-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
-    "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?(?!\p{L})",
+    "name": rf"(?<!\p{{L}}){_TITLES}{_SMALL}{_NAME_WORD}(?:[ -]{_SMALL}{_NAME_WORD}){{0,4}}(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: Letters are replaced within their own set, so words stay pronounceable and in their script.
-LETTERS = ("aeiou", "bcdfghklmnprstvz", "аеиоу", "бвгдзклмнпрст")
+#: Letters of the first set are replaced by those of the second, so words stay pronounceable and in their script.
+LETTERS = (
+    ("aeiou", "aeiou"), ("b-df-hj-np-tv-z", "bcdfghklmnprstvz"),
+    ("аеёиоуыэюяіїєў", "аеиоу"), (r"\p{IsCyrillic}", "бвгдзклмнпрст"),
+    ("αεηιουωάέήίόύώϊϋΐΰ", "αειου"), (r"\p{IsGreek}", "βγδκλμνπρστ"),
+    ("à-æè-ïò-öø-üýÿāăąēĕėęěĩīĭįıōŏőœũūŭůűų", "aeiou"), (r"\p{IsLatin}", "bcdfghklmnprstvz"),
+    (r"\p{IsArmenian}", "բգդկլմնպրստ"), (r"\p{L}", "bcdfghklmnprstvz"))
+_STEMS = "иван петр сидор козл новик морозк волк павл семен егор макар захар титк фрол карп лук".split()
+_SLAVIC = "novak sokol moroz orl volk pavl semyon egor makar zakhar frol karp titar gromak belik danil".split()
+#: New names by script, gender (f, m) and whether they are given or family names.
+NAMES = {
+    "latin f given": "alice bella clara diana elena flora greta hanna irene julia karla laura maria nora olivia paula rosa sara tessa vera".split(),
+    "latin m given": "adam bruno carl david emil felix georg hugo ivan jonas kevin leon martin noah oscar paul robert simon thomas victor".split(),
+    "latin family": "archer baker carter dalton ellis fischer garner harper jensen keller larsen mercer norton olsen palmer reuter sander turner vogel walker becker conrad dorsey everett fuller gibson hauser irving kramer lambert".split(),
+    "latin f family": [s + "ova" for s in _SLAVIC],
+    "cyrillic f given": "анна вера галина дарья елена жанна зоя ирина клара лидия мария нина ольга раиса софия тамара".split(),
+    "cyrillic m given": "антон борис виктор глеб денис егор захар иван кирилл леонид максим никита олег павел роман степан".split(),
+    "cyrillic f family": [s + "ова" for s in _STEMS],
+    "cyrillic m family": [s + "ов" for s in _STEMS],
+    "greek f given": "άννα ελένη ειρήνη μαρία σοφία κατερίνα δήμητρα βασιλική γεωργία χριστίνα".split(),
+    "greek m given": "γιώργος νίκος δημήτρης κώστας παύλος πέτρος σπύρος στέφανος θωμάς αντώνης".split(),
+    "greek f family": "νικολάου γεωργίου δημητρίου ιωάννου βασιλείου αντωνίου πέτρου παύλου στεφάνου οικονόμου".split(),
+    "greek m family": "αγγελής βλάχος γαλανός δούκας ζέρβας καραγιάννης λάμπρου μακρής ράπτης σαμαράς".split(),
+}
+#: Draws from a list before letters are replaced instead.
+_LIST_DRAWS = 3
 
 
 def _draw(digest: Column, i: Column, size: int) -> Column:
@@ -40,9 +75,9 @@ def _resembling(text: Column, digest: Column) -> Column:
     """``text`` with every letter and digit replaced by another of its set."""
     def one(char: Column, i: Column) -> Column:
         out = F.when(char.rlike(r"^\d$"), F.when(i == 0, _draw(digest, i, 9) + 1).otherwise(_draw(digest, i, 10)).cast("string"))
-        for letters in LETTERS:
-            out = out.when(F.lower(char).rlike(f"^[{letters}]$"), F.substring(F.lit(letters), _draw(digest, i, len(letters)) + 1, F.lit(1)))
-        return out.when(char.rlike(r"^[a-zA-Z]$"), F.lit("k")).otherwise(char)
+        for found, letters in LETTERS:
+            out = out.when(F.lower(char).rlike(f"^[{found}]$"), F.substring(F.lit(letters), _draw(digest, i, len(letters)) + 1, F.lit(1)))
+        return out.otherwise(char)
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -54,7 +89,12 @@ def _surrogate(key: str) -> Column:
     octets = F.concat_ws(".", *((_draw(digest, F.lit(i), 222) + 1).cast("string") for i in range(4)))
     longer = F.expr("repeat('n', greatest(0, attempt - 3))")  # where short names run out
     size = F.length(entity)
-    name = F.concat(_resembling(F.substring(entity, F.lit(1), size - 1), digest), longer, F.substring(entity, size, F.lit(1)))
+    more = F.when(entity.rlike(r"\p{IsCyrillic}"), "н").when(entity.rlike(r"\p{IsGreek}"), "ν").otherwise("n")
+    name = F.concat(_resembling(F.substring(entity, F.lit(1), size - 1), digest), F.repeat(more, F.greatest(F.lit(0), F.col("attempt") - 3 - _LIST_DRAWS)), F.substring(entity, size, F.lit(1)))
+    listed = F.lit(None).cast("string")
+    for pool, names in NAMES.items():
+        listed = F.when(F.col("pool") == pool, F.get(F.array(*map(F.lit, names)), _draw(digest, F.lit(0), len(names)))).otherwise(listed)
+    name = F.when(F.col("attempt") < _LIST_DRAWS, F.coalesce(listed, name)).otherwise(name)
     email = F.concat(_resembling(F.substring_index(entity, "@", 1), digest), longer, F.lit("@mail"), _draw(digest, F.lit(59), 100).cast("string"), F.lit(".example.net"))
     return F.when(kind == "ip", octets).when(kind == "name", name).when(kind == "email", email).otherwise(_resembling(entity, digest))
 
@@ -67,7 +107,7 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("first"))
         judged = drawn.join(first, ["kind", "surrogate"]).join(originals, ["kind", "surrogate"], "left")
         again = F.col("original").isNotNull() | (F.struct("attempt", "entity") != F.col("first"))
-        judged = stored(judged.select("kind", "entity", "surrogate", "attempt", again.alias("again")), "surrogates")
+        judged = stored(judged.select("kind", "entity", "pool", "surrogate", "attempt", again.alias("again")), "surrogates")
         if judged.filter("again").isEmpty():
             return judged.select("kind", "entity", "surrogate")
         redrawn = judged.filter("again").withColumn("attempt", F.col("attempt") + 1).withColumn("surrogate", _surrogate(key))
@@ -83,6 +123,33 @@ def _with_digits(mention: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(mention, ""), one), "")
 
 
+def _other_initials(text: Column, key: str) -> Column:
+    """``text`` with each capital letter replaced by another of its script."""
+    old = new = ""
+    for first, last in ("AZ", "АЯ", "ΑΡ", "ΣΩ"):
+        letters = sorted(map(chr, range(ord(first), ord(last) + 1)), key=lambda c: sha256(f"{key}|{c}".encode()).digest())
+        old, new = old + "".join(letters), new + "".join(letters[1:] + letters[:1])
+    return F.translate(text, old, new)
+
+
+def _untitled(mention: Column) -> Column:
+    return F.regexp_replace(mention, f"^{_TITLES}", "")
+
+
+def _pools(parts: DataFrame) -> DataFrame:
+    """``kind``, ``entity`` and, for names, the list of :data:`NAMES` that suits all mentions."""
+    titled = F.col("mention").rlike(f"^{_TITLES}")
+    told = [F.max(F.col("mention").rlike(rf"^(?:\S+ )*?(?:{titles})\.? ")) for titles in (_FEMALE, _MALE)]
+    found = parts.groupBy("kind", "entity").agg(
+        told[0].alias("f"), told[1].alias("m"), F.min(F.when(titled, F.col("part") < F.col("n_parts") - 1)).alias("given"))
+    entity = F.col("entity")
+    script = F.when(entity.rlike(r"^\p{IsCyrillic}"), "cyrillic").when(entity.rlike(r"^\p{IsGreek}"), "greek").when(entity.rlike(r"^\p{IsLatin}"), "latin")
+    gender = F.when(F.col("f") != F.col("m"), F.when(F.col("f"), "f").otherwise("m")).when(entity.rlike("[aаяαάηή]$"), "f").otherwise("m")
+    neutral = (script == "latin") & ~((gender == "f") & entity.rlike("(?:[eo]v|in|sk|skay)a$"))
+    pool = F.when(F.col("given"), F.concat_ws(" ", script, gender, F.lit("given"))).when(neutral, "latin family").otherwise(F.concat_ws(" ", script, gender, F.lit("family")))
+    return found.select("kind", "entity", F.when(F.col("kind") == "name", pool).alias("pool"))
+
+
 def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     """``mention`` and ``replacement`` for distinct ``mention`` texts."""
     kind = F.lit("name")
@@ -90,20 +157,29 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
         kind = F.when(F.col("mention").rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     digits = F.regexp_replace("mention", r"\D", "")
     # Names are mapped word by word, so a surname alone still points to the same person.
-    words = F.split(F.regexp_replace("mention", r"^\S+ ", ""), "[ -]")
+    words = F.regexp_extract_all(_untitled(F.col("mention")), F.lit(_NAME_WORD), F.lit(0))
     keys = F.when(F.col("kind") == "name", F.transform(words, F.lower)).when(
         F.col("kind").isin("phone", "card"), F.array(digits)).otherwise(F.array(F.lower("mention")))
-    parts = mentions.withColumn("kind", kind).select("mention", "kind", F.posexplode(keys).alias("part", "entity"))
-    found = parts.join(_distinct_surrogates(parts.select("kind", "entity").distinct(), key), ["kind", "entity"])
+    parts = mentions.withColumn("kind", kind).withColumn("keys", keys).select("mention", "kind", F.size("keys").alias("n_parts"), F.posexplode("keys").alias("part", "entity"))
+    found = parts.join(_distinct_surrogates(_pools(parts), key), ["kind", "entity"])
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("part", "surrogate"))), lambda x: x["surrogate"])
     mapped = found.groupBy("mention", "kind").agg(ordered.alias("new")).withColumn("one", F.get("new", F.lit(0)))
-    title, joint = F.regexp_extract("mention", r"^\S+ ", 0), F.when(F.col("mention").rlike(r"\p{Ll}-\p{Lu}"), "-").otherwise(" ")
+    name = _untitled(F.col("mention"))
+    title = F.regexp_extract("mention", f"^{_TITLES}", 0)
+    between = F.transform(F.split(name, _NAME_WORD, -1), lambda gap: _other_initials(gap, key))
+    cased = F.zip_with(F.regexp_extract_all(name, F.lit(_NAME_WORD), F.lit(0)), "new", lambda old, new: F.when(old == F.upper(old), F.upper(new)).otherwise(F.initcap(new)))
+    renamed = F.array_join(F.flatten(F.zip_with(between, cased, lambda gap, word: F.array(gap, F.coalesce(word, F.lit(""))))), "")
     upper = (F.col("mention") == F.upper("mention")) & (F.col("kind") == "email")
-    return mapped.select("mention", F.when(F.col("kind") == "name", F.concat(title, F.initcap(F.get("new", F.lit(0))), F.coalesce(F.concat(joint, F.initcap(F.get("new", F.lit(1)))), F.lit(""))))
+    return mapped.select("mention", F.when(F.col("kind") == "name", F.concat(title, renamed))
                          .when(F.col("kind").isin("phone", "card"), _with_digits(F.col("mention"), F.col("one")))
                          .when(upper, F.upper("one")).otherwise(F.col("one")).alias("replacement"))
 
 
+def _with_people(people: Column) -> Column:
+    """The pattern of all mentions in a text that names ``people``."""
+    return F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), people, F.lit(r")(?!\p{L})"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every mention in ``text`` replaced, and ``n_replaced``.
 
@@ -114,12 +190,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     columns = [c for c in docs.columns if c.lower() != "n_replaced"]
     rows = docs.select(F.struct(*columns).alias("row"), F.col("text"), F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("text").alias("node"))
-    hits = stored(
-        rows.filter(F.col("text").rlike(ANY)).select("doc", "node", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "mention"))
-        .distinct(), "personal_mentions")
+    found = rows.filter(F.col("text").rlike(ANY)).select("doc", "node", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mentions"))
+    titled = F.filter("mentions", lambda m: m.rlike(f"^{_TITLES}"))
+    words = F.array_distinct(F.flatten(F.transform(titled, lambda m: F.regexp_extract_all(_untitled(m), F.lit(_NAME_WORD), F.lit(0)))))
+    named = found.withColumn("words", words).withColumn(
+        "people", F.when(F.size("words") > 0, F.array_join(F.array_union("words", F.transform("words", F.upper)), "|")))
+    mentions = F.when(F.col("people").isNull(), F.col("mentions")).otherwise(F.regexp_extract_all("text", _with_people(F.col("people")), F.lit(0)))
+    hits = stored(named.select("doc", "node", "people", F.posexplode(mentions).alias("at", "mention")).distinct(), "personal_mentions")
     new = hits.join(_replacements(hits.select("mention").distinct(), key), "mention").groupBy("doc", "node").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "replacement"))), lambda x: x["replacement"]).alias("new"))
-    between = F.split("text", ANY, -1)
+        F.transform(F.array_sort(F.collect_list(F.struct("at", "replacement"))), lambda x: x["replacement"]).alias("new"),
+        F.first("people").alias("people"))
+    between = F.split("text", F.coalesce(_with_people(F.col("people")), F.lit(ANY)), -1)
     text = F.array_join(F.flatten(F.zip_with(between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.when(F.col("new").isNotNull(), text).otherwise(F.col("text"))
     return rows.join(new, ["doc", "node"], "left").select(

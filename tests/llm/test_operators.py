@@ -17,7 +17,7 @@ from marketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_
 from marketlens.llm.quality import judge_quality, quality_measures
 from marketlens.llm.repeated_lines import remove_repeated_lines
 from marketlens.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages
-from marketlens.llm.surrogates import replace_personal_data
+from marketlens.llm.surrogates import NAMES, replace_personal_data
 from marketlens.llm.token_counts import TokenCounter, token_counts
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -181,6 +181,25 @@ def test_surrogates_are_consistent_and_distinct(table):
     assert (found[903], found[904]) == (None, "plain 12.5 text")
 
 
+def test_names_are_replaced_in_the_whole_document(table):
+    # Made-up people.
+    rows = [
+        (1, "Mr John Michael Smith met Frau Dr. Anna Weiß. Smith's friend John said: SMITH!"), (2, "Smith without a title"),
+        (3, "Dr Παπάς, Г-н Чехов, Г-жа Щукина, Mr Łukasz Żółć"), (4, "Prof J. R. van Dyke, Mrs O'Brien-Jones and O'Brien")]
+    rows += [(100 + i, f"Г-н Жих{a}{b}щ") for i, (a, b) in enumerate((a, b) for a in "чхжшщ" for b in "чхжшщ")]
+    new = {r.doc_id: r.text for r in replace_personal_data(table(rows), "k").collect()}
+    one = re.fullmatch(r"Mr (\w+) (\w+) (\w+) met Frau Dr\. (\w+) (\w+)\. (\w+)'s friend (\w+) said: (\w+)!", new[1])
+    assert one[3] == one[6] == one[8].capitalize() and one[8].isupper() and one[1] == one[7]
+    assert one[1].lower() in NAMES["latin m given"] and one[4].lower() in NAMES["latin f given"]
+    assert not set(one.groups()) & {"John", "Michael", "Smith", "SMITH", "Anna", "Weiß"} and new[2] == rows[1][1]
+    assert re.fullmatch(r"Dr [Ά-ώ]+, Г-н [А-я]+ов, Г-жа [А-я]+ова, Mr \w+ \w+", new[3])
+    assert not re.search("Παπ|Чех|Щук|Łuk|Żół", new[3])
+    four = re.fullmatch(r"Prof [A-Z]\. [A-Z]\. van (\w+), Mrs (\w+)-(\w+) and (\w+)", new[4])
+    assert four[2] == four[4] and "J. R." not in new[4]
+    many = [new[i] for i in range(100, 125)]
+    assert len(set(many)) == 25 and not any("Жих" in t or re.search("[a-z]", t) for t in many)
+
+
 def test_benchmark_passages_with_replaced_words(spark, table):
     item = [f"q{k}" for k in range(30)]
     changed = [w if k % 9 != 4 else "other" for k, w in enumerate(item)]
