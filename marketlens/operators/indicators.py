@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ from marketlens.operators.series import (
     CHUNK,
     CORE,
     POS,
+    chunk_of,
     chunk_window,
     forward_fill,
     series_window,
@@ -49,11 +51,6 @@ from marketlens.operators.series import (
 EMA_SPAN = 14
 RSI_WINDOW = 14
 VOL_WINDOW = 24
-# Rows of history copied in front of a chunk for the EMA.  Each observation
-# shrinks the weight of the starting state by at least (1 - 2/15), and
-# (13/15) ** 320 is far below double precision, so a chunk's EMA matches the
-# whole-series recursion.
-EMA_WARMUP = 320
 
 # Forecast horizons in rows: one hour, one day and one week of hourly bars.
 HORIZONS = {"1h": 1, "1d": 24, "7d": 168}
@@ -64,22 +61,75 @@ def _ema_schema(df: DataFrame, out: str) -> StructType:
     return StructType(fields + [StructField(out, DoubleType(), True)])
 
 
-def ema_by_chunk(ext: DataFrame, keys: Sequence[str], col: str, out: str, span: int = EMA_SPAN) -> DataFrame:
-    """Recursive EMA per (series, chunk); keeps only each chunk's own rows.
+def _step(before: float, x: float, rows: int, alpha: float) -> float:
+    """The EMA after price ``x``, ``rows`` rows after the EMA was ``before``."""
+    weight = (1.0 - alpha) ** rows
+    return (weight * before + alpha * x) / (weight + alpha)
 
-    ``ext`` must come from :func:`with_halo` with at least ``EMA_WARMUP``
-    rows of history.
+
+def ema_starts(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int, span: int = EMA_SPAN) -> DataFrame:
+    """For each chunk the EMA before it (``_ema``) and the rows since the last price (``_quiet``).
+
+    A chunk changes the EMA by a linear function.  Each chunk is reduced to
+    that function, and the small chunk table is then gone through in order.
     """
     alpha = 2.0 / (span + 1.0)
+    rows = df.select(*keys, POS, F.col(col).cast("double").alias("_x")).withColumn(CHUNK, chunk_of(chunk_rows))
+    ids = [f for f in rows.schema.fields if f.name in (*keys, CHUNK)]
+    names = [f.name for f in ids]
+    summary = StructType(ids + [StructField(c, DoubleType()) for c in ("_rows", "_lead", "_first", "_end", "_factor", "_tail")])
+
+    def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values(POS, kind="stable")["_x"].reset_index(drop=True)
+        out = pdf[names].head(1).copy()
+        out["_rows"] = float(len(x))
+        at = np.flatnonzero(x.notna())
+        found = [None] * 5
+        if len(at):
+            weights = (1.0 - alpha) ** np.diff(at)
+            found = [at[0], x[at[0]], x.ewm(alpha=alpha, adjust=False).mean().iloc[-1], np.prod(weights / (weights + alpha)), len(x) - 1 - at[-1]]
+        for name, value in zip(("_lead", "_first", "_end", "_factor", "_tail"), found):
+            out[name] = np.nan if value is None else float(value)
+        return out
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(CHUNK)
+        ema, quiet, starts = np.nan, 0.0, []
+        for r in pdf[["_rows", "_lead", "_first", "_end", "_factor", "_tail"]].to_numpy():
+            starts.append((ema, quiet))
+            n, lead, first, end, factor, tail = r
+            if np.isnan(first):
+                quiet += n
+                continue
+            begin = first if np.isnan(ema) else _step(ema, first, quiet + lead + 1, alpha)
+            ema, quiet = end + factor * (begin - first), tail
+        pdf["_ema"], pdf["_quiet"] = zip(*starts)
+        return pdf[[*names, "_ema", "_quiet"]]
+
+    starts = StructType(ids + [StructField("_ema", DoubleType()), StructField("_quiet", DoubleType())])
+    return rows.groupBy(*keys, CHUNK).applyInPandas(reduce, summary).groupBy(*keys).applyInPandas(carry, starts)
+
+
+def ema_by_chunk(ext: DataFrame, starts: DataFrame, keys: Sequence[str], col: str, out: str, span: int = EMA_SPAN) -> DataFrame:
+    """Recursive EMA per (series, chunk) from the state in :func:`ema_starts`; keeps only each chunk's own rows."""
+    alpha = 2.0 / (span + 1.0)
     schema = _ema_schema(ext, out)
     names = [f.name for f in schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(POS, kind="stable")
-        pdf[out] = pdf[col].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        return pdf[pdf[CORE].astype(bool)][names]
+        x = pdf[col].astype("float64").to_numpy(copy=True)
+        before, quiet = pdf["_ema"].iloc[0], pdf["_quiet"].iloc[0]
+        at = np.flatnonzero(~np.isnan(x))
+        lead = at[0] if len(at) else len(x)
+        if len(at) and not pd.isna(before):
+            x[lead] = _step(before, x[lead], quiet + lead + 1, alpha)
+        ema = pd.Series(x).ewm(alpha=alpha, adjust=False).mean().to_numpy(copy=True)
+        ema[:lead] = before
+        pdf[out] = ema
+        return pdf[names]
 
-    return ext.groupBy(*keys, CHUNK).applyInPandas(run, schema)
+    return ext.where(F.col(CORE)).join(starts, [*keys, CHUNK]).groupBy(*keys, CHUNK).applyInPandas(run, schema)
 
 
 def _window_columns(w, price: str, horizons: dict[str, int]) -> list:
@@ -183,13 +233,12 @@ def add_indicators(
         raise ValueError("chunked series are repaired before the indicator pass")
     filled = forward_fill(df, keys, {price: "_f_price", volume: "_f_volume"}, chunk_rows)
     ahead = max(horizons.values(), default=0)
-    back = EMA_WARMUP if with_ema else VOL_WINDOW
-    ext = with_halo(filled, back=back, ahead=ahead, chunk_rows=chunk_rows)
+    ext = with_halo(filled, back=VOL_WINDOW, ahead=ahead, chunk_rows=chunk_rows)
     w = chunk_window(keys)
     ext = _gains(ext, w, price)
     ext = _finish(ext.select("*", *_window_columns(w, price, horizons)), price)
     if with_ema:
-        return ema_by_chunk(ext, keys, price, "ema_14")
+        return ema_by_chunk(ext, ema_starts(df, keys, price, chunk_rows), keys, price, "ema_14")
     return ext.where(F.col(CORE)).drop(CHUNK, CORE)
 
 
@@ -198,8 +247,8 @@ def add_ema(df: DataFrame, keys: Sequence[str], col: str = "price", out: str = "
     """Only the recursive EMA of ``col`` on positioned rows."""
     if chunk_rows is None:
         return series_pass(df, keys, (), col, span).withColumnRenamed("ema_14", out)
-    ext = with_halo(df, back=EMA_WARMUP, ahead=0, chunk_rows=chunk_rows)
-    return ema_by_chunk(ext, keys, col, out, span)
+    ext = with_halo(df, back=0, ahead=0, chunk_rows=chunk_rows)
+    return ema_by_chunk(ext, ema_starts(df, keys, col, chunk_rows, span), keys, col, out, span)
 
 
 def add_future_prices(df: DataFrame, keys: Sequence[str], price: str = "price",
