@@ -76,8 +76,8 @@ class Words:
         return range_hash(self.hashes, starts, starts + size)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Each batch cut into slices of about ``SLICE_BYTES``, with the words of ``column``; a null text is empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each batch cut into slices of about ``SLICE_BYTES``, with the bytes of ``column`` and where each text begins; a null text is empty."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()).fill_null("")
         sizes = np.diff(np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]) if len(texts) else []
@@ -87,7 +87,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
                 if i > start:
                     part = texts.slice(start, i - start)
                     offsets = np.frombuffer(part.buffers()[1], dtype=np.int64)[part.offset : part.offset + len(part) + 1]
-                    data = np.frombuffer(part.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
-                    yield batch.slice(start, i - start), Words(data, offsets - offsets[0])
+                    yield batch.slice(start, i - start), np.frombuffer(part.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
                 start, held = i, 0
             held += size or 0
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The slices of :func:`text_slices` with their words."""
+    for part, data, offsets in text_slices(batches, column):
+        yield part, Words(data, offsets)
