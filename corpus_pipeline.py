@@ -68,9 +68,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
-    """The corpus made from the ``documents`` table in the folder ``tables``."""
-    docs = read_table(spark, tables, "documents")
+def run(spark: SparkSession, base: str) -> DataFrame:
+    """The corpus made from the ``documents`` table in the folder ``base``."""
+    docs = read_table(spark, base, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables), f"corpus_{name}")
+        docs = stored(stage(spark, docs, base), f"corpus_{name}")
     return docs
