@@ -12,14 +12,7 @@ holds an earlier gap depends on that gap's fill.  Because ``lo`` never
 decreases, gaps split into independent *chains*: a new chain starts when the
 previous gap lies before the current gap's ``lo``.
 
-Execution, whole-series layout (bounded series such as bars,
-:func:`mark_gaps` and :func:`replay_chains`):
-
-* window terms over the 19 rows on either side tell whether a gap chains to
-  a neighbour; a gap that forms a chain on its own, the usual case, takes
-  the native window average over its frame;
-* gaps of longer chains are replayed in order inside the grouped pandas
-  pass that also computes the EMA, on the same partitioning.
+Bounded series are repaired by a fold over arrays (:mod:`marketlens.operators.folds`).
 
 Execution, chunked layout (:func:`local_mean_fills`, series too long for one
 task):
@@ -42,17 +35,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.folds import FRAME_WIDTH, frame_start
 from marketlens.operators.series import POS
 
-FRAME_WIDTH = 20
-
 
 def frame_bounds(pos: Column, n: Column, width: int = FRAME_WIDTH) -> tuple[Column, Column]:
     """``lo`` and ``hi`` of a gap's averaging frame."""
-    half = width // 2
-    lo = F.least(F.greatest(pos - half, F.lit(0)), F.greatest(n - width, F.lit(0)))
-    hi = F.least(lo + (width - 1), n - 1)
-    return lo, hi
+    lo = frame_start(pos, n, width)
+    return lo, F.least(lo + (width - 1), n - 1)
 
 
 def _replay_chain(width: int):
@@ -181,70 +171,3 @@ def mask_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = ("pric
     hits = {c: F.col(c).isNotNull() & (uniform_draw(seed, keys, ts, c) < F.lit(prob)) for c in cols}
     out = df.withColumns({f"masked_{c}": hit for c, hit in hits.items()})
     return out.withColumns({c: F.when(~F.col(f"masked_{c}"), F.col(c)) for c in cols})
-
-
-def mark_gaps(df: DataFrame, keys: Sequence[str], cols: Sequence[str], width: int = FRAME_WIDTH) -> DataFrame:
-    """Native part of local-mean repair for whole-series partitions.
-
-    For every column ``c`` adds ``_fill_<c>``, the fill of a gap that forms a
-    chain on its own (an average over its frame), and ``_replay_<c>``, true
-    for gaps of longer chains, which :func:`replay_chains` fills in order.
-    A gap chains to an earlier one when that gap lies in its frame, so only
-    the 19 rows on either side need to be inspected.  All window terms share
-    four frames and are built in one projection, so Spark evaluates them in
-    four window operators whatever the number of columns.
-    """
-    half = width // 2
-    w = Window.partitionBy(*keys).orderBy(POS)
-    whole = Window.partitionBy(*keys)
-    pos, n = F.col(POS), F.col("n")
-    lo, _ = frame_bounds(pos, n, width)
-    terms = []
-    for c in cols:
-        miss = F.col(c).isNull()
-        terms += [
-            F.max(F.when(miss, pos)).over(w.rowsBetween(-(width - 1), -1)).alias(f"_prev_{c}"),
-            F.min(F.when(miss, pos)).over(w.rowsBetween(1, width - 1)).alias(f"_next_{c}"),
-            F.avg(c).over(w.rowsBetween(-half, half - 1)).alias(f"_mid_{c}"),
-            F.avg(F.when(pos < width, F.col(c))).over(whole).alias(f"_head_{c}"),
-            F.avg(F.when(pos >= n - width, F.col(c))).over(whole).alias(f"_tail_{c}"),
-        ]
-    out = df.select("*", *terms)
-    flags = {}
-    for c in cols:
-        miss = F.col(c).isNull()
-        prev_gap, next_gap = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
-        next_lo, _ = frame_bounds(next_gap, n, width)
-        chained = (prev_gap.isNotNull() & (prev_gap >= lo)) | (next_gap.isNotNull() & (next_lo <= pos))
-        fill = F.when(lo == pos - half, F.col(f"_mid_{c}")).when(lo == 0, F.col(f"_head_{c}")).otherwise(
-            F.col(f"_tail_{c}")
-        )
-        flags[f"_replay_{c}"] = miss & chained
-        flags[f"_fill_{c}"] = F.when(miss & ~chained, fill)
-    return out.withColumns(flags).drop(*[f"_{k}_{c}" for c in cols for k in ("prev", "next", "mid", "head", "tail")])
-
-
-def replay_chains(pdf: pd.DataFrame, cols: Sequence[str], width: int = FRAME_WIDTH) -> pd.DataFrame:
-    """Fill one series' gaps in place (pandas, rows sorted by ``pos``).
-
-    Single-gap chains take their native fill; gaps of longer chains are
-    replayed in ascending order over the original values, so gaps outside
-    the chain never count as present.
-    """
-    half = width // 2
-    n = len(pdf)
-    for c in cols:
-        vals = pdf[c].to_numpy(dtype="float64", na_value=np.nan).copy()
-        replay = pdf[f"_replay_{c}"].to_numpy(dtype=bool)
-        if replay.any():
-            for p in np.flatnonzero(replay):
-                lo = min(max(p - half, 0), max(n - width, 0))
-                hi = min(lo + width - 1, n - 1)
-                seg = vals[lo : hi + 1]
-                present = seg[~np.isnan(seg)]
-                vals[p] = present.mean() if present.size else np.nan
-        single = pdf[f"_fill_{c}"].to_numpy(dtype="float64", na_value=np.nan)
-        filled = np.where(replay, vals, pdf[c].to_numpy(dtype="float64", na_value=np.nan))
-        filled = np.where(np.isnan(filled) & ~np.isnan(single), single, filled)
-        pdf[c] = filled
-    return pdf.drop(columns=[f"_{k}_{c}" for c in cols for k in ("fill", "replay")])

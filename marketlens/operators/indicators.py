@@ -3,10 +3,9 @@
 All indicators are evaluated in one pass, in one of two layouts
 (:mod:`marketlens.operators.series`): whole series per partition for bounded
 series such as bars, or chunks with halos for unbounded tick series.  The
-rolling means, deviations, lags and leads are native window functions; only
-the recursive steps (the EMA, and chained gap repair for bars), which Spark
-cannot express as windows, run as a pandas function grouped by the same
-keys; Spark shuffles its output once more for the windows after it.
+rolling means, deviations, lags and leads are native window functions.  The
+EMA is recursive: whole series are folded as arrays
+(:mod:`marketlens.operators.folds`), chunks go through a pandas function.
 
 Definitions (``t`` counts rows from 0 within the series):
 
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.functions import fear_greed, pct_change_expr, volatility_pct
-from marketlens.operators.imputation import mark_gaps, replay_chains
+from marketlens.operators.folds import EMA_SPAN, fold_series
 from marketlens.operators.series import (
     CHUNK,
     CORE,
@@ -48,7 +47,6 @@ from marketlens.operators.series import (
     with_halo,
 )
 
-EMA_SPAN = 14
 RSI_WINDOW = 14
 VOL_WINDOW = 24
 
@@ -169,34 +167,6 @@ def _finish(df: DataFrame, price: str) -> DataFrame:
     }).drop("_gain", "_loss", "_f_price", "_f_volume")
 
 
-def series_pass(df: DataFrame, keys: Sequence[str], impute: Sequence[str] = (), ema_of: str | None = None,
-                span: int = EMA_SPAN) -> DataFrame:
-    """One grouped pandas pass per whole series: chained-gap replay and the EMA.
-
-    Grouping by the series key reuses the partitioning of the preceding
-    windows; the windows after it shuffle its output once.  Only the two
-    recursive steps run here; everything else stays in native expressions.
-    """
-    impute = list(impute)
-    helpers = {f"_{k}_{c}" for c in impute for k in ("fill", "replay")}
-    fields = [f for f in df.schema.fields if f.name not in helpers]
-    if ema_of:
-        fields.append(StructField("ema_14", DoubleType(), True))
-    schema = StructType(fields)
-    names = [f.name for f in fields]
-    alpha = 2.0 / (span + 1.0)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
-        if impute:
-            pdf = replay_chains(pdf, impute)
-        if ema_of:
-            pdf["ema_14"] = pdf[ema_of].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        return pdf[names]
-
-    return df.groupBy(*keys).applyInPandas(run, schema)
-
-
 def add_indicators(
     df: DataFrame,
     keys: Sequence[str],
@@ -205,22 +175,18 @@ def add_indicators(
     chunk_rows: int | None = None,
     horizons: dict[str, int] | None = None,
     with_ema: bool = True,
-    impute: Sequence[str] = (),
 ) -> DataFrame:
     """Add the seven indicators (and optionally future prices) to positioned rows.
 
-    ``df`` must carry ``pos`` (and ``n`` when imputing).  With ``chunk_rows``
-    None a series is one partition (bounded series); otherwise series are cut
-    into chunks with halos.  ``impute`` names measures to repair first (only
-    in the whole-series layout; chunked callers repair before).  With
-    ``horizons`` the price that many rows ahead is added as ``price_<name>``.
+    ``df`` must carry ``pos``; missing values are repaired before.  With
+    ``chunk_rows`` None a series is one partition (bounded series); otherwise
+    series are cut into chunks with halos.  With ``horizons`` the price that
+    many rows ahead is added as ``price_<name>``.
     """
     keys = list(keys)
     horizons = horizons or {}
     if chunk_rows is None:
-        d = mark_gaps(df, keys, impute) if impute else df
-        if impute or with_ema:
-            d = series_pass(d, keys, impute, price if with_ema else None)
+        d = fold_series(df, keys, [POS], ema_of=price) if with_ema else df
         w = series_window(keys)
         running = w.rowsBetween(Window.unboundedPreceding, 0)
         d = _gains(d, w, price).select(
@@ -229,8 +195,6 @@ def add_indicators(
             F.last(volume, ignorenulls=True).over(running).alias("_f_volume"),
         )
         return _finish(d.select("*", *_window_columns(w, price, horizons)), price)
-    if impute:
-        raise ValueError("chunked series are repaired before the indicator pass")
     filled = forward_fill(df, keys, {price: "_f_price", volume: "_f_volume"}, chunk_rows)
     ahead = max(horizons.values(), default=0)
     ext = with_halo(filled, back=VOL_WINDOW, ahead=ahead, chunk_rows=chunk_rows)
@@ -246,7 +210,7 @@ def add_ema(df: DataFrame, keys: Sequence[str], col: str = "price", out: str = "
             span: int = EMA_SPAN, chunk_rows: int | None = None) -> DataFrame:
     """Only the recursive EMA of ``col`` on positioned rows."""
     if chunk_rows is None:
-        return series_pass(df, keys, (), col, span).withColumnRenamed("ema_14", out)
+        return fold_series(df, keys, [POS], ema_of=col, span=span).withColumnRenamed("ema_14", out)
     ext = with_halo(df, back=0, ahead=0, chunk_rows=chunk_rows)
     return ema_by_chunk(ext, ema_starts(df, keys, col, chunk_rows, span), keys, col, out, span)
 

@@ -10,8 +10,9 @@ Two routes, which agree because the objective is strictly convex whenever
 both classes occur:
 
 * many small models (one per series and horizon): ``applyInPandas`` grouped
-  by model, solving with a damped Newton iteration in NumPy.  A group holds
-  one series' training rows, whose length is bounded by the bar window.
+  by series, solving with a damped Newton iteration in NumPy.  A group holds
+  one series' training rows, whose length is bounded by the bar window, and
+  fits all horizons from them.
 * one pooled model over every series: MLlib's ``LogisticRegression`` with
   ``regParam = 1 / (C * rows)`` and no internal standardisation, which is
   the same objective scaled by ``1 / (C * rows)``.
@@ -102,41 +103,39 @@ def fold_accuracies(x: np.ndarray, y: np.ndarray, folds: np.ndarray, c: float =
 
 
 MODEL_SCHEMA_FIELDS = (
-    "n_rows bigint, status string, coefficients array<double>, intercept double, cv_score double, cv_std double"
+    "horizon string, n_rows bigint, status string, coefficients array<double>, intercept double, "
+    "cv_score double, cv_std double"
 )
 
 
-def grouped_model_fitter(keys: Sequence[str], label: str = "label", c: float = 1.0,
-                         fit: bool = True, cross_validate: bool = False):
-    """A pandas function fitting one model (and optionally its CV) per group.
+def series_model_fitter(keys: Sequence[str], horizons: Sequence[str], carried: Sequence[str] = (), c: float = 1.0,
+                        fit: bool = True, cross_validate: bool = False):
+    """A pandas function that fits one model per horizon (and optionally its CV) to one series.
 
-    Input columns: ``keys``, the nine ``z_`` features, ``label`` and, for
-    cross-validation, ``fold``.
+    Input columns: ``keys``, the nine ``z_`` features, ``target_<horizon>`` for
+    each horizon and, for cross-validation, ``fold``.  All horizons share one
+    matrix.  ``carried`` columns are set on one row of a series and returned
+    with each of its models.
     """
-    keys = list(keys)
+    keys, carried = list(keys), list(carried)
+
+    def model(x: np.ndarray, y: np.ndarray, folds: np.ndarray | None) -> dict:
+        row = {"n_rows": len(y), "status": "ok", "coefficients": None, "intercept": None, "cv_score": None, "cv_std": None}
+        if y.min() == y.max():
+            return row | {"status": "one_class"}
+        if fit:
+            w, b = fit_logistic(x, y, c)
+            row |= {"coefficients": [float(v) for v in w], "intercept": b}
+        accs = [] if folds is None else fold_accuracies(x, y, folds, c)
+        if accs:
+            row |= {"cv_score": float(np.mean(accs)), "cv_std": float(np.std(accs))}
+        return row
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[Z_FEATURES].to_numpy(dtype="float64")
-        y = pdf[label].to_numpy(dtype=np.int64)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["n_rows"] = len(pdf)
-        one_class = y.min() == y.max()
-        row["status"] = "one_class" if one_class else "ok"
-        row["coefficients"] = None
-        row["intercept"] = None
-        row["cv_score"] = None
-        row["cv_std"] = None
-        if not one_class:
-            if fit:
-                w, b = fit_logistic(x, y, c)
-                row["coefficients"] = [float(v) for v in w]
-                row["intercept"] = b
-            if cross_validate:
-                accs = fold_accuracies(x, y, pdf["fold"].to_numpy(dtype=np.int64), c)
-                if accs:
-                    row["cv_score"] = float(np.mean(accs))
-                    row["cv_std"] = float(np.std(accs))
-        return pd.DataFrame([row])
+        folds = pdf["fold"].to_numpy(dtype=np.int64) if cross_validate else None
+        known = {k: pdf[k].iloc[0] for k in keys} | {k: pdf[k].dropna().iloc[0] for k in carried}
+        return pd.DataFrame([known | {"horizon": h} | model(x, pdf[f"target_{h}"].to_numpy(dtype=np.int64), folds) for h in horizons])
 
     return run
 

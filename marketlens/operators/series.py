@@ -11,10 +11,8 @@ later window, aggregate and grouped step.
 *Chunked layout* (:func:`locate`, :func:`with_halo`, :func:`chunk_window`,
 :func:`forward_fill`): a plain ``Window.partitionBy(series)`` puts a whole
 series into one task, which does not survive one very busy tick series.
-Positions are derived without a per-series sort (rows are counted per
-``(series, bucket)`` for a coarse time bucket, a running sum over that small
-table gives each bucket's offset, and rows are ranked within their bucket
-only); the series is then cut into chunks of ``chunk_rows`` rows, and a halo
+Positions come from one range-partitioned, sorted copy of the rows: a running
+sum over the sizes of the parts gives each part's offset; the series is then cut into chunks of ``chunk_rows`` rows, and a halo
 of neighbouring rows is copied into each chunk, so a window that looks
 ``back`` rows behind and ``ahead`` rows in front can be evaluated per
 ``(series, chunk)`` and filtered to the chunk's own rows.
@@ -27,43 +25,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import write_and_read
+
 # Rows per (series, chunk) window group.  Small enough that one long series
 # spreads over many tasks, large enough that the halo (at most 320 rows of
 # history) adds only a few percent; shorter series are one chunk.
 DEFAULT_CHUNK_ROWS = 1 << 13
 
 POS = "pos"
+PART = "_part"
+ROW = "_row"
 CHUNK = "_chunk"
 CORE = "_core"
 
 
-def locate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column) -> DataFrame:
+def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` written once in the order of ``keys`` and ``order``, with the place of each row.
+
+    Rows are range-partitioned, so one busy hour of one series spreads over as
+    many tasks as its rows need.  ``_part`` numbers the parts in order and
+    ``_row`` the rows within a part.  Later steps read the written table, not ``df``.
+    """
+    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    place = F.monotonically_increasing_id()
+    placed = ranged.withColumn("_place", place).withColumns(
+        {PART: F.shiftright("_place", 33), ROW: F.col("_place").bitwiseAND((1 << 33) - 1)}).drop("_place")
+    return write_and_read(df.sparkSession, placed, "ordered_rows")
+
+
+def locate(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``pos`` (0-based rank by ``order`` within the series) and ``n``.
 
-    ``bucket`` must never decrease along ``order`` (for instance the day or
-    hour of the ordering time).  Only the per-bucket count table is windowed
-    per series; the rows are ranked within ``(series, bucket)``.
+    NULLs come first.  Only a small table, with a row for each series and part
+    of the ordered rows, is windowed by series.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
-    )
-    rank = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    # Rows without an ordering time share the NULL bucket, which sorts first.
-    held = offsets.withColumnRenamed("_bucket", "_of").withColumnsRenamed({k: f"_of_{k}" for k in keys})
-    same = F.col("_bucket").eqNullSafe(F.col("_of"))
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
-    joined = b.join(held, same).drop("_of", *[f"_of_{k}" for k in keys])
-    return joined.withColumns(
-        {POS: (F.col("_offset") + rank - 1).cast("long"), "n": F.col("n").cast("long")}
-    ).drop("_offset", "_bucket")
+    rows = in_order(df, keys, order)
+    parts = rows.groupBy(*keys, PART).agg(F.count(F.lit(1)).alias("_count"), F.min(ROW).alias("_first"))
+    series = Window.partitionBy(*keys)
+    before = F.sum("_count").over(series.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(
+        F.struct(*keys).alias("_of"), F.col(PART).alias("_of_part"),
+        (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_offset"), F.sum("_count").over(series).cast("long").alias("n"))
+    same = (F.struct(*keys).eqNullSafe(F.col("_of"))) & (F.col(PART) == F.col("_of_part"))
+    return rows.join(offsets, same).withColumn(POS, (F.col(ROW) + F.col("_offset")).cast("long")).drop(
+        PART, ROW, "_of", "_of_part", "_offset")
 
 
 def chunk_of(chunk_rows: int) -> Column:

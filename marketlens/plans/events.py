@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import hour_of
+from marketlens.functions import hour_of, nan_to_null
 from marketlens.operators.indicators import add_indicators
 from marketlens.operators.series import DEFAULT_CHUNK_ROWS, locate
-from marketlens.plans.features import current_fear_greed_from, feature_rows
+from marketlens.plans.features import newest_fear_greed
 from marketlens.plans.training import features_with_future, kept_rows
 from marketlens.sources.tables import read_table
 
@@ -53,15 +53,15 @@ def events_hourly_bars(spark: SparkSession, base: str) -> DataFrame:
 def events_current_fear_greed(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Current fear/greed index of each stand-in series."""
     bars = hourly_event_bars(read_table(spark, base, "events"))
-    return current_fear_greed_from(feature_rows(bars, KEYS, chunk_rows=chunk_rows, with_ema=False), KEYS)
+    return newest_fear_greed(bars, KEYS, chunk_rows)
 
 
 def event_ticks(events: DataFrame) -> DataFrame:
-    """One tick per event with a type: price = value, volume = user_id % 100 + 1."""
-    vol = (F.col("user_id") % 100 + 1).cast("double")
+    """One tick per event with a type: price = value (NaN is NULL), volume = user_id % 100 + 1."""
+    price, vol = nan_to_null("value"), (F.col("user_id") % 100 + 1).cast("double")
     return events.where(F.col("event_type").isNotNull()).select(
         "event_id", F.col("event_type").alias("symbol"), F.col("ts").cast("timestamp").alias("ts"),
-        F.col("value").alias("price"), vol.alias("volume"), (F.col("value") * vol).alias("market_cap"),
+        price.alias("price"), vol.alias("volume"), (price * vol).alias("market_cap"),
     )
 
 
@@ -69,7 +69,7 @@ def events_tick_indicators(spark: SparkSession, base: str, chunk_rows: int = DEF
     """The seven indicators over stand-in ticks (ties in time broken by event id)."""
     ticks = event_ticks(read_table(spark, base, "events"))
     # Time, then event id; the remaining columns only order repeated ids.
-    located = locate(ticks, KEYS, ["ts", "event_id", "price", "volume"], hour_of("ts"))
+    located = locate(ticks, KEYS, ["ts", "event_id", "price", "volume"])
     out = add_indicators(located, KEYS, chunk_rows=chunk_rows)
     return out.select("event_id", "symbol", "ts", "ema_14", "rsi_14", "pct_price", "pct_volume", "volatility",
                       "volatility_pct", "fg_index")

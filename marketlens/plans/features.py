@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_of, finite, iso_text
-from marketlens.operators.imputation import impute_local_mean, local_mean_fills, mark_gaps, mask_values
-from marketlens.operators.indicators import add_ema, add_indicators, series_pass
+from marketlens.operators.folds import fold_series
+from marketlens.operators.imputation import impute_local_mean, local_mean_fills, mask_values
+from marketlens.operators.indicators import VOL_WINDOW, add_ema, add_indicators
 from marketlens.operators.series import POS, locate, number_rows
-from marketlens.session import output_path
+from marketlens.session import write_and_read
 from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, clean_bars
 from marketlens.sources.tables import read_table
 
@@ -30,12 +31,12 @@ def positioned(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> D
 
     Bar series are bounded by their calendar (one bar per hour of a fixed
     window), so by default a series is numbered within its own partition.
-    With ``chunk_rows`` positions come from per-day counts instead, the
+    With ``chunk_rows`` positions come from range partitions instead, the
     layout for series too long for one task.
     """
     if chunk_rows is None:
         return number_rows(bars, keys, ["ts"])
-    return locate(bars, keys, ["ts"], day_of("ts"))
+    return locate(bars, keys, ["ts"])
 
 
 def feature_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None,
@@ -48,7 +49,8 @@ def feature_rows(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None,
     """
     bars = bars.select(*keys, "ts", *MEASURES)
     if chunk_rows is None:
-        return add_indicators(positioned(bars, keys), keys, horizons=horizons, with_ema=with_ema, impute=MEASURES)
+        repaired = fold_series(bars, keys, ["ts"], repair=MEASURES, ema_of="price" if with_ema else None)
+        return add_indicators(repaired, keys, horizons=horizons, with_ema=False)
     filled = impute_local_mean(positioned(bars, keys, chunk_rows), keys, MEASURES)
     return add_indicators(filled, keys, chunk_rows=chunk_rows, horizons=horizons, with_ema=with_ema)
 
@@ -65,25 +67,6 @@ def load_clean_bars(spark: SparkSession, base: str) -> DataFrame:
     return clean_bars(read_table(spark, base, "hourly_bars"))
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                   sort_by: list[str] | None = None) -> DataFrame:
-    """Write a result table under the shared root and return it read back.
-
-    Reading back cuts the lineage, so later actions on the result reuse the
-    written files instead of recomputing the plan.  ``sort_by`` sorts rows
-    within each task's output (no shuffle), so Parquet min/max statistics let
-    readers that filter on those columns skip row groups.
-    """
-    path = output_path(spark, name)
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
 def build_feature_table(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Write and return the feature table of every clean bar."""
     feats = feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*FEATURE_COLUMNS)
@@ -107,19 +90,32 @@ def current_fear_greed_from(features: DataFrame, keys=SERIES) -> DataFrame:
     return latest.select(*keys, F.col("fg_index").alias("current_fg_index"), iso_text("ts").alias("timestamp"))
 
 
+def newest_fear_greed(bars: DataFrame, keys=SERIES, chunk_rows: int | None = None) -> DataFrame:
+    """Each series' newest fear/greed index (unrounded) and its ISO time.
+
+    The newest index depends on the last 24 rows and on what repairs their
+    gaps, so only the end of each series is repaired and goes through the
+    windows.
+    """
+    if chunk_rows is not None:
+        return current_fear_greed_from(feature_rows(bars, keys, chunk_rows=chunk_rows, with_ema=False), keys)
+    tail = fold_series(bars.select(*keys, "ts", "price", "volume"), keys, ["ts"], repair=["price", "volume"], last_rows=VOL_WINDOW)
+    return current_fear_greed_from(add_indicators(tail, keys, with_ema=False), keys)
+
+
 def current_fear_greed(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
-    """Each series' newest fear/greed index (unrounded) and its ISO time."""
-    return current_fear_greed_from(feature_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows, with_ema=False))
+    """The newest fear/greed index of every bar series."""
+    return newest_fear_greed(load_clean_bars(spark, base), chunk_rows=chunk_rows)
 
 
 def impute_measures(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Clean bars with every missing measure repaired by chained local means."""
-    bars = positioned(load_clean_bars(spark, base), chunk_rows=chunk_rows)
-    flagged = bars.select("*", *[F.col(m).isNull().alias(f"{m}_was_missing") for m in MEASURES])
+    bars = load_clean_bars(spark, base)
+    flagged = bars.select(*SERIES, "ts", *MEASURES, *[F.col(m).isNull().alias(f"{m}_was_missing") for m in MEASURES])
     if chunk_rows is None:
-        out = series_pass(mark_gaps(flagged, SERIES, MEASURES), SERIES, MEASURES)
+        out = fold_series(flagged, SERIES, ["ts"], repair=MEASURES)
     else:
-        out = impute_local_mean(flagged, SERIES, MEASURES)
+        out = impute_local_mean(positioned(flagged, chunk_rows=chunk_rows), SERIES, MEASURES)
     return out.select("symbol", "currency", "ts", *MEASURES, *[f"{m}_was_missing" for m in MEASURES])
 
 
@@ -231,7 +227,7 @@ def imputation_error_check(spark: SparkSession, base: str, chunk_rows: int | Non
         "price", F.when(~F.col("_held"), F.col("price"))
     )
     if chunk_rows is None:
-        refilled = series_pass(mark_gaps(hidden, SERIES, ["price"]), SERIES, ["price"])
+        refilled = fold_series(hidden, SERIES, [POS], repair=["price"])
         scored = refilled.where("_held").withColumnRenamed("price", "fill")
     else:
         fills = local_mean_fills(hidden, SERIES, ["price"])

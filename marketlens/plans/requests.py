@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.functions import day_of, iso_text
 from marketlens.operators.asof import asof_latest
 from marketlens.operators.logistic import FEATURES
-from marketlens.plans.features import feature_rows, load_clean_bars, write_and_read
+from marketlens.plans.features import feature_rows, load_clean_bars
+from marketlens.session import write_and_read
 from marketlens.plans.registry import registry_score, scorable
 from marketlens.sources.bars import SERIES
 from marketlens.sources.tables import read_table

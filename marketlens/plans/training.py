@@ -5,7 +5,7 @@ and the up/down label per horizon, kept only when every measure, indicator
 and future price is finite.  The nine model features are standardised per
 series (population deviation; a constant feature scores 0).
 
-Per-series models are fitted per ``(series, horizon)`` group; the folds for
+All horizons of a series are fitted in one group, from one matrix; the folds for
 cross-validation come from a repeatable hash shuffle that depends only on
 the row's identity and the seed.
 """
@@ -24,11 +24,12 @@ from marketlens.operators.logistic import (
     N_FOLDS,
     Z_FEATURES,
     fit_pooled,
-    grouped_model_fitter,
     score_expr,
+    series_model_fitter,
 )
 from marketlens.operators.series import POS
-from marketlens.plans.features import FEATURE_COLUMNS, feature_rows, load_clean_bars, positioned, write_and_read
+from marketlens.plans.features import FEATURE_COLUMNS, feature_rows, load_clean_bars, positioned
+from marketlens.session import write_and_read
 from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES
 
 INDICATORS = ["ema_14", "rsi_14", "pct_price", "pct_volume", "volatility", "volatility_pct", "fg_index"]
@@ -141,6 +142,7 @@ def with_folds(rows: DataFrame, keys=SERIES, seed: int = FOLD_SEED, k: int = N_F
 
     Rows are ranked within their series by a repeatable hash draw; fold ``f``
     takes the next ``m // k + 1`` ranks while ``f < m % k``, else ``m // k``.
+    ``_rank`` stays; it is 0 on one row of every series.
     """
     u = uniform_draw(seed, keys, "ts", "fold")
     w = Window.partitionBy(*keys).orderBy(u, F.col("ts"))
@@ -152,7 +154,7 @@ def with_folds(rows: DataFrame, keys=SERIES, seed: int = FOLD_SEED, k: int = N_F
     fold = F.when(F.col("_rank") < big, F.floor(F.col("_rank") / (q + 1))).otherwise(
         r + F.floor((F.col("_rank") - big) / F.greatest(q, F.lit(1)))
     )
-    return rows.withColumn("_rank", rank).withColumn("fold", fold.cast("int")).drop("_rank")
+    return rows.withColumn("_rank", rank).withColumn("fold", fold.cast("int"))
 
 
 def assign_folds(spark: SparkSession, base: str, seed: int = FOLD_SEED, chunk_rows: int | None = None) -> DataFrame:
@@ -161,35 +163,22 @@ def assign_folds(spark: SparkSession, base: str, seed: int = FOLD_SEED, chunk_ro
     return with_folds(rows, seed=seed).select(*SERIES, "ts", "fold")
 
 
-def by_horizon(rows: DataFrame) -> DataFrame:
-    """Unpivot the three labels to ``(horizon, label)`` rows."""
-    keep = [c for c in rows.columns if c not in TARGETS and c not in FUTURE]
-    return rows.select(
-        *keep,
-        F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("label"))
-                            for h in HORIZONS])).alias("_h"),
-    ).select(*keep, "_h.horizon", "_h.label")
+def fit_models(rows: DataFrame, keys=SERIES, horizons=tuple(HORIZONS), carried=(), fit: bool = True,
+               cross_validate: bool = False) -> DataFrame:
+    """One model row per series and horizon.
 
-
-def fit_models(long_rows: DataFrame, keys=SERIES, fit: bool = True, cross_validate: bool = False) -> DataFrame:
-    """One model row per ``(series, horizon)``."""
-    group = [*keys, "horizon"]
-    cols = [*group, *Z_FEATURES, "label"] + (["fold"] if cross_validate else [])
-    schema_keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in long_rows.select(*group).schema.fields)
-    fitter = grouped_model_fitter(group, fit=fit, cross_validate=cross_validate)
-    return long_rows.select(*cols).groupBy(*group).applyInPandas(fitter, f"{schema_keys}, {MODEL_SCHEMA_FIELDS}")
-
-
-def _long_training(spark: SparkSession, base: str, folds: bool, chunk_rows: int) -> DataFrame:
-    rows = training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)
-    if folds:
-        rows = with_folds(rows)
-    return by_horizon(rows)
+    A series is one group for all its horizons, so each training row is sent
+    once, and not shuffled again where the rows are still partitioned by series.
+    """
+    cols = [*keys, *Z_FEATURES, *[f"target_{h}" for h in horizons], *carried, *(["fold"] if cross_validate else [])]
+    known = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys, *carried).schema.fields)
+    fitter = series_model_fitter(keys, horizons, carried, fit=fit, cross_validate=cross_validate)
+    return rows.select(*cols).groupBy(*keys).applyInPandas(fitter, f"{known}, {MODEL_SCHEMA_FIELDS}")
 
 
 def fit_direction_model(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Per series and horizon: coefficients, intercept, status and row count."""
-    models = fit_models(_long_training(spark, base, False, chunk_rows))
+    models = fit_models(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows))
     return models.select(*SERIES, "horizon", "n_rows", "status", "coefficients", "intercept")
 
 
@@ -209,7 +198,8 @@ def pooled_direction_model(spark: SparkSession, base: str, chunk_rows: int | Non
 
 
 def cv_scores(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
-    return fit_models(_long_training(spark, base, True, chunk_rows), fit=False, cross_validate=True)
+    rows = with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows))
+    return fit_models(rows, fit=False, cross_validate=True)
 
 
 def cross_validate_horizons(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
@@ -219,15 +209,16 @@ def cross_validate_horizons(spark: SparkSession, base: str, chunk_rows: int | No
                      round_half_even("cv_score", 4).alias("confidence"))
 
 
-def model_table(rows_with_folds_long: DataFrame, stats: DataFrame) -> DataFrame:
-    """Fitted coefficients, CV scores and the scaling arrays per series and horizon."""
-    models = fit_models(rows_with_folds_long, fit=True, cross_validate=True)
-    scal = stats.select(
-        *SERIES,
-        F.array(*[F.col(f"_mean_{f}") for f in FEATURES]).alias("feature_means"),
-        F.array(*[F.col(f"_scale_{f}") for f in FEATURES]).alias("feature_scales"),
-    )
-    return models.join(scal, SERIES).select(
+def model_table(rows: DataFrame) -> DataFrame:
+    """Fitted coefficients, CV scores and the scaling arrays per series and horizon.
+
+    ``rows`` are training rows with folds.  The scaling travels on one row of
+    each series, so models and scaling come from the same pass.
+    """
+    scaling_arrays = {f"feature_{name}s": F.when(F.col("_rank") == 0, F.array(*[F.col(f"_{name}_{f}") for f in FEATURES]))
+                      for name in ("mean", "scale")}
+    models = fit_models(rows.withColumns(scaling_arrays), carried=tuple(scaling_arrays), cross_validate=True)
+    return models.select(
         *SERIES, "horizon", "n_rows", "status", "cv_score", "cv_std", "feature_means", "feature_scales",
         "coefficients", "intercept",
     )
@@ -235,24 +226,25 @@ def model_table(rows_with_folds_long: DataFrame, stats: DataFrame) -> DataFrame:
 
 def train_horizons(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Cross-validate and fit every horizon's classifier; write the model table."""
-    rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
-                          "model_rows")
-    return write_and_read(spark, model_table(by_horizon(rows), scaling_of(rows)), "model_table",
-                          sort_by=[*SERIES, "horizon"])
+    rows = with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows))
+    return write_and_read(spark, model_table(rows), "model_table", sort_by=[*SERIES, "horizon"])
 
 
-def in_sample(long_rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score every training row with its own series' model (status ok only)."""
-    ok = models.where(F.col("status") == "ok").select(*SERIES, "horizon", "coefficients", "intercept")
-    scored = long_rows.join(ok, [*SERIES, "horizon"]).withColumn("score", score_expr())
-    return scored.select(*SERIES, "ts", "horizon", "label",
-                         F.when(F.col("score") > 0, 1).otherwise(0).cast("int").alias("prediction"), "score")
+def in_sample(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Score every training row with its own series' models (status ok only)."""
+    ok = models.where(F.col("status") == "ok").groupBy(*SERIES).agg(
+        F.collect_list(F.struct("horizon", "coefficients", "intercept")).alias("_models"))
+    each = rows.select(*SERIES, "ts", *Z_FEATURES, *TARGETS).join(ok, SERIES).select("*", F.inline("_models"))
+    label = F.coalesce(*[F.when(F.col("horizon") == h, F.col(f"target_{h}")) for h in HORIZONS])
+    return each.select(*SERIES, "ts", "horizon", label.alias("label"), score_expr().alias("score")).select(
+        *SERIES, "ts", "horizon", "label", F.when(F.col("score") > 0, 1).otherwise(0).cast("int").alias("prediction"), "score")
 
 
 def in_sample_predictions(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     """Every training row scored by its series' fitted model, per horizon."""
-    long_rows = write_and_read(spark, _long_training(spark, base, False, chunk_rows), "training_long")
-    return in_sample(long_rows, fit_models(long_rows))
+    rows = training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*TRAINING_COLUMNS)
+    rows = write_and_read(spark, rows, "training_rows")
+    return in_sample(rows, fit_models(rows))
 
 
 ACCURACY_WINDOW = 24
@@ -307,9 +299,8 @@ def evaluation_report(spark: SparkSession, base: str, chunk_rows: int | None = N
     """
     rows = write_and_read(spark, with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows)),
                           "evaluation_rows")
-    long_rows = by_horizon(rows)
-    models = write_and_read(spark, fit_models(long_rows, fit=True, cross_validate=True), "evaluation_models")
-    preds = in_sample(long_rows, models)
+    models = write_and_read(spark, fit_models(rows, cross_validate=True), "evaluation_models")
+    preds = write_and_read(spark, in_sample(rows, models), "in_sample_predictions")
     write_and_read(spark, rolling_hits(preds), "in_sample_rolling_accuracy")
     write_and_read(spark, panels_from(rows), "indicator_panels")
     counts = preds.groupBy(*SERIES, "horizon").agg(
@@ -359,7 +350,7 @@ def forecast_direction(spark: SparkSession, base: str, chunk_rows: int | None =
     kept = kept_rows(feats)
     rows = with_folds(standardise_in_place(kept) if chunk_rows is None else standardise(kept, scaling(kept)))
     rows = write_and_read(spark, rows, "forecast_rows")
-    models = write_and_read(spark, fit_models(by_horizon(rows), fit=True, cross_validate=True), "forecast_models")
+    models = write_and_read(spark, fit_models(rows, cross_validate=True), "forecast_models")
     if score_at == "last_training_row":
         basis = rows.groupBy(*SERIES).agg(F.max_by(F.struct("ts", *Z_FEATURES), F.col("ts")).alias("_r")).select(
             *SERIES, *[F.col(f"_r.{c}").alias(c) for c in ["ts", *Z_FEATURES]]
@@ -396,9 +387,7 @@ def chart_rows(spark: SparkSession, base: str, chunk_rows: int | None = None, al
     )
     kept = kept_rows(feats)
     rows = standardise_in_place(kept) if chunk_rows is None else standardise(kept, scaling(kept))
-    long7 = by_horizon(rows).where(F.col("horizon") == FORECAST_MODEL)
-    models = fit_models(long7)
-    preds = in_sample(long7, models)
+    preds = in_sample(rows, fit_models(rows, horizons=(FORECAST_MODEL,)))
     if align == "origin":
         placed = feats.select(*FEATURE_COLUMNS).join(preds.select(*SERIES, "ts", "prediction"), [*SERIES, "ts"])
         return placed.select(*FEATURE_COLUMNS, F.col("prediction").alias("predicted_trend"))

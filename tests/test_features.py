@@ -169,3 +169,30 @@ def test_mask_share_within_tolerance(spark, name):
         assert merged.loc[merged[f"masked_{m}"], m].isna().all()
         kept = present & ~merged[f"masked_{m}"]
         assert (merged.loc[kept, m] == merged.loc[kept, f"{m}_in"]).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_newest_index_equals_the_full_pass(spark, folder):
+    """The end of each series is enough for its newest index, whatever is missing there."""
+    full = P.feature_rows(P.load_clean_bars(spark, data_dir(folder)), with_ema=False)
+    want = {(r.symbol, r.currency): (r.current_fg_index, r.timestamp) for r in P.current_fear_greed_from(full).collect()}
+    got = {(r.symbol, r.currency): (r.current_fg_index, r.timestamp) for r in P.current_fear_greed(spark, data_dir(folder)).collect()}
+    assert got == want
+
+
+def test_newest_index_with_gaps_at_the_end(spark):
+    """Invented series whose last rows are missing, alone and in chains that reach far back."""
+    rows = []
+    for s in range(60):
+        n = 5 + s * 3
+        for i in range(n):
+            gone = (s % 4 == 1 and i >= n - s // 2) or (s % 4 == 2 and i % 3) or (s % 4 == 3 and i > 2)
+            rows.append((f"s{s}", "usd", i, None if gone else float((i * 37 + s) % 11 + 5), None if gone and s % 8 > 3 else float(i % 5 + 1), 1.0))
+    bars = spark.createDataFrame(rows, "symbol string, currency string, i long, price double, volume double, market_cap double").selectExpr(
+        "symbol", "currency", "timestamp_seconds(i * 3600) ts", "price", "volume", "market_cap")
+    want = P.current_fear_greed_from(P.feature_rows(bars, with_ema=False)).collect()
+    got = {r.symbol: r for r in P.newest_fear_greed(bars).collect()}
+    assert len(got) == 60 and sum(r.current_fg_index is not None for r in want) > 20
+    for r in want:
+        assert got[r.symbol].timestamp == r.timestamp
+        assert got[r.symbol].current_fg_index == (None if r.current_fg_index is None else pytest.approx(r.current_fg_index, rel=1e-12))

@@ -13,7 +13,6 @@ from marketlens.operators.imputation import impute_local_mean, mask_values
 from marketlens.operators.indicators import add_ema, add_future_prices, add_indicators
 from marketlens.operators.logistic import fit_logistic
 from marketlens.operators.series import locate, number_rows
-from marketlens.functions import day_of
 from marketlens.plans.bars import daily_rows
 
 T0 = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
@@ -27,7 +26,7 @@ def series(spark, values, symbol="abc", step_hours=1, cols=("price",)):
 
 
 def located(df):
-    return locate(df, KEYS, ["ts"], day_of("ts"))
+    return locate(df, KEYS, ["ts"])
 
 
 def ordered(df, col):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from marketlens.operators.indicators import add_ema
@@ -15,7 +14,7 @@ def test_rows_without_a_time_keep_a_place(spark):
     rows = spark.sql("""
         select * from values ('a', timestamp'2025-06-02 01:00:00', 3), ('a', null, 1), ('a', null, 2),
                              ('a', timestamp'2025-06-02 00:30:00', 4), (null, null, 5) as t(series, ts, id)""")
-    found = locate(rows, ["series"], ["ts", "id"], F.date_trunc("hour", "ts"))
+    found = locate(rows, ["series"], ["ts", "id"])
     assert {r.id: (r.pos, r.n) for r in found.collect()} == {1: (0, 4), 2: (1, 4), 4: (2, 4), 3: (3, 4), 5: (0, 1)}
 
 
