@@ -12,6 +12,7 @@ from marketlens.functions.scalars import (
     pct_change_expr,
     round_half_even,
     volatility_pct,
+    week_of,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "pct_change_expr",
     "round_half_even",
     "volatility_pct",
+    "week_of",
 ]

@@ -48,6 +48,12 @@ def day_of(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def week_of(ts) -> Column:
+    """Monday of the UTC week of a timestamp."""
+    day = day_of(ts)
+    return F.date_sub(day, F.weekday(day))
+
+
 def iso_text(ts) -> Column:
     """ISO-8601 text in UTC with no offset.
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import day_of, hour_of, round_half_even
+from marketlens.functions import day_of, hour_of, round_half_even, week_of
 from marketlens.operators.resample import fill_empty_days, last_non_null
 from marketlens.operators.series import POS
 from marketlens.plans.features import latest_per_series, load_clean_bars, positioned, runs_of
 from marketlens.session import output_path
-from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, clean_bars, state_to_bars, upsert_bar_load
+from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, load_as_state, merge_states, state_to_bars
+from marketlens.sources.keyed import read_keyed, upsert
 from marketlens.sources.tables import read_table
 
 # Minimum series length that yields a training row: 23 warm-up rows, one
@@ -28,16 +29,15 @@ STALE_RUN_ROWS = 15
 def merge_bar_loads(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Upsert every bar load into the clean bar table and return its rows.
 
-    ``target`` names an existing state table to merge into; by default a new
-    table is written under the shared root.  The state keeps the distinct
-    load times per bar, so reapplying a load already merged changes nothing.
+    ``target`` is the clean bar table, partitioned by week; a load rewrites only
+    the weeks it has bars for.  By default a new table is written under the
+    shared root.  The table keeps the distinct load times of each bar, so
+    reapplying a load already merged changes nothing.
     """
-    load = read_table(spark, base, "hourly_bars")
-    state = spark.read.parquet(target) if target else None
-    merged = upsert_bar_load(state, load)
-    path = output_path(spark, "clean_bar_state")
-    merged.sortWithinPartitions(*SERIES, "ts").write.mode("overwrite").parquet(path)
-    return state_to_bars(spark.read.parquet(path))
+    path = target or output_path(spark, "clean_bars")
+    load = load_as_state(read_table(spark, base, "hourly_bars")).withColumn("week", week_of("ts"))
+    upsert(path, load, "week", lambda rows: merge_states(rows).withColumn("week", week_of("ts")))
+    return state_to_bars(read_keyed(spark, path, load.schema))
 
 
 def index_series(spark: SparkSession, base: str) -> DataFrame:

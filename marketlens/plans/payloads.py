@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import week_of
 from marketlens.session import output_path
+from marketlens.sources.keyed import ARRIVED, latest_of, read_keyed, upsert
 from marketlens.sources.payloads import SERIES_KEYS, aligned, pairs, parse
 from marketlens.sources.tables import read_table
 
@@ -46,30 +48,33 @@ def payload_validation_report(spark: SparkSession, base: str) -> DataFrame:
     return report.join(copies, "payload_id")
 
 
+newest_fetch = latest_of(BAR_KEY, "fetched_at", "payload_id")
+
+
 def ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bars from every valid payload and the quarantine of unreadable ones.
 
     A stamp's measures come from the payload with the latest ``fetched_at``
-    that holds it (ties: larger ``payload_id``).  The merge is a ``max_by``
-    per bar key, so rerunning it or adding a payload already merged leaves
-    the same table.
+    that holds it (ties: larger ``payload_id``).
     """
     parsed = parse(payloads).withColumn("currency", F.lower(F.trim(F.col("currency"))))
     quarantine = parsed.where(F.col("status") != "ok").select(
         "payload_id", "symbol", "currency", "fetched_at", F.col("status").alias("reason"), "payload"
     )
     rows = aligned(parsed.where(F.col("status") == "ok"), ["payload_id", "symbol", "currency", "fetched_at"])
-    bars = rows.groupBy(*BAR_KEY).agg(
-        F.max_by(F.struct("price", "volume", "market_cap", "payload_id"),
-                 F.struct("fetched_at", "payload_id")).alias("_w")
-    ).select(*BAR_KEY, "_w.price", "_w.volume", "_w.market_cap", "_w.payload_id")
-    return bars, quarantine
+    return newest_fetch(rows.select(*BAR_KEY, "price", "volume", "market_cap", "fetched_at", "payload_id")), quarantine
 
 
-def ingest_market_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Land all payloads as one aligned bar table; unreadable ones go to quarantine."""
+def ingest_market_payloads(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge all payloads into one aligned bar table and return it; unreadable ones go to quarantine.
+
+    ``target`` holds the tables ``bars`` and ``quarantine``; by default new ones
+    are written under the shared root.  A payload that was merged before
+    changes neither.
+    """
+    root = target or output_path(spark, "market_payloads")
     bars, quarantine = ingest(read_table(spark, base, "market_payloads"))
-    quarantine.write.mode("overwrite").parquet(output_path(spark, "payload_quarantine"))
-    path = output_path(spark, "payload_bars")
-    bars.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    upsert(f"{root}/quarantine", quarantine.withColumn("week", week_of("fetched_at")), "week", latest_of(["payload_id"], ARRIVED))
+    bars = bars.withColumn("week", week_of("ts"))
+    upsert(f"{root}/bars", bars, "week", newest_fetch)
+    return read_keyed(spark, f"{root}/bars", bars.schema).select(*BAR_KEY, "price", "volume", "market_cap", "payload_id")

@@ -22,7 +22,8 @@ SERIES = ["symbol", "currency"]
 MEASURES = ["price", "volume", "market_cap"]
 
 
-def _load_as_state(load: DataFrame) -> DataFrame:
+def load_as_state(load: DataFrame) -> DataFrame:
+    """Rows of a load in the columns of the clean-bar state."""
     return load.select(
         *BAR_KEY,
         *[nan_to_null(m).alias(m) for m in MEASURES],
@@ -37,9 +38,12 @@ def upsert_bar_load(state: DataFrame | None, load: DataFrame) -> DataFrame:
     The winner of a key is its version with the latest ``loaded_at``; rows
     equal in key and ``loaded_at`` are copies, so any of them may win.
     """
-    rows = _load_as_state(load)
-    if state is not None:
-        rows = state.select(*rows.columns).unionByName(rows)
+    rows = load_as_state(load)
+    return merge_states(rows if state is None else state.select(*rows.columns).unionByName(rows))
+
+
+def merge_states(rows: DataFrame) -> DataFrame:
+    """One state row per bar, whatever rows of earlier states and loads there are."""
     return rows.groupBy(*BAR_KEY).agg(
         F.max_by(F.struct(*MEASURES, "loaded_at"), F.col("loaded_at")).alias("_w"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("load_times")))).alias("load_times"),
