@@ -25,6 +25,10 @@ from marketlens.llm.words import Words, mix, slices
 
 #: Words that count (1) and words that are ignored (0).
 MASKS = ("11101011011", "110110010111", "1110010100111")
+#: Consecutive words that find short passages of long items, also with replaced words; what they meet is checked at once.
+RUN = "11111"
+#: Words on either side of such a run that are compared.
+REACH = 10
 #: Words that must agree, or all words of a shorter item.
 LEAST_WORDS = 12
 #: Share of agreeing words in the overlap.
@@ -63,7 +67,7 @@ def _whole_run(sizes: np.ndarray, needed: np.ndarray) -> np.ndarray:
 class _Items:
     """A block of test items: word hashes and sorted seeds."""
 
-    def __init__(self, ids: list, texts: list[str], least_agreement: float):
+    def __init__(self, ids: list, texts: list[str], least_agreement: float, least_words: int):
         batch = pa.record_batch({"text": pa.array(texts, pa.string())})
         hashes, first, sizes, seeds, places, items = [], [], [], [], [], []
         words_before = items_before = 0
@@ -75,9 +79,9 @@ class _Items:
             sizes.append(size)
             runs = np.where(size <= SHORT_ITEM, _whole_run(size, _needed(size, least_agreement)), 0)
             self.runs |= {"1" * n for n in runs.tolist() if n}
-            for mask in (*MASKS, *("1" * n for n in np.unique(runs[runs > 0]).tolist())):
+            for mask in (*MASKS, *sorted({RUN, *("1" * n for n in np.unique(runs[runs > 0]).tolist())})):
                 seed, start, item = _seeds(words, mask)
-                if mask not in MASKS:
+                if mask not in (*MASKS, RUN):
                     own = runs[item] == len(mask)
                     seed, start, item = seed[own], start[own], item[own]
                 seeds.append(seed)
@@ -85,7 +89,7 @@ class _Items:
                 items.append(item + items_before)
             words_before += len(words.hashes)
             items_before += part.num_rows
-        self.ids, self.least_agreement = ids, least_agreement
+        self.ids, self.least_agreement, self.least_words = ids, least_agreement, least_words
         self.hashes, self.first, self.sizes = map(np.concatenate, (hashes, first, sizes))
         self.needed = _needed(self.sizes, least_agreement)
         seeds = np.concatenate(seeds)
@@ -97,7 +101,7 @@ class _Items:
     def hits(self, words: Words) -> np.ndarray:
         """Distinct rows of (text, item, shift) where a seed of a text meets one of an item."""
         found = [np.empty((0, 3), dtype=np.int64)]
-        for mask in (*MASKS, *sorted(self.runs)):
+        for mask in (*MASKS, *sorted(self.runs | {RUN})):
             seed, start, text = _seeds(words, mask)
             maybe = np.flatnonzero(self.filter[seed >> np.uint64(64 - _FILTER_BITS)])
             seed, start, text = seed[maybe], start[maybe], text[maybe]
@@ -108,8 +112,11 @@ class _Items:
                 k = np.arange(begin, min(begin + _MATCHES, total))
                 row = np.searchsorted(ends, k, side="right")
                 match = high[row] - (ends[row] - k)
-                met = np.unique(np.stack([text[row], self.items[match], start[row] - self.places[match]], axis=1), axis=0)
-                found.append(met if mask in MASKS else met[self._agree(words, *met.T)])
+                met = np.stack([text[row], self.items[match], start[row] - self.places[match]], axis=1)
+                if mask not in MASKS:
+                    close = mask == RUN and self._agree_around(words, *met.T, self.places[match])
+                    met = met[self._agree(words, *met.T) | close]
+                found.append(np.unique(met, axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def _agree(self, words: Words, text: np.ndarray, item: np.ndarray, shift: np.ndarray) -> np.ndarray:
@@ -122,33 +129,45 @@ class _Items:
             same[inside] += self.hashes[place[inside]] == words.hashes[at[inside]]
         return same >= self.needed[item]
 
-    def overlap(self, words: Words, text: int, item: int, shift: int, least_words: int) -> tuple[int, int, int] | None:
-        """Agreeing words, length and first word of the best stretch of the item laid over the text.
+    def _agree_around(self, words: Words, text: np.ndarray, item: np.ndarray, shift: np.ndarray, run: np.ndarray) -> np.ndarray:
+        """Whether enough words agree close to each run, which starts at the item's word ``run``."""
+        same = np.zeros(len(text), dtype=np.int64)
+        for offset in range(-REACH, len(RUN) + REACH):
+            place = run + offset
+            at = place + shift
+            inside = (place >= self.first[item]) & (place < self.first[item] + self.sizes[item]) & (at >= words.first[text]) & (at < words.last[text])
+            same[inside] += self.hashes[place[inside]] == words.hashes[at[inside]]
+        return same >= np.minimum(self.least_words, self.sizes[item])
+
+    def overlap(self, words: Words, text: int, item: int, shift: int) -> tuple[int, int, int] | None:
+        """Agreeing words, length and first word of the longest stretch of the item, laid over the text, in which enough words agree.
 
         Where that stretch is too short, but enough words of the whole item agree, it is the whole item; else None.
         """
         low = max(self.first[item], words.first[text] - shift)
         high = min(self.first[item] + self.sizes[item], words.last[text] - shift)
         same = self.hashes[low:high] == words.hashes[low + shift : high + shift]
-        score = np.append(0, np.cumsum(np.where(same, 1, -3)))
-        begin = np.minimum.accumulate(score)
-        end = int(np.argmax(score - begin))
-        start = int(np.flatnonzero(score[: end + 1] == begin[end])[-1])
-        agreeing = int(same[start:end].sum())
-        if agreeing >= min(least_words, self.sizes[item]) and agreeing >= self.least_agreement * (end - start):
+        # A stretch has enough agreeing words where the excess doesn't fall; for each end, the first such start is the best.
+        excess = np.append(0, np.cumsum(same - self.least_agreement))
+        starts = np.searchsorted(-np.minimum.accumulate(excess), -excess - 1e-9)
+        end = int(np.argmax(np.arange(len(excess)) - starts))
+        agree = np.flatnonzero(same[starts[end] : end]) + starts[end]
+        agreeing = len(agree)
+        if agreeing and agreeing >= min(self.least_words, self.sizes[item]):
+            start, end = int(agree[0]), int(agree[-1]) + 1
             return agreeing, end - start, int(low + shift + start - words.first[text])
         if same.sum() >= self.needed[item]:
             return int(same.sum()), int(high - low), int(low + shift - words.first[text])
         return None
 
 
-def _finder(shared, least_words: int):
+def _finder(shared):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for part, words in slices(batches):
             rows = []
             for text, item, shift in items.hits(words).tolist():
-                if found := items.overlap(words, text, item, shift, least_words):
+                if found := items.overlap(words, text, item, shift):
                     rows.append((text, items.ids[item], *found))
             text, ids, same, length, start = zip(*rows) if rows else ((),) * 5
             yield pa.record_batch({
@@ -159,18 +178,18 @@ def _finder(shared, least_words: int):
     return find
 
 
-def _item_blocks(benchmark: DataFrame, block_words: int, least_agreement: float) -> Iterator[_Items]:
+def _item_blocks(benchmark: DataFrame, block_words: int, *rule: float) -> Iterator[_Items]:
     ids, texts, held = [], [], 0
     for item_id, text in benchmark.select("item_id", _plain("text")).toLocalIterator():
         size = len(text.split())
         if held and held + size > block_words:
-            yield _Items(ids, texts, least_agreement)
+            yield _Items(ids, texts, *rule)
             ids, texts, held = [], [], 0
         ids.append(item_id)
         texts.append(text)
         held += size
     if held:
-        yield _Items(ids, texts, least_agreement)
+        yield _Items(ids, texts, *rule)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS,
@@ -188,9 +207,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     plain = docs.select("doc_id", F.xxhash64("text").alias("node"), _plain("text").alias("text"))
     schema = "doc_id long, node long, item_id long, n_same long, n_overlap long, first_word long"
     found = spark.createDataFrame([], schema)
-    for items in _item_blocks(benchmark, block_words, least_agreement):
+    for items in _item_blocks(benchmark, block_words, least_agreement, least_words):
         shared = spark.sparkContext.broadcast(items)
-        found = found.unionByName(plain.mapInArrow(_finder(shared, least_words), schema))
+        found = found.unionByName(plain.mapInArrow(_finder(shared), schema))
     best = F.max(F.struct("n_same", "n_overlap", (-F.col("first_word")).alias("before"))).alias("best")
     return found.groupBy("doc_id", "node", "item_id").agg(best).select(
         "doc_id", "node", "item_id", "best.n_same", "best.n_overlap", (-F.col("best.before")).alias("first_word"))

@@ -48,7 +48,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
         .select(F.xxhash64(*parts).alias("key"), F.xxhash64(F.lit(1), *reversed(parts)).alias("check"), "doc", "node", "line"),
         "line_windows")
     at = F.struct("doc", "node", "line")
-    firsts = windows.groupBy("key", "check").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1")
+    # Stored, so that the join shuffles both sides and Spark can split a very frequent window.
+    firsts = stored(
+        windows.groupBy("key", "check").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1"),
+        "first_line_windows")
     later = (
         windows.join(firsts, ["key", "check"]).filter(at != F.col("first"))
         .groupBy("doc", "node").agg(F.collect_set("line").alias("starts")))

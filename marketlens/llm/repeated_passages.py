@@ -121,9 +121,10 @@ def _later(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
 def _places(keyed: DataFrame) -> DataFrame:
     """Where each document has contexts whose key sequence is repeated, and which of these have several contexts."""
     keys = stored(keyed.select("text", "doc").mapInArrow(_keys, "key long, whole long, place int, doc long"), "passage_keys")
-    repeated = (
+    # Stored, so that the join shuffles both sides and Spark can split a very frequent key.
+    repeated = stored(
         keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-        .filter("rows > 1").select("key", (F.col("low") != F.col("high")).alias("several")))
+        .filter("rows > 1").select("key", (F.col("low") != F.col("high")).alias("several")), "passage_repeats")
     return keys.select("key", "place", "doc").join(repeated, "key").groupBy("doc").agg(
         F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("several"), F.col("place"))).alias("varied"))
 

@@ -1,7 +1,7 @@
 """Consistent surrogates for personal data.
 
-Emails, phone numbers, card numbers, IP addresses and names are found in whole
-texts.  Each entity gets one replacement, drawn from a keyed hash: the same
+Emails, phone numbers, card numbers (with a valid check digit), IP addresses and
+names are found in whole texts.  Each entity gets one replacement, drawn from a keyed hash: the same
 everywhere (coreference) and unlike that of any other entity (distinctness).
 It keeps the type, script, case and punctuation of each mention.
 
@@ -25,16 +25,17 @@ from marketlens.llm.store import stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _FEMALE, _MALE = "Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", "Mr|Herr|Sr|Г-н"
-_TITLES = rf"(?:(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? )+"
+#: Repeated groups are possessive: Java's regex engine would otherwise recurse for each repetition, until the stack ends.
+_TITLES = rf"(?:(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? )++"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
 #: Initials and particles between the words of a name.
-_SMALL = r"(?:\p{Lu}\. ?|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|el|ter|zu) )*"
+_SMALL = r"(?:\p{Lu}\. ?|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|el|ter|zu) )*+"
 #: Kinds of mentions in the order in which they are tried.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)",
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
-    "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\w)\(\d{3}\) ?|(?<![\w-])\d{3}[.-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
+    "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\w)\(\d{3}\) ?|(?<![\w.-])\d{3}(?:-|\.(?=\d+[.-])))\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w|\.\d)",
     "name": rf"(?<!\p{{L}}){_TITLES}{_SMALL}{_NAME_WORD}(?:[ -]{_SMALL}{_NAME_WORD}){{0,4}}(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -82,6 +83,12 @@ def _resembling(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
 
+def _card(digits: Column, digest: Column) -> Column:
+    """Another card number of the same issuer range and length, with a valid check digit."""
+    body = F.concat(F.substring(digits, 1, 1), F.substring(_resembling(digits, digest), F.lit(2), F.length(digits) - 2))
+    return F.concat(body, F.get(F.filter(F.array(*map(F.lit, "0123456789")), lambda d: F.call_function("luhn_check", F.concat(body, d))), F.lit(0)))
+
+
 def _surrogate(key: str) -> Column:
     """The draw of an ``entity`` of some ``kind`` in its ``attempt``."""
     entity, kind = F.col("entity"), F.col("kind")
@@ -96,7 +103,7 @@ def _surrogate(key: str) -> Column:
         listed = F.when(F.col("pool") == pool, F.get(F.array(*map(F.lit, names)), _draw(digest, F.lit(0), len(names)))).otherwise(listed)
     name = F.when(F.col("attempt") < _LIST_DRAWS, F.coalesce(listed, name)).otherwise(name)
     email = F.concat(_resembling(F.substring_index(entity, "@", 1), digest), longer, F.lit("@mail"), _draw(digest, F.lit(59), 100).cast("string"), F.lit(".example.net"))
-    return F.when(kind == "ip", octets).when(kind == "name", name).when(kind == "email", email).otherwise(_resembling(entity, digest))
+    return F.when(kind == "ip", octets).when(kind == "name", name).when(kind == "email", email).when(kind == "card", _card(entity, digest)).otherwise(_resembling(entity, digest))
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -139,7 +146,8 @@ def _untitled(mention: Column) -> Column:
 def _pools(parts: DataFrame) -> DataFrame:
     """``kind``, ``entity`` and, for names, the list of :data:`NAMES` that suits all mentions."""
     titled = F.col("mention").rlike(f"^{_TITLES}")
-    told = [F.max(F.col("mention").rlike(rf"^(?:\S+ )*?(?:{titles})\.? ")) for titles in (_FEMALE, _MALE)]
+    titles = F.regexp_extract("mention", f"^{_TITLES}", 0)
+    told = [F.max(titles.rlike(rf"(?:^| )(?:{gender})\.? ")) for gender in (_FEMALE, _MALE)]
     found = parts.groupBy("kind", "entity").agg(
         told[0].alias("f"), told[1].alias("m"), F.min(F.when(titled, F.col("part") < F.col("n_parts") - 1)).alias("given"))
     entity = F.col("entity")
@@ -151,7 +159,7 @@ def _pools(parts: DataFrame) -> DataFrame:
 
 
 def _replacements(mentions: DataFrame, key: str) -> DataFrame:
-    """``mention`` and ``replacement`` for distinct ``mention`` texts."""
+    """``mention`` and ``replacement`` for distinct ``mention`` texts; long numbers without a card's check digit stay."""
     kind = F.lit("name")
     for name in ("phone", "card", "ip", "email"):
         kind = F.when(F.col("mention").rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
@@ -160,7 +168,9 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     words = F.regexp_extract_all(_untitled(F.col("mention")), F.lit(_NAME_WORD), F.lit(0))
     keys = F.when(F.col("kind") == "name", F.transform(words, F.lower)).when(
         F.col("kind").isin("phone", "card"), F.array(digits)).otherwise(F.array(F.lower("mention")))
-    parts = mentions.withColumn("kind", kind).withColumn("keys", keys).select("mention", "kind", F.size("keys").alias("n_parts"), F.posexplode("keys").alias("part", "entity"))
+    numbers = (F.col("kind") == "card") & ~F.call_function("luhn_check", digits)
+    mentions = mentions.withColumn("kind", kind)
+    parts = mentions.filter(~numbers).withColumn("keys", keys).select("mention", "kind", F.size("keys").alias("n_parts"), F.posexplode("keys").alias("part", "entity"))
     found = parts.join(_distinct_surrogates(_pools(parts), key), ["kind", "entity"])
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("part", "surrogate"))), lambda x: x["surrogate"])
     mapped = found.groupBy("mention", "kind").agg(ordered.alias("new")).withColumn("one", F.get("new", F.lit(0)))
@@ -170,9 +180,10 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     cased = F.zip_with(F.regexp_extract_all(name, F.lit(_NAME_WORD), F.lit(0)), "new", lambda old, new: F.when(old == F.upper(old), F.upper(new)).otherwise(F.initcap(new)))
     renamed = F.array_join(F.flatten(F.zip_with(between, cased, lambda gap, word: F.array(gap, F.coalesce(word, F.lit(""))))), "")
     upper = (F.col("mention") == F.upper("mention")) & (F.col("kind") == "email")
-    return mapped.select("mention", F.when(F.col("kind") == "name", F.concat(title, renamed))
-                         .when(F.col("kind").isin("phone", "card"), _with_digits(F.col("mention"), F.col("one")))
-                         .when(upper, F.upper("one")).otherwise(F.col("one")).alias("replacement"))
+    replacement = F.when(F.col("kind") == "name", F.concat(title, renamed)).when(
+        F.col("kind").isin("phone", "card"), _with_digits(F.col("mention"), F.col("one"))).when(upper, F.upper("one")).otherwise(F.col("one"))
+    return mapped.select("mention", replacement.alias("replacement")).unionByName(
+        mentions.filter(numbers).select("mention", F.col("mention").alias("replacement")))
 
 
 def _with_people(people: Column) -> Column:
@@ -199,10 +210,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     hits = stored(named.select("doc", "node", "people", F.posexplode(mentions).alias("at", "mention")).distinct(), "personal_mentions")
     new = hits.join(_replacements(hits.select("mention").distinct(), key), "mention").groupBy("doc", "node").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("at", "replacement"))), lambda x: x["replacement"]).alias("new"),
-        F.first("people").alias("people"))
+        F.first("people").alias("people"), F.count_if(F.col("mention") != F.col("replacement")).alias("n_new"))
     between = F.split("text", F.coalesce(_with_people(F.col("people")), F.lit(ANY)), -1)
     text = F.array_join(F.flatten(F.zip_with(between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.when(F.col("new").isNotNull(), text).otherwise(F.col("text"))
     return rows.join(new, ["doc", "node"], "left").select(
         *(changed.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in columns),
-        F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_replaced"))
+        F.coalesce("n_new", F.lit(0)).cast("long").alias("n_replaced"))

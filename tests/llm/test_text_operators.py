@@ -181,6 +181,27 @@ def test_surrogates_are_consistent_and_distinct(table):
     assert (found[903], found[904]) == (None, "plain 12.5 text")
 
 
+def test_surrogates_in_long_runs_of_repeated_parts(table):
+    """Patterns must not recurse for each repetition. Made-up addresses and names."""
+    rows = [(1, "a@b" + ".c" * 20_000), (2, "Mr " * 20_000 + "Smith"), (3, "Dr " + "A. " * 20_000 + "Smith"), (4, "van " * 20_000), (5, "1-" * 20_000), (6, "x" * 3_000_000)]
+    found = {r.doc_id: r for r in replace_personal_data(table(rows), "k").collect()}
+    assert len(found) == 6 and "Smith" not in found[2].text + found[3].text and ".c.c" not in found[1].text
+    assert all(found[i].text == rows[i - 1][1] and not found[i].n_replaced for i in (4, 5, 6))
+
+
+def test_plain_numbers_stay_and_cards_keep_a_check_digit(table):
+    def valid(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    # Made-up numbers: two cards (the second twice), then a time in milliseconds, an order number and decimals.
+    rows = [(1, "4539 1488 0343 6467, 4485275742308327 or 4485-2757-4230-8327"), (2, "1700000000000"), (3, "order 1234567890123456"), (4, "123.4567 and 100.25 or 0.123-4")]
+    found = {r.doc_id: r for r in replace_personal_data(table(rows), "k").collect()}
+    first, second, third = re.split(", | or ", found[1].text)
+    assert re.fullmatch(r"4\d{3}( \d{4}){3}", first) and valid(first.replace(" ", "")) and first != "4539 1488 0343 6467"
+    assert second == third.replace("-", "") != "4485275742308327" and valid(second) and found[1].n_replaced == 3
+    assert all(found[i].text == rows[i - 1][1] and not found[i].n_replaced for i in (2, 3, 4))
+
+
 def test_names_are_replaced_in_the_whole_document(table):
     # Made-up people.
     rows = [
@@ -212,6 +233,24 @@ def test_benchmark_passages_with_replaced_words(spark, table):
     assert {r.doc_id for r in drop_contaminated(table(rows), benchmark).collect()} == {3, 4, 5}
 
 
+@pytest.mark.parametrize("length, replaced", [(30, 6), (25, 5), (15, 1), (15, 3), (12, 0)])
+def test_passages_of_long_items_are_found(spark, table, length, replaced):
+    """Of random passages that the rule accepts, at least nine in ten are found, and nothing else."""
+    draw = random.Random(length * 10 + replaced)
+    items = [[f"i{k}w{j}" for j in range(60)] for k in range(100)]
+    rows = []
+    for k, item in enumerate(items):
+        at = draw.randrange(61 - length)
+        part = item[at : at + length]
+        for j in draw.sample(range(length), replaced):
+            part[j] = "changed"
+        rows.append((k, " ".join([f"a{j}" for j in range(40)] + part + [f"b{j}" for j in range(40)])))
+    rows.append((500, " ".join(w for item in items for w in [*item[:9], "pause"])))  # too little of each
+    found = benchmark_overlaps(table(rows), spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")).collect()
+    assert len(found) >= 90 and all(r.doc_id == r.item_id and r.n_same >= 12 for r in found)
+    assert all(r.n_same >= 0.8 * r.n_overlap for r in found)
+
+
 def test_short_benchmark_items_with_replaced_words(spark, table):
     draw = random.Random(5)
     items = {n: [f"i{n}x{k}" for k in range(n)] for n in (1, 3, 5, 8, 10, 11, 15, 20, 25, 30)}
