@@ -140,7 +140,7 @@ class _Items:
         return same >= np.minimum(self.least_words, self.sizes[item])
 
     def overlap(self, words: Words, text: int, item: int, shift: int) -> tuple[int, int, int] | None:
-        """Agreeing words, length and first word of the longest stretch of the item, laid over the text, in which enough words agree.
+        """Agreeing words, length and first word of the best stretch of the item, laid over the text, in which enough words agree.
 
         Where that stretch is too short, but enough words of the whole item agree, it is the whole item; else None.
         """
@@ -150,7 +150,8 @@ class _Items:
         # A stretch has enough agreeing words where the excess doesn't fall; for each end, the first such start is the best.
         excess = np.append(0, np.cumsum(same - self.least_agreement))
         starts = np.searchsorted(-np.minimum.accumulate(excess), -excess - 1e-9)
-        end = int(np.argmax(np.arange(len(excess)) - starts))
+        counts = np.append(0, np.cumsum(same))
+        end = int(np.argmax(counts - counts[starts]))
         agree = np.flatnonzero(same[starts[end] : end]) + starts[end]
         agreeing = len(agree)
         if agreeing and agreeing >= min(self.least_words, self.sizes[item]):
