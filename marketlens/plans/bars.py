@@ -15,7 +15,7 @@ from marketlens.operators.resample import fill_empty_days, last_non_null
 from marketlens.operators.series import POS
 from marketlens.plans.features import latest_per_series, load_clean_bars, positioned, runs_of
 from marketlens.session import output_path
-from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, load_as_state, merge_states, state_to_bars
+from marketlens.sources.bars import CLEAN_BARS_SQL, MEASURES, SERIES, clean_bars, load_as_state, merge_states, state_to_bars
 from marketlens.sources.keyed import read_keyed, upsert
 from marketlens.sources.tables import read_table
 
