@@ -14,30 +14,48 @@ unbounded group, and pairs are counted where they are found, never written out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.store import connected_components, stored
 from marketlens.llm.words import Words, mix, range_hash, slices
 
 SHINGLE_WORDS = 5
-BAND_VALUES = 6
-#: At a similarity of 0.8 a pair shares none of the bands with probability (1 - 0.8 ** 6) ** 40 = 5e-6.
-BANDS = 40
+#: MinHash values of a text; ``band_shape`` cuts them into bands.
+SIGNATURE_VALUES = 240
+#: Highest probability that a pair at the threshold shares no band.
+MISSED = 6e-6
 #: MinHash values kept for the incremental comparison, one byte each.
 COMPARED_VALUES = 128
 COMPARED_AT_ONCE = 16
 #: Documents of one group that one task compares with each other.
 BLOCK_ROWS = 2048
+#: Bytes of text of one group that one task compares with each other.
+BLOCK_BYTES = 16_000_000
 
 _draws = np.random.default_rng(11)
-_FACTORS = _draws.integers(0, 1 << 31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _draws.integers(0, 1 << 32, BANDS * BAND_VALUES, dtype=np.uint32)
+_FACTORS = _draws.integers(0, 1 << 31, SIGNATURE_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _draws.integers(0, 1 << 32, SIGNATURE_VALUES, dtype=np.uint32)
+
+
+@lru_cache(maxsize=8)
+def band_shape(threshold: float) -> tuple[int, int]:
+    """Values in a band and number of bands: the longest bands that still miss at most ``MISSED`` of the pairs at ``threshold``."""
+    found = None
+    for values in range(1, SIGNATURE_VALUES + 1):
+        shared = min(threshold**values, 1 - 1e-9)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-shared)) if shared > 1e-9 else SIGNATURE_VALUES + 1
+        if values * bands <= SIGNATURE_VALUES:
+            found = values, bands
+    if found is None:
+        raise ValueError(f"threshold {threshold} is too low for {SIGNATURE_VALUES} MinHash values")
+    return found
 
 
 def shingle_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -50,26 +68,32 @@ def shingle_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], text[order]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, words in slices(batches):
-        hashes, text = shingle_hashes(words)
-        if not len(text):
-            continue
-        base = (hashes >> np.uint64(32)).astype(np.uint32)
-        found, begins = np.unique(text, return_index=True)
-        least = np.empty((len(found), BANDS * BAND_VALUES), dtype=np.uint32)
-        for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
-            least[:, k] = np.minimum.reduceat(base * factor + shift, begins)
-        bands = np.zeros((len(found), BANDS), dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-        for k in range(BAND_VALUES):
-            bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + least[:, k::BAND_VALUES])
-        sketch = (least[:, :COMPARED_VALUES] >> np.uint32(9)).astype(np.uint8)
-        yield pa.record_batch({
-            "node": part.column("node").take(pa.array(found)),
-            "sketch": pa.array([row.tobytes() for row in sketch], pa.binary()),
-            "bands": pa.ListArray.from_arrays(
-                np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64))),
-        })
+def _signatures(threshold: float):
+    band_values, n_bands = band_shape(threshold)
+    banded = band_values * n_bands
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in slices(batches):
+            hashes, text = shingle_hashes(words)
+            if not len(text):
+                continue
+            base = (hashes >> np.uint64(32)).astype(np.uint32)
+            found, begins = np.unique(text, return_index=True)
+            least = np.empty((len(found), max(banded, COMPARED_VALUES)), dtype=np.uint32)
+            for k in range(least.shape[1]):
+                least[:, k] = np.minimum.reduceat(base * _FACTORS[k] + _SHIFTS[k], begins)
+            bands = np.zeros((len(found), n_bands), dtype=np.uint64) + np.arange(1, n_bands + 1, dtype=np.uint64)
+            for k in range(band_values):
+                bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + least[:, k:banded:band_values])
+            sketch = (least[:, :COMPARED_VALUES] >> np.uint32(9)).astype(np.uint8)
+            yield pa.record_batch({
+                "node": part.column("node").take(pa.array(found)),
+                "sketch": pa.array([row.tobytes() for row in sketch], pa.binary()),
+                "bands": pa.ListArray.from_arrays(
+                    np.arange(0, bands.size + 1, n_bands, dtype=np.int32), pa.array(bands.ravel().view(np.int64))),
+            })
+
+    return sketches
 
 
 @lru_cache(maxsize=8)
@@ -216,25 +240,27 @@ def _similar(rows: pa.Table, threshold: float) -> np.ndarray:
     return similar
 
 
-def in_blocks(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, block_rows: int, filled: Column | None = None) -> DataFrame:
     """Rows of groups of two or more, with the pair of blocks ``low``, ``high`` they are compared in.
 
-    A group of up to ``block_rows`` is one block.  Each row of a larger one
-    goes to every pair of blocks that holds its own ``block``.
+    A group of up to ``block_rows`` is one block, unless its rows need more
+    room: ``filled`` is the part of a block that a row takes by its size.  Each
+    row of a larger group goes to every pair of blocks that holds its own ``block``.
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-    blocks = F.ceil(F.col("rows") / block_rows).cast("int")
+    room = F.lit(0.0) if filled is None else F.sum(filled)
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), room.alias("room")).filter("rows > 1")
+    blocks = F.ceil(F.greatest(F.col("rows") / block_rows, F.least("room", F.col("rows").cast("double")))).cast("int")
     return (
         rows.join(sizes, key)
         .withColumn("block", F.pmod(F.xxhash64("node", F.lit(3)), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .drop("rows", "other")
+        .drop("rows", "room", "other")
     )
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
-                           block_rows: int = BLOCK_ROWS) -> DataFrame:
+                           block_rows: int = BLOCK_ROWS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs(doc_id, text)`` with its class of near duplicates.
 
     Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` of the class),
@@ -246,9 +272,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     texts = stored(
-        keyed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies")), "near_texts")
+        keyed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first(F.octet_length("text")).alias("n_bytes")), "near_texts")
     sketches = stored(
-        keyed.select("node", "text").mapInArrow(_signatures, "node long, sketch binary, bands array<long>")
+        keyed.select("node", "text").mapInArrow(_signatures(threshold), "node long, sketch binary, bands array<long>")
         .dropDuplicates(["node"]), "near_sketches")
 
     buckets = in_blocks(sketches.select("node", F.explode("bands").alias("band")), "band", block_rows)
@@ -260,8 +286,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
     )
     families = connected_components(candidates).withColumnRenamed("label", "family")
 
-    members = in_blocks(families, "family", block_rows).join(texts.select("node", "first_id"), "node")
-    wanted = members.withColumn("_id", F.coalesce("first_id", F.lit(0))).drop("first_id")
+    members = families.join(texts.select("node", "n_bytes", F.coalesce("first_id", F.lit(0)).alias("_id")), "node")
+    wanted = in_blocks(members, "family", block_rows, F.col("n_bytes") / block_bytes).drop("n_bytes")
     links = stored(
         keyed.select("node", F.coalesce("doc_id", F.lit(0)).alias("_id"), "text")
         .join(wanted, ["node", "_id"]).drop("_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.contamination import benchmark_overlaps, drop_contaminated
 from marketlens.llm.credentials import credential_spans, span_text
 from marketlens.llm.mixing import taken_words
-from marketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from marketlens.llm.near_duplicates import band_shape, drop_near_duplicates, near_duplicate_classes
 from marketlens.llm.quality import judge_quality, quality_measures
 from marketlens.llm.repeated_lines import remove_repeated_lines
 from marketlens.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages
@@ -57,15 +57,28 @@ def texts(seed: int = 1) -> list[tuple[int | None, str | None]]:
     return [*rows, (50, rows[1][1]), (50, rows[1][1]), (51, None), (52, ""), (53, " \n "), (54, long), (None, rows[2][1]), (55, "a " * 60)]
 
 
-def test_near_duplicates_match_all_pairs(table):
+def test_bands_follow_the_threshold():
+    for threshold in (0.1, 0.3, 0.5, 0.7, 0.8, 0.9, 0.99, 1.0):
+        values, bands = band_shape(threshold)
+        assert values * bands <= 240 and (1 - threshold**values) ** bands < 1e-5
+    assert band_shape(0.8) == (6, 40)
+    with pytest.raises(ValueError):
+        band_shape(0.01)
+
+
+# Small blocks, by rows or by bytes, don't change the result.
+@pytest.mark.parametrize("threshold, limits", [(0.8, {}), (0.8, {"block_rows": 3}), (0.5, {"block_bytes": 2000})])
+def test_near_duplicates_match_all_pairs(table, threshold, limits):
     rows = texts()
+    # Texts that share from 30 to 58 of their 60 words with each other.
+    rows += [(100 + k, " ".join([f"c{j}" for j in range(30 + 2 * k)] + [f"o{k}x{j}" for j in range(30 - 2 * k)])) for k in range(15)]
     sets = {}
     for _, text in rows:
         w = re.findall(WORD, text or "")
         sets[text or ""] = {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))}
     links = {t: set() for t in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        if sets[a] and sets[b] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             links[a].add(b)
             links[b].add(a)
 
@@ -77,15 +90,14 @@ def test_near_duplicates_match_all_pairs(table):
                 todo.append(other)
         return seen
 
-    for block_rows in (2048, 3):  # blocks don't change the result
-        found = near_duplicate_classes(table(rows), block_rows=block_rows).collect()
-        assert len(found) == len(rows)
-        text_of = {i: t or "" for i, t in rows if i is not None}
-        for r in found:
-            text = rows[2][1] if r.doc_id is None else text_of[r.doc_id]
-            same = [i for i, t in rows if i is not None and (t or "") in component(text)]
-            assert (r.class_id, r.n_links) == (min(same), len(links[text]))
-    kept = drop_near_duplicates(table(rows))
+    found = near_duplicate_classes(table(rows), threshold, **limits).collect()
+    assert len(found) == len(rows)
+    text_of = {i: t or "" for i, t in rows if i is not None}
+    for r in found:
+        text = rows[2][1] if r.doc_id is None else text_of[r.doc_id]
+        same = [i for i, t in rows if i is not None and (t or "") in component(text)]
+        assert (r.class_id, r.n_links) == (min(same), len(links[text]))
+    kept = drop_near_duplicates(table(rows), threshold)
     assert kept.columns == ["doc_id", "text", "node", "source"]
     assert {r.doc_id for r in kept.collect()} == {r.class_id for r in found}
 
