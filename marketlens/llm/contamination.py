@@ -35,6 +35,8 @@ LEAST_WORDS = 12
 LEAST_AGREEMENT = 0.8
 #: Items of up to so many words have seeds of consecutive words; the masks practically never miss longer ones.
 SHORT_ITEM = 50
+#: Shorter items don't cost a document its place in the corpus: they may be everyday phrases.
+LEAST_ITEM_WORDS = 5
 BLOCK_WORDS = 1_000_000
 #: Seeds that meet are compared in groups of this size, which bounds the memory.
 _MATCHES = 1 << 15
@@ -179,10 +181,12 @@ def _finder(shared):
     return find
 
 
-def _item_blocks(benchmark: DataFrame, block_words: int, *rule: float) -> Iterator[_Items]:
+def _item_blocks(benchmark: DataFrame, block_words: int, least_item_words: int, *rule: float) -> Iterator[_Items]:
     ids, texts, held = [], [], 0
     for item_id, text in benchmark.select("item_id", _plain("text")).toLocalIterator():
         size = len(text.split())
+        if size < least_item_words:
+            continue
         if held and held + size > block_words:
             yield _Items(ids, texts, *rule)
             ids, texts, held = [], [], 0
@@ -194,21 +198,22 @@ def _item_blocks(benchmark: DataFrame, block_words: int, *rule: float) -> Iterat
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS,
-                       least_agreement: float = LEAST_AGREEMENT, block_words: int = BLOCK_WORDS) -> DataFrame:
+                       least_agreement: float = LEAST_AGREEMENT, block_words: int = BLOCK_WORDS,
+                       least_item_words: int = 1) -> DataFrame:
     """One row per document and test item that overlap, with the longest overlap of the two.
 
     Returns ``doc_id``, ``node`` (hash of the document's text), ``item_id``,
     ``n_same`` (agreeing words), ``n_overlap`` (words of the stretch) and
     ``first_word`` (its place in the document).  Null and empty texts overlap
     with nothing.  An item of one to four words is found wherever exactly these
-    words stand, so leave out items that are everyday phrases.  Repeated rows
+    words stand; ``least_item_words`` leaves out shorter items.  Repeated rows
     are one document.  Other columns are ignored.
     """
     spark = docs.sparkSession
     plain = docs.select("doc_id", F.xxhash64("text").alias("node"), _plain("text").alias("text"))
     schema = "doc_id long, node long, item_id long, n_same long, n_overlap long, first_word long"
     found = spark.createDataFrame([], schema)
-    for items in _item_blocks(benchmark, block_words, least_agreement, least_words):
+    for items in _item_blocks(benchmark, block_words, least_item_words, least_agreement, least_words):
         shared = spark.sparkContext.broadcast(items)
         found = found.unionByName(plain.mapInArrow(_finder(shared), schema))
     best = F.max(F.struct("n_same", "n_overlap", (-F.col("first_word")).alias("before"))).alias("best")
@@ -216,8 +221,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
         "doc_id", "node", "item_id", "best.n_same", "best.n_overlap", (-F.col("best.before")).alias("first_word"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that overlap with a test item; columns are unchanged."""
-    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_item_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """``docs`` without the documents that overlap with a test item of ``least_item_words`` or more; columns are unchanged."""
+    found = benchmark_overlaps(docs, benchmark, least_item_words=least_item_words).select(F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
     return docs.join(
         found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_node"]), "left_anti")

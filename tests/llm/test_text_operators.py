@@ -245,6 +245,14 @@ def test_benchmark_passages_with_replaced_words(spark, table):
     assert {r.doc_id for r in drop_contaminated(table(rows), benchmark).collect()} == {3, 4, 5}
 
 
+def test_everyday_phrases_cost_no_document_its_place(spark, table):
+    rows = [(1, "so thank you very much again"), (2, "we know that five words are quite enough here"), (3, "neither of them")]
+    benchmark = spark.createDataFrame([(7, "Thank you!"), (8, "five words are quite enough")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(table(rows), benchmark).collect()} == {(1, 7), (2, 8)}
+    assert {r.doc_id for r in drop_contaminated(table(rows), benchmark).collect()} == {1, 3}
+    assert {r.doc_id for r in drop_contaminated(table(rows), benchmark, least_item_words=1).collect()} == {3}
+
+
 @pytest.mark.parametrize("length, replaced", [(30, 6), (25, 5), (15, 1), (15, 3), (12, 0)])
 def test_passages_of_long_items_are_found(spark, table, length, replaced):
     """Of random passages that the rule accepts, at least nine in ten are found, and nothing else."""
