@@ -77,6 +77,16 @@ def predict_class(x: np.ndarray, w: np.ndarray, b: float) -> np.ndarray:
     return (x @ w + b > 0).astype(np.int64)
 
 
+def fit_unscaled(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Means, scales, coefficients and intercept of a model that standardises ``x`` itself; a constant feature has scale 1."""
+    # The mean of equal values may be off by rounding, which would leave a tiny deviation.
+    constant = x.min(axis=0) == x.max(axis=0)
+    means = np.where(constant, x[0], x.mean(axis=0))
+    scales = np.where(constant, 1.0, x.std(axis=0))
+    w, b = fit_logistic((x - means) / scales, y, c)
+    return means, scales, w, b
+
+
 def fold_accuracies(x: np.ndarray, y: np.ndarray, folds: np.ndarray, c: float = 1.0,
                     k: int = N_FOLDS) -> list[float]:
     """Held-out accuracy of a fresh fit on each fold's complement.

@@ -12,7 +12,7 @@ the row's identity and the seed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import finite, round_half_even
@@ -60,7 +60,8 @@ def scaling(kept: DataFrame, keys=SERIES) -> DataFrame:
     )
 
 
-def _z_columns(df: DataFrame) -> DataFrame:
+def z_columns(df: DataFrame) -> DataFrame:
+    """Add ``z_<feature>`` from the columns ``_mean_<feature>`` and ``_scale_<feature>``."""
     return df.withColumns({
         f"z_{f}": F.when(F.col(f"_scale_{f}") == 0, F.lit(0.0)).otherwise(
             (F.col(f) - F.col(f"_mean_{f}")) / F.col(f"_scale_{f}")
@@ -75,7 +76,7 @@ def standardise(kept: DataFrame, stats: DataFrame, keys=SERIES) -> DataFrame:
     The scaling table is small (one row per series), so the join is a cheap
     broadcast or a shuffle of that table only.
     """
-    return _z_columns(kept.join(stats, list(keys)))
+    return z_columns(kept.join(stats, list(keys)))
 
 
 def standardise_in_place(kept: DataFrame, keys=SERIES) -> DataFrame:
@@ -91,7 +92,7 @@ def standardise_in_place(kept: DataFrame, keys=SERIES) -> DataFrame:
         *[F.avg(f).over(whole).alias(f"_mean_{f}") for f in FEATURES],
         *[F.stddev_pop(f).over(whole).alias(f"_scale_{f}") for f in FEATURES],
     )
-    return _z_columns(scaled)
+    return z_columns(scaled)
 
 
 def scaling_of(rows: DataFrame, keys=SERIES) -> DataFrame:
@@ -182,21 +183,23 @@ def fit_direction_model(spark: SparkSession, base: str, chunk_rows: int | None =
     return models.select(*SERIES, "horizon", "n_rows", "status", "coefficients", "intercept")
 
 
-def pooled_direction_model(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
-    """One classifier per horizon over the training rows of every series."""
-    path_rows = write_and_read(
-        spark, training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*Z_FEATURES, *TARGETS),
-        "pooled_training_rows",
-    )
+def pooled_models(rows: DataFrame) -> DataFrame:
+    """One classifier per horizon over all ``rows``, which are read once per horizon and pass of the solver."""
     out = []
     for h in HORIZONS:
-        n, status, w, b = fit_pooled(path_rows, f"target_{h}")
+        n, status, w, b = fit_pooled(rows, f"target_{h}")
         out.append((h, n, status, w, b))
-    return spark.createDataFrame(
+    return rows.sparkSession.createDataFrame(
         out, "horizon string, n_rows bigint, status string, coefficients array<double>, intercept double"
     )
 
 
+def pooled_direction_model(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
+    """One classifier per horizon over the training rows of every series."""
+    rows = training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows).select(*Z_FEATURES, *TARGETS)
+    return pooled_models(write_and_read(spark, rows, "pooled_training_rows"))
+
+
 def cv_scores(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
     rows = with_folds(training_rows(load_clean_bars(spark, base), chunk_rows=chunk_rows))
     return fit_models(rows, fit=False, cross_validate=True)
@@ -270,6 +273,14 @@ def in_sample_rolling_accuracy(spark: SparkSession, base: str, chunk_rows: int |
 PANEL_INDICATORS = ["price", "fg_index", "rsi_14", "volatility_pct"]
 
 
+def zone_of(indicator: Column, value: Column) -> Column:
+    """The zone between the charted guide lines that a value falls in; NULL for indicators without lines."""
+    return (
+        F.when(indicator == "fg_index", F.when(value > 50, "greed").when(value < 50, "fear").when(value == 50, "neutral"))
+        .when(indicator == "rsi_14", F.when(value > 70, "overbought").when(value < 30, "oversold").when(value.isNotNull(), "neutral"))
+    )
+
+
 def panels_from(rows: DataFrame) -> DataFrame:
     """Long table of the charted indicators with their guide-line zone."""
     long = rows.select(
@@ -277,12 +288,7 @@ def panels_from(rows: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(i).alias("indicator"), F.col(i).alias("value"))
                             for i in PANEL_INDICATORS])).alias("_p"),
     ).select(*SERIES, "ts", "_p.indicator", "_p.value")
-    v, ind = F.col("value"), F.col("indicator")
-    zone = (
-        F.when(ind == "fg_index", F.when(v > 50, "greed").when(v < 50, "fear").when(v == 50, "neutral"))
-        .when(ind == "rsi_14", F.when(v > 70, "overbought").when(v < 30, "oversold").when(v.isNotNull(), "neutral"))
-    )
-    return long.withColumn("zone", zone)
+    return long.withColumn("zone", zone_of(F.col("indicator"), F.col("value")))
 
 
 def indicator_panels(spark: SparkSession, base: str, chunk_rows: int | None = None) -> DataFrame:
@@ -328,7 +334,7 @@ def _latest_complete_rows(feats: DataFrame, rows: DataFrame) -> DataFrame:
     newest = feats.where(cond).groupBy(*SERIES).agg(
         F.max_by(F.struct("ts", *FEATURES), F.col("ts")).alias("_r")
     ).select(*SERIES, *[F.col(f"_r.{c}").alias(c) for c in ["ts", *FEATURES]])
-    return _z_columns(newest.join(scaling_of(rows), SERIES))
+    return z_columns(newest.join(scaling_of(rows), SERIES))
 
 
 def forecast_direction(spark: SparkSession, base: str, chunk_rows: int | None = None,
