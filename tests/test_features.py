@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import data_dir
+from folders import data_dir
 from marketlens.plans import features as P
 from marketlens.plans import training as T
 from marketlens.sources.tables import read_table

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.plans import hindsight, training
 from marketlens.plans.features import feature_rows
 from marketlens.sources.bars import clean_bars

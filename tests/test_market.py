@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.plans import features, market, registry
 from marketlens.sources.tables import read_table
 

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.operators.asof import asof_latest
 from marketlens.sources.bars import clean_bars, state_to_bars, upsert_bar_load
 from marketlens.sources.tables import read_table

@@ -6,7 +6,7 @@ import brute
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.operators.logistic import FEATURES
 from marketlens.plans import training as T
 

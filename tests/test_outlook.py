@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.operators.logistic import FEATURES
 from marketlens.plans import outlook, points, training
 from test_model_values import minimise

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.operators.series import PART, in_order, locate
 from marketlens.plans import bars, events, features, payloads, points, registry, requests, served, training
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from marketlens.operators.indicators import add_ema
 from marketlens.operators.series import locate
 from marketlens.plans import events

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import data_dir
+from folders import data_dir
 from marketlens.plans import events, features, payloads, points, requests
 from marketlens.sources.tables import read_table
 from test_features import compare
