Shuffle only texts that may hold personal data

Symptom: op1_personal_data_surrogates shuffled every document, although few hold personal data: 576 MB on 0.51 GB of documents.
Evidence: The last join, of documents with their replacements, wrote 566 of these MB; each text was in its rows twice. Searching all texts with the full pattern took 208 of the CPU seconds.
Fix: A quick test (an @ sign, five digits close together, or a titled name) tells which texts may hold a mention. Only they are searched and joined, with one copy of the text; the others pass through. This scans the documents once more.
Effect: at 0.6 GB of input CPU 653 -> 559 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4700 -> 3594 s, shuffle 6.95 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 18.20 GB, longest task 93 -> 32 s, peak JVM execution memory of a task 213 -> 213 MB; with hot keys, at 0.6 GB of input CPU 314 -> 304 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -39,6 +39,8 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}}){_TITLES}{_SMALL}{_NAME_WORD}(?:[ -]{_SMALL}{_NAME_WORD}){{0,4}}(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Every address, card and phone number has five digits with at most two characters between them, or is like 1.2.3.4.
+_DIGITS = r"\d(?:[ .()-]{0,2}\d){4}|(?:\d\.){3}\d"
 #: Letters of the first set are replaced by those of the second, so words stay pronounceable and in their script.
 LETTERS = (
     ("aeiou", "aeiou"), ("b-df-hj-np-tv-z", "bcdfghklmnprstvz"),
@@ -191,6 +193,11 @@ def _with_people(people: Column) -> Column:
     return F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), people, F.lit(r")(?!\p{L})"))
 
 
+def _may_mention(text: Column) -> Column:
+    """True for each text with a match of :data:`ANY` and for few others, at a fraction of its cost; never null."""
+    return F.coalesce(text.contains("@") | text.rlike(_DIGITS) | text.rlike(PATTERNS["name"]), F.lit(False))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every mention in ``text`` replaced, and ``n_replaced``.
 
@@ -198,9 +205,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     the same surrogates for the same set of entities.  A null or empty text is
     unchanged, as is one without a mention.  All rows and other columns stay;
     a column named ``n_replaced`` is replaced.
+
+    Only texts that may hold a mention are joined with their replacements; the
+    others pass through without a shuffle.
     """
     columns = [c for c in docs.columns if c.lower() != "n_replaced"]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col("text"), F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("text").alias("node"))
+    likely = _may_mention(F.col("text"))
+    rows = docs.filter(likely).select(F.struct(*columns).alias("row"), F.col("text"), F.coalesce("doc_id", F.lit(0)).alias("doc"), F.xxhash64("text").alias("node"))
     found = rows.filter(F.col("text").rlike(ANY)).select("doc", "node", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mentions"))
     titled = F.filter("mentions", lambda m: m.rlike(f"^{_TITLES}"))
     words = F.array_distinct(F.flatten(F.transform(titled, lambda m: F.regexp_extract_all(_untitled(m), F.lit(_NAME_WORD), F.lit(0)))))
@@ -214,6 +225,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("text", F.coalesce(_with_people(F.col("people")), F.lit(ANY)), -1)
     text = F.array_join(F.flatten(F.zip_with(between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.when(F.col("new").isNotNull(), text).otherwise(F.col("text"))
-    return rows.join(new, ["doc", "node"], "left").select(
+    joined = rows.drop("text").join(new, ["doc", "node"], "left").withColumn("text", F.col("row")["text"])
+    replaced = joined.select(
         *(changed.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in columns),
         F.coalesce("n_new", F.lit(0)).cast("long").alias("n_replaced"))
+    return replaced.union(docs.filter(~likely).select(*columns, F.lit(0).cast("long").alias("n_replaced")))

@@ -193,6 +193,23 @@ def test_surrogates_are_consistent_and_distinct(table):
     assert (found[903], found[904]) == (None, "plain 12.5 text")
 
 
+def test_only_texts_that_may_hold_personal_data_are_shuffled(table):
+    # Made-up data: the shortest mention of each kind and longer ones, then texts without any, a null, an empty one and copies.
+    mentions = ["a@b.c", "1.2.3.4", "10.20.30.40", "+12233", "+1 (2) 33 44", "+123-(4567)-89 10", "(123) 45 67", "123-45 67", "4539 1488 0343 6467", "Mr Xu"]
+    rows = [(i, f"see {m} there") for i, m in enumerate(mentions)] + [(None, "see a@b.c there")] * 2
+    plain = [(50, "in 2019, 12.50 for each"), (51, None), (52, ""), (None, "no id"), (None, "no id"), (None, None), (53, "at 5 @ noon")]
+    docs = table(rows + plain)
+    found = replace_personal_data(docs, "k")
+    out = found.collect()
+    assert found.columns == [*docs.columns, "n_replaced"] and len(out) == len(rows + plain)
+    assert sum(r.n_replaced for r in out) == len(rows) and all(r.node == "x" for r in out)
+    assert not {r.text for r in out} & {t for _, t in rows}
+    kept = [(r.doc_id, r.text) for r in out if not r.n_replaced]
+    assert sorted(kept, key=str) == sorted(plain, key=str)
+    branches = found._jdf.queryExecution().optimizedPlan().children()
+    assert [("Join" in branches.apply(i).toString()) for i in range(branches.size())] == [True, False]
+
+
 def test_surrogates_in_long_runs_of_repeated_parts(table):
     """Patterns must not recurse for each repetition. Made-up addresses and names."""
     rows = [(1, "a@b" + ".c" * 20_000), (2, "Mr " * 20_000 + "Smith"), (3, "Dr " + "A. " * 20_000 + "Smith"), (4, "van " * 20_000), (5, "1-" * 20_000), (6, "x" * 3_000_000)]
