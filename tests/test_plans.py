@@ -72,6 +72,13 @@ def test_feature_pass_stays_native_and_shuffles_a_series_once(spark, with_ema):
     assert plan.count("Exchange hashpartitioning") == 2  # by bar for the merge, then by series
 
 
+@pytest.mark.parametrize("job", [points.dedupe_metric_points, points.align_metrics], ids=lambda j: j.__name__)
+def test_points_are_shuffled_with_one_copy_of_their_version(spark, job):
+    plan = executed(job(spark, data_dir("sf0.001")))
+    version = "struct(received_at, received_at#"
+    assert f"partial_max({version}" in plan and "partial_max_by" not in plan
+
+
 def test_a_busy_hour_spreads_over_several_tasks(spark):
     """Positions of one series whose ticks all fall into one hour."""
     ticks = spark.range(20_000).selectExpr("'busy' as series", "timestamp_millis((id * 7919) % 3600000) as ts", "id")

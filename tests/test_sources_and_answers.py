@@ -8,10 +8,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from folders import data_dir
 from marketlens.plans import events, features, payloads, points, requests
+from marketlens.sources.points import current_points
 from marketlens.sources.tables import read_table
 from test_features import compare
 
@@ -64,6 +66,20 @@ def test_payload_report_and_ingest(spark, folder):
             assert (b is None and pd.isna(a)) or a == b
 
 
+def test_current_points_of_odd_rows(spark):
+    # Made-up points: a redelivery, a tie in time, restatements to NaN and NULL, a missing arrival time and null keys.
+    rows = [
+        (1, "a", "price", 10, 1.0, 5), (1, "a", "price", 10, 1.0, 5), (2, "a", "price", 10, 0.5, 5),
+        (3, "a", "volume", 10, 3.0, 5), (4, "a", "volume", 10, float("nan"), 6),
+        (6, "a", "market_cap", 10, 4.0, 5), (5, "a", "market_cap", 10, None, 6),
+        (8, None, None, None, 7.0, None), (7, None, None, None, 8.0, 1),
+    ]
+    raw = spark.createDataFrame(rows, "point_id long, symbol string, metric string, epoch_ms long, value double, at long")
+    raw = raw.select("*", F.lit("usd").alias("currency"), F.timestamp_seconds("at").alias("received_at")).repartition(3)
+    found = {r.metric: (r.value, r.point_id, r.versions) for r in current_points(raw).collect()}
+    assert found == {"price": (0.5, 2, 2), "volume": (None, 4, 2), "market_cap": (None, 5, 2), None: (8.0, 7, 2)}
+
+
 @pytest.mark.parametrize("chunk_rows", [64, 1 << 20])
 def test_tick_fear_greed_does_not_depend_on_chunks(spark, chunk_rows):
     base = data_dir("sf0.01")
